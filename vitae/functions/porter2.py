@@ -1,12 +1,10 @@
 """The Porter2 (Snowball English) stemmer, as published by Martin Porter.
 
-Used per distinct token inside Arrow batches; results are cached per worker.
+Used per distinct token inside Arrow batches, with a cache per batch.
 """
 
 from __future__ import annotations
 
-from functools import lru_cache
-
 _VOWELS = frozenset("aeiouy")
 _DOUBLES = ("bb", "dd", "ff", "gg", "mm", "nn", "pp", "rr", "tt")
 _LI_ENDINGS = frozenset("cdeghkmnrt")
@@ -229,7 +227,6 @@ def _step5(word: str, r1: int, r2: int) -> str:
     return word
 
 
-@lru_cache(maxsize=1 << 18)
 def stem(word: str) -> str:
     """Porter2 stem of one lower-case word."""
     if word in _EXCEPTIONS:

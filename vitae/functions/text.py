@@ -12,6 +12,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from vitae.functions import porter2
 from vitae.functions.json import parse_document
 
 # A token: letters and digits, optionally joined by '.', '@' or '/', so that
@@ -39,9 +40,20 @@ _JSON_ESCAPE = "\\\\(?:u[0-9A-Fa-f]{4}|.)"
 
 @F.pandas_udf(T.ArrayType(T.StringType()))
 def _stem_tokens(tokens: pd.Series) -> pd.Series:
-    from vitae.functions.porter2 import stem
-
-    return tokens.map(lambda words: [stem(w) for w in words] if words is not None else [])
+    cache: dict[str, str] = {}
+
+    def stem_all(words):
+        if words is None:
+            return []
+        out = []
+        for w in words:
+            s = cache.get(w)
+            if s is None:
+                s = cache[w] = porter2.stem(w)
+            out.append(s)
+        return out
+
+    return tokens.map(stem_all)
 
 
 def lexemes(text: Column) -> Column:

@@ -47,13 +47,13 @@ def with_previous(
     """
     ranged = rows.withColumn("_range", F.floor(F.col(order) / F.lit(range_width)))
     in_range = Window.partitionBy(key, "_range").orderBy(order)
-    ranged = ranged.withColumn("_prev", F.lag(value).over(in_range)).withColumn(
+    ranged = ranged.withColumn("_lag", F.lag(value).over(in_range)).withColumn(
         "_first", F.row_number().over(in_range) == 1
     )
     range_last = ranged.groupBy(key, "_range").agg(F.max_by(value, order).alias("_last"))
     by_range = Window.partitionBy(key).orderBy("_range")
     carry = range_last.withColumn("_carry", F.lag("_last").over(by_range)).select(key, "_range", "_carry")
     joined = ranged.join(carry, [key, "_range"], "left")
-    return joined.withColumn(out, F.when(F.col("_first"), F.col("_carry")).otherwise(F.col("_prev"))).drop(
-        "_range", "_prev", "_first", "_carry"
+    return joined.withColumn(out, F.when(F.col("_first"), F.col("_carry")).otherwise(F.col("_lag"))).drop(
+        "_range", "_lag", "_first", "_carry"
     )

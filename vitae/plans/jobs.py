@@ -239,3 +239,125 @@ def find_by_label_job(spark: SparkSession, folder: str, label: str = "batch-2024
 
 def find_by_id_job(spark: SparkSession, folder: str) -> DataFrame:
     return se.find_by_id(flat_table(spark, folder), ids=[FLATTEN_ONE_ID, "missing-id"])
+
+
+# -- synchronisation ----------------------------------------------------------
+
+
+def _store(spark: SparkSession, name: str):
+    from vitae.plans.sync import ProfileStore
+    from vitae.session import work_dir
+
+    return ProfileStore(spark, work_dir(spark, name))
+
+
+def flat_store(spark: SparkSession, folder: str, name: str = "flat"):
+    """A fresh store holding the labelled backfill of the folder's source."""
+    from vitae.plans.sync import run_backfill
+
+    store = _store(spark, name)
+    run_backfill(store, source(spark, folder), BACKFILL_TIME, with_labels=True)
+    return store
+
+
+def applied_store(spark: SparkSession, folder: str, name: str = "sync"):
+    """A fresh store after the labelled backfill and the whole change log."""
+    from vitae.plans.sync import run_change_batch
+
+    store = flat_store(spark, folder, name)
+    run_change_batch(store, changes(spark, folder))
+    return store
+
+
+def backfill_flat_profiles_job(spark: SparkSession, folder: str) -> DataFrame:
+    from vitae.plans.sync import run_backfill
+
+    store = _store(spark, "backfill")
+    run_backfill(store, source(spark, folder), BACKFILL_TIME, with_labels=False)
+    return store.read()
+
+
+def backfill_with_labels_job(spark: SparkSession, folder: str) -> DataFrame:
+    return flat_store(spark, folder, "backfill").read()
+
+
+def full_refresh_backfill_job(spark: SparkSession, folder: str) -> DataFrame:
+    from vitae.plans.sync import run_backfill
+
+    store = applied_store(spark, folder, "refresh")
+    run_backfill(store, source(spark, folder), BACKFILL_TIME, with_labels=True, replace=True)
+    return store.read()
+
+
+def apply_change_batch_job(spark: SparkSession, folder: str) -> DataFrame:
+    return applied_store(spark, folder).read()
+
+
+def _applied(spark: SparkSession, folder: str) -> DataFrame:
+    stored = sy.as_stored(flat_table(spark, folder))
+    classified = sy.distinct_changes(sy.classify_changes(changes(spark, folder)))
+    return sy.applied_changes(stored, classified)
+
+
+def change_counts_job(spark: SparkSession, folder: str) -> DataFrame:
+    return sy.change_counts(_applied(spark, folder))
+
+
+def sync_outcomes_job(spark: SparkSession, folder: str) -> DataFrame:
+    return sy.sync_outcomes(sy.classify_changes(changes(spark, folder)))
+
+
+def recent_update_stats_job(spark: SparkSession, folder: str) -> DataFrame:
+    return rp.recent_update_stats(applied_store(spark, folder).read(), REPORT_TIME)
+
+
+def _incoming(spark: SparkSession, folder: str) -> DataFrame:
+    incoming = sy.latest_synced(sy.classify_changes(changes(spark, folder)))
+    return fl.with_search_text(incoming)
+
+
+def upsert_profiles_job(spark: SparkSession, folder: str) -> DataFrame:
+    target = flat_table(spark, folder).select(sy.FLATTENED_COLUMNS)
+    return sy.upsert_rows(target, _incoming(spark, folder).select(sy.FLATTENED_COLUMNS))
+
+
+def upsert_columns_job(spark: SparkSession, folder: str) -> DataFrame:
+    target = flat_table(spark, folder).select(sy.FLATTENED_COLUMNS)
+    listed = [c for c in sy.FLATTENED_COLUMNS if c not in (sy.KEY, "label")]
+    return sy.upsert_columns(target, _incoming(spark, folder), listed)
+
+
+def delete_profiles_job(spark: SparkSession, folder: str) -> DataFrame:
+    classified = sy.classify_changes(changes(spark, folder))
+    return sy.delete_profiles(flat_table(spark, folder), classified).select(sy.KEY)
+
+
+def relabel_profiles_job(spark: SparkSession, folder: str) -> DataFrame:
+    from vitae.plans.sync import run_relabel
+
+    store = flat_store(spark, folder, "relabel")
+    run_relabel(store, read_table(spark, folder, "relabel_requests"), REPORT_TIME)
+    return store.read().select(sy.KEY, "label")
+
+
+def _queue(spark: SparkSession, folder: str) -> DataFrame:
+    from vitae.operators import queue as qu
+
+    written = _applied(spark, folder).filter(F.col("outcome") == sy.SYNCED).select(sy.KEY, "seq", "ts")
+    return qu.enqueue_vectorization(written)
+
+
+def enqueue_vectorization_job(spark: SparkSession, folder: str) -> DataFrame:
+    return _queue(spark, folder)
+
+
+def vectorization_log_job(spark: SparkSession, folder: str) -> DataFrame:
+    from vitae.operators import queue as qu
+
+    return qu.vectorization_log(_queue(spark, folder))
+
+
+def vectorization_requests_job(spark: SparkSession, folder: str) -> DataFrame:
+    from vitae.operators import queue as qu
+
+    return qu.vectorization_requests(_queue(spark, folder))
