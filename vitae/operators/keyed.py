@@ -57,3 +57,22 @@ def with_previous(
     return joined.withColumn(out, F.when(F.col("_first"), F.col("_carry")).otherwise(F.col("_lag"))).drop(
         "_range", "_lag", "_first", "_carry"
     )
+
+
+def positions_in_group(rows: DataFrame, group: str, order: str, out: str) -> DataFrame:
+    """Adds ``out``: the 1-based position of each row within its group by ``order``.
+
+    ``(group, order)`` must be unique.  Rows are range-partitioned and sorted
+    globally; each partition counts its rows per group, and a small window
+    over those counts gives every partition's starting offset, so no group
+    ever sits in one task whole.
+    """
+    spread = rows.repartitionByRange(group, order).sortWithinPartitions(group, order)
+    spread = spread.withColumn("_part", F.spark_partition_id()).withColumn("_mono", F.monotonically_increasing_id())
+    spread = spread.checkpoint(eager=True)
+    counts = spread.groupBy("_part", group).agg(F.count(F.lit(1)).alias("_n"), F.min("_mono").alias("_start"))
+    before = Window.partitionBy(group).orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = counts.withColumn("_offset", F.coalesce(F.sum("_n").over(before), F.lit(0)))
+    joined = spread.join(offsets.select("_part", group, "_offset", "_start"), ["_part", group])
+    position = F.col("_offset") + (F.col("_mono") - F.col("_start")) + 1
+    return joined.withColumn(out, position.cast("int")).drop("_part", "_mono", "_offset", "_start")

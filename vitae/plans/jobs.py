@@ -361,3 +361,117 @@ def vectorization_requests_job(spark: SparkSession, folder: str) -> DataFrame:
     from vitae.operators import queue as qu
 
     return qu.vectorization_requests(_queue(spark, folder))
+
+
+# -- snapshots, exports and streams --------------------------------------------
+
+SNAPSHOT_TIME = dt.datetime(2025, 1, 1, tzinfo=UTC)
+EXPIRY_DAY = dt.date(2025, 1, 10)
+
+
+def _snapshots(spark: SparkSession, name: str = "snapshots"):
+    from vitae.operators.snapshots import SnapshotStore
+    from vitae.session import work_dir
+
+    return SnapshotStore(spark, work_dir(spark, name))
+
+
+def stream_path(folder: str, name: str) -> str:
+    """A table's single file as a stream source path.
+
+    File stream sources read a folder or a glob; a one-character class makes
+    the file's own name a glob that matches only it.
+    """
+    return f"{folder.rstrip('/')}/{name}.parque[t]"
+
+
+def create_snapshot_job(spark: SparkSession, folder: str) -> DataFrame:
+    from vitae.plans.recovery import take_snapshot
+
+    return take_snapshot(flat_store(spark, folder), _snapshots(spark), SNAPSHOT_TIME)
+
+
+def list_snapshots_job(spark: SparkSession, folder: str) -> DataFrame:
+    from vitae.operators.snapshots import list_snapshots
+
+    return list_snapshots(read_table(spark, folder, "backup_catalog"))
+
+
+def expire_snapshots_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Expires snapshots of a catalog loaded from the folder's catalog table."""
+    from vitae.operators.snapshots import expire_snapshots
+
+    snaps = _snapshots(spark)
+    catalog = read_table(spark, folder, "backup_catalog").withColumn("log_position", F.lit(None).cast("bigint"))
+    snaps.catalog.write(catalog)
+    plan, _ = expire_snapshots(snaps, EXPIRY_DAY)
+    return plan
+
+
+def verify_integrity_job(spark: SparkSession, folder: str) -> DataFrame:
+    from vitae.operators.snapshots import verify_integrity
+
+    return verify_integrity(flat_table(spark, folder))
+
+
+def export_flat_csv_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Exports the flat table as CSV and reads the files back."""
+    from vitae.session import work_dir
+    from vitae.sources.exports import export_csv, read_csv
+
+    path = work_dir(spark, "csv")
+    export_csv(flat_table(spark, folder), path)
+    return read_csv(spark, path)
+
+
+def export_flat_json_job(spark: SparkSession, folder: str) -> DataFrame:
+    from vitae.session import work_dir
+    from vitae.sources.exports import export_json
+
+    count = export_json(flat_table(spark, folder), work_dir(spark, "json"))
+    return spark.createDataFrame([(count,)], "record_count bigint")
+
+
+def load_profile_files_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Loads the folder's landing files into source rows and rejected files."""
+    from vitae.session import work_dir
+    from vitae.streaming.file_stream import FileLoadTables
+
+    tables = FileLoadTables(spark, work_dir(spark, "files"))
+    tables.write(read_table(spark, folder, "profile_files"), "load")
+    return tables.rows.read()
+
+
+def _stream_sync(spark: SparkSession, folder: str, name: str):
+    from vitae.session import work_dir
+    from vitae.streaming.sync_stream import sync_change_stream
+
+    store = flat_store(spark, folder, name)
+    query = sync_change_stream(spark, stream_path(folder, "profile_changes"), store, work_dir(spark, "checkpoint"))
+    query.awaitTermination()
+    return store
+
+
+def sync_change_stream_job(spark: SparkSession, folder: str) -> DataFrame:
+    return _stream_sync(spark, folder, "stream").read()
+
+
+def stream_vectorization_outbox_job(spark: SparkSession, folder: str) -> DataFrame:
+    return _stream_sync(spark, folder, "outbox").outbox.read()
+
+
+def data_validation_suite_job(spark: SparkSession, folder: str) -> DataFrame:
+    from vitae.plans.validation import validation_summary, write_validation_samples
+    from vitae.session import work_dir
+
+    src, flat = source(spark, folder), flat_table(spark, folder)
+    write_validation_samples(src, flat, work_dir(spark, "validation"))
+    return validation_summary(src, flat)
+
+
+def batch_search_requests_job(spark: SparkSession, folder: str) -> DataFrame:
+    from vitae.plans.batch_search import batch_search
+    from vitae.session import checkpoint_dir
+
+    checkpoint_dir(spark)
+    return batch_search(flat_table(spark, folder), read_table(spark, folder, "search_requests"))

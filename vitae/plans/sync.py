@@ -123,6 +123,15 @@ def run_backfill(
     return version
 
 
+BATCH_LOG = T.StructType(
+    [
+        T.StructField("batch_id", T.StringType()),
+        T.StructField("base_version", T.LongType()),
+        T.StructField("version", T.LongType()),
+    ]
+)
+
+
 def run_change_batch(
     store: ProfileStore,
     changes: DataFrame,
@@ -133,21 +142,39 @@ def run_change_batch(
     """Applies one batch of changes and writes the next table version.
 
     Also writes per-change outcomes, failed changes to the dead-letter table
-    and one queue job per applied upsert.  Returns the version number and the
-    applied changes (materialised).
+    and one queue job, log line and outbox message per applied upsert.  Side
+    outputs are written under the batch id; a retried batch id is computed
+    again from the version it first started from, so it replaces its own side
+    outputs with the same rows and does not write a second table version.
+    Returns the version holding the batch and the applied changes.
     """
     checkpoint_dir(store.spark)
+    log = BatchTable(store.spark, f"{store.root}/batch_log", BATCH_LOG)
+    done = log.read().filter(F.col("batch_id") == batch_id).first() if batch_id is not None else None
+    if done:
+        base_version = done["base_version"]
+    else:
+        base_version = store.flat.latest()
+        if batch_id is not None:
+            # Recorded before any write, so a retry finds the version it started from.
+            entry = store.spark.createDataFrame([(batch_id, base_version, None)], BATCH_LOG)
+            log.write(entry, batch_id)
+    stored = store.flat.read(base_version) if base_version is not None else store.flat.read()
     classified = sy.distinct_changes(sy.classify_changes(changes)).checkpoint(eager=True)
-    stored = store.stored()
     applied = sy.applied_changes(stored, classified, hot_rows, range_width).checkpoint(eager=True)
-    new = sy.apply_changes(stored, applied)
-    version = store.flat.write(new)
+    tag = f"batch{batch_id}" if batch_id is not None else ""
+    version = store.flat.version_tagged(tag) if tag else None
+    if version is None:
+        version = store.flat.write(sy.apply_changes(stored, applied), tag=tag)
     batch = batch_id if batch_id is not None else f"v{version}"
     store.outcomes.write(sy.sync_outcomes(classified), batch)
     failed = classified.filter(F.col("outcome") == sy.FAILED)
     store.dead_letters.write(failed.select("seq", "ts", "op", "id", "profile", "label", "reason"), batch)
     written = applied.filter(F.col("outcome") == sy.SYNCED).select(sy.KEY, "seq", "ts")
-    store.publish_jobs(qu.enqueue_vectorization(written), batch)
+    queue = qu.enqueue_vectorization(written)
+    store.queue.write(queue, batch)
+    store.queue_log.write(qu.vectorization_log(queue), batch)
+    store.outbox.write(qu.vectorization_requests(queue), batch)
     return version, applied
 
 

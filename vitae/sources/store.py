@@ -28,8 +28,8 @@ class VersionedTable:
         path = jvm.org.apache.hadoop.fs.Path(self.root)
         return jvm, path.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
 
-    def versions(self) -> list[int]:
-        """Committed version numbers, ascending."""
+    def _folders(self) -> list[tuple[int, str, bool]]:
+        """(number, tag, committed) of every version folder, committed or not."""
         jvm, fs = self._fs()
         root = jvm.org.apache.hadoop.fs.Path(self.root)
         if not fs.exists(root):
@@ -38,15 +38,30 @@ class VersionedTable:
         for status in fs.listStatus(root):
             name = status.getPath().getName()
             if status.isDirectory() and name.startswith(_PREFIX):
-                if fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
-                    found.append(int(name[len(_PREFIX) :]))
+                number, _, tag = name[len(_PREFIX) :].partition("-")
+                committed = fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS"))
+                found.append((int(number), tag, committed))
         return sorted(found)
 
+    def versions(self) -> list[int]:
+        """Committed version numbers, ascending."""
+        return [n for n, _, ok in self._folders() if ok]
+
+    def version_tagged(self, tag: str) -> int | None:
+        """The committed version written with ``tag``, if any."""
+        for n, t, ok in self._folders():
+            if ok and t == tag:
+                return n
+        return None
+
     def latest(self) -> int | None:
         found = self.versions()
         return found[-1] if found else None
 
     def path(self, version: int) -> str:
+        for n, tag, _ in self._folders():
+            if n == version and tag:
+                return f"{self.root}/{_PREFIX}{version:012d}-{tag}"
         return f"{self.root}/{_PREFIX}{version:012d}"
 
     def exists(self) -> bool:
@@ -59,13 +74,19 @@ class VersionedTable:
             return self.spark.createDataFrame([], self.schema)
         return self.spark.read.schema(self.schema).parquet(self.path(version))
 
-    def write(self, df: DataFrame, partition_by: list[str] | None = None) -> int:
-        """Writes ``df`` as the next version and returns its number."""
-        version = (self.latest() or 0) + 1
+    def write(self, df: DataFrame, partition_by: list[str] | None = None, tag: str = "") -> int:
+        """Writes ``df`` as the next version and returns its number.
+
+        The number follows every existing folder, so an attempt that never
+        committed is skipped rather than overwritten.
+        """
+        folders = self._folders()
+        version = (folders[-1][0] if folders else 0) + 1
+        name = f"{_PREFIX}{version:012d}" + (f"-{tag}" if tag else "")
         writer = df.select([f.name for f in self.schema.fields]).write.mode("errorifexists")
         if partition_by:
             writer = writer.partitionBy(*partition_by)
-        writer.parquet(self.path(version))
+        writer.parquet(f"{self.root}/{name}")
         return version
 
     def append(self, df: DataFrame) -> int:
