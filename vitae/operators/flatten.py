@@ -304,3 +304,71 @@ def past_experience(src: DataFrame) -> DataFrame:
     """Past jobs of each non-failing eligible row as one text."""
     rows = flatten_rows(src).filter(~F.col("_failed"))
     return rows.select("original_id", "past_experience")
+
+
+# ----------------------------------------------------------------------------
+# DuckDB SQL stating the same results, used to check these jobs.
+
+_FLAT_TEMPLATE = "flat_profiles.sql"
+SOURCE_RELATION = (
+    "(SELECT id, profile, label, CAST(NULL AS STRUCT(seq BIGINT, ts TIMESTAMPTZ, op VARCHAR)) AS extra "
+    "FROM profile_source)"
+)
+CHANGE_RELATION = (
+    "(SELECT id, profile, label, {'seq': seq, 'ts': ts, 'op': upper(op)} AS extra "
+    "FROM (SELECT DISTINCT ON (seq) * FROM profile_changes ORDER BY seq))"
+)
+
+
+def flat_sql(tail: str, changes: bool = False) -> str:
+    """DuckDB SQL: the flat-table chain over profile_source (names ``f_*``),
+    optionally the same chain over distinct changes (``c_*``), then ``tail``."""
+    from pathlib import Path
+
+    template = (Path(__file__).with_name(_FLAT_TEMPLATE)).read_text()
+    chains = [template.replace("__P__", "f_").replace("__SOURCE__", SOURCE_RELATION)]
+    if changes:
+        chains.append(template.replace("__P__", "c_").replace("__SOURCE__", CHANGE_RELATION))
+    return "WITH\n" + ",\n".join(chains) + "\n" + tail
+
+
+RESOLVE_PROFILE_ID_SQL = "SELECT id, profile, label, original_id FROM f_resolved"
+ELIGIBLE_PROFILES_SQL = "SELECT id, profile, label, original_id FROM f_eligible"
+EXTRACT_IDENTITY_SQL = (
+    "SELECT original_id, full_name, current_title, location, about_me, linkedin, gender FROM f_flattened"
+)
+FLATTEN_SKILLS_SQL = "SELECT original_id, skills FROM f_flattened"
+CLASSIFY_NESTED_JOBS_SQL = """, f_jobs AS (
+    SELECT original_id, jobs FROM f_judged
+)
+SELECT original_id, CAST(pos AS INTEGER) AS pos, j.company AS company, j.title AS title, j.is_current AS is_current
+FROM (SELECT original_id, generate_subscripts(jobs, 1) - 1 AS pos, unnest(jobs) AS j FROM f_jobs)
+WHERE j.nested"""
+CLASSIFY_LEGACY_JOBS_SQL = """, f_jobs AS (
+    SELECT original_id, jobs FROM f_judged
+)
+SELECT original_id, CAST(pos AS INTEGER) AS pos, j.company AS company, j.title AS title,
+       j.start_date AS start_date, j.end_date AS end_date, j.is_current AS is_current
+FROM (SELECT original_id, generate_subscripts(jobs, 1) - 1 AS pos, unnest(jobs) AS j FROM f_jobs)
+WHERE NOT j.nested"""
+CURRENT_JOB_SQL = """, f_cur AS (
+    SELECT original_id,
+           list_position(list_transform(jobs, lambda c: c.is_current), TRUE) - 1 AS pos,
+           list_filter(jobs, lambda c: c.is_current)[1] AS c
+    FROM f_judged
+    WHERE doc IS NOT NULL AND NOT list_bool_or(list_transform(jobs, lambda c: c.is_current IS NULL))
+)
+SELECT original_id, CAST(pos AS INTEGER) AS pos, c.company AS company, c.title AS title FROM f_cur WHERE c IS NOT NULL"""
+PAST_EXPERIENCE_SQL = "SELECT original_id, past_experience FROM f_flat_rows WHERE NOT COALESCE(failed, FALSE)"
+CURRENT_POSITION_SQL = (
+    "SELECT original_id, current_company, current_title_from_workexp FROM f_flat_rows WHERE NOT COALESCE(failed, FALSE)"
+)
+DEDUPE_PROFILES_SQL = """SELECT original_id, id, profile, label FROM (
+    SELECT *, row_number() OVER (PARTITION BY original_id ORDER BY id IS NULL, profile, label IS NOT NULL, label) AS rn
+    FROM f_flat_rows WHERE NOT COALESCE(failed, FALSE)
+) WHERE rn = 1"""
+SCAN_PROFILES_SQL = """SELECT id, profile, label,
+       CASE WHEN doc IS NULL THEN NULL ELSE CASE json_type(doc)
+           WHEN 'OBJECT' THEN 'object' WHEN 'ARRAY' THEN 'array' WHEN 'VARCHAR' THEN 'string'
+           WHEN 'BOOLEAN' THEN 'boolean' WHEN 'NULL' THEN 'null' ELSE 'number' END END AS doc_type
+FROM f_src"""

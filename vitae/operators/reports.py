@@ -285,3 +285,101 @@ def recent_update_stats(flat: DataFrame, now: dt.datetime, window: dt.timedelta
         F.count(F.lit(1)).cast("bigint").alias("profiles_updated_last_hour"),
         F.avg(seconds).cast("double").alias("avg_processing_time_seconds"),
     )
+
+
+# ----------------------------------------------------------------------------
+# DuckDB SQL stating the same results over the flat-table chain of
+# ``flatten.flat_sql`` (``f_flat`` is the flat table, ``f_resolved`` the
+# source with resolved ids).  Percentages round half up in integer arithmetic.
+
+
+def _pct_sql(part: str, total: str = "count(*)") -> str:
+    return (
+        f"CASE WHEN {total} > 0 THEN CAST(((20000 * ({part}) + {total}) // (2 * {total})) / 100.0 AS DECIMAL(5,2)) END"
+    )
+
+
+_NON_EMPTY = "profile IS NOT NULL AND NOT regexp_matches(profile, '^[ \\t\\n\\r]*\\{[ \\t\\n\\r]*\\}[ \\t\\n\\r]*$')"
+_MISSING_ROWS = f"""SELECT original_id AS missing_original_id, json_extract_string(doc, '$.name') AS profile_name
+FROM f_resolved
+WHERE {_NON_EMPTY} AND original_id IS NOT NULL
+  AND original_id NOT IN (SELECT original_id FROM f_flat WHERE original_id IS NOT NULL)"""
+
+COUNT_RECONCILIATION_SQL = """SELECT 'Source vs Target Count' AS check_name,
+       CAST((SELECT count(*) FROM profile_source WHERE profile IS NOT NULL) AS BIGINT) AS source_count,
+       CAST((SELECT count(*) FROM f_flat) AS BIGINT) AS target_count,
+       CAST((SELECT count(*) FROM profile_source WHERE profile IS NOT NULL) - (SELECT count(*) FROM f_flat) AS BIGINT)
+           AS difference"""
+MISSING_COUNT_SQL = f"SELECT 'Missing from Flattened' AS check_name, CAST(count(*) AS BIGINT) AS missing_count FROM ({_MISSING_ROWS})"
+MISSING_PROFILES_SQL = f"SELECT * FROM ({_MISSING_ROWS}) ORDER BY missing_original_id, profile_name NULLS FIRST LIMIT 10"
+MISSING_NAME_COUNT_SQL = """SELECT 'Profiles with Missing Essential Data' AS check_name, CAST(count(*) AS BIGINT) AS count
+FROM f_flat WHERE full_name IS NULL OR full_name = ''"""
+MISSING_NAME_SAMPLE_SQL = """SELECT original_id, full_name, current_company, current_title_from_workexp
+FROM f_flat WHERE full_name IS NULL OR full_name = '' ORDER BY original_id LIMIT 10"""
+CURRENT_JOB_COVERAGE_SQL = """SELECT 'Profiles with Current Job Info' AS check_name,
+       CAST(count(current_company) AS BIGINT) AS with_current_company,
+       CAST(count(current_title_from_workexp) AS BIGINT) AS with_current_title,
+       CAST(count(*) AS BIGINT) AS total_profiles
+FROM f_flat"""
+WORK_EXPERIENCE_SAMPLE_SQL = """SELECT original_id, full_name, current_company, current_title_from_workexp,
+       CASE WHEN past_experience IS NOT NULL THEN 'Yes' ELSE 'No' END AS has_past_experience
+FROM f_flat WHERE current_company IS NOT NULL OR past_experience IS NOT NULL ORDER BY original_id LIMIT 10"""
+DUPLICATE_IDS_SQL = """SELECT 'Duplicate Original IDs' AS check_name,
+       CAST(count(*) - count(DISTINCT original_id) AS BIGINT) AS duplicates
+FROM f_flat_rows WHERE NOT COALESCE(failed, FALSE)"""
+SKILLS_COVERAGE_SQL = f"""SELECT 'Skills Statistics' AS report_name,
+       CAST(count(*) FILTER (WHERE skills IS NOT NULL AND skills <> '') AS BIGINT) AS profiles_with_skills,
+       CAST(count(*) AS BIGINT) AS total_profiles,
+       {_pct_sql("count(*) FILTER (WHERE skills IS NOT NULL AND skills <> '')")} AS percentage_with_skills
+FROM f_flat"""
+TOP_SKILLS_SQL = """SELECT skill, CAST(count(*) AS BIGINT) AS frequency
+FROM (SELECT trim(unnest(string_split(skills, ','))) AS skill FROM f_flat WHERE skills IS NOT NULL AND skills <> '')
+WHERE skill <> ''
+GROUP BY skill ORDER BY frequency DESC, skill LIMIT 20"""
+TOP_COMPANIES_SQL = """SELECT current_company, CAST(count(*) AS BIGINT) AS employee_count
+FROM f_flat WHERE current_company IS NOT NULL AND current_company <> ''
+GROUP BY current_company ORDER BY employee_count DESC, current_company LIMIT 20"""
+TOP_LOCATIONS_SQL = """SELECT location, CAST(count(*) AS BIGINT) AS profile_count
+FROM f_flat WHERE location IS NOT NULL AND location <> ''
+GROUP BY location ORDER BY profile_count DESC, location LIMIT 15"""
+COMPLETENESS_PCT_SQL = f"""SELECT 'Data Completeness' AS report_name,
+       {_pct_sql("count(full_name)")} AS pct_with_name,
+       {_pct_sql("count(current_title)")} AS pct_with_title,
+       {_pct_sql("count(location)")} AS pct_with_location,
+       {_pct_sql("count(about_me)")} AS pct_with_about_me,
+       {_pct_sql("count(linkedin)")} AS pct_with_linkedin,
+       {_pct_sql("count(*) FILTER (WHERE skills IS NOT NULL AND skills <> '')")} AS pct_with_skills
+FROM f_flat"""
+COMPLETENESS_COUNTS_SQL = """SELECT CAST(count(*) AS BIGINT) AS total_profiles,
+       CAST(count(full_name) AS BIGINT) AS with_names,
+       CAST(count(current_company) AS BIGINT) AS with_companies,
+       CAST(count(*) FILTER (WHERE skills IS NOT NULL AND skills <> '') AS BIGINT) AS with_skills
+FROM f_flat"""
+BACKFILL_REPORT_SQL = f"""SELECT source_count, target_count, source_count - target_count AS failed_count,
+       source_count - target_count > 0 AS warning
+FROM (SELECT CAST((SELECT count(*) FROM profile_source WHERE {_NON_EMPTY}) AS BIGINT) AS source_count,
+             CAST((SELECT count(*) FROM f_flat) AS BIGINT) AS target_count)"""
+LABEL_STATUS_SQL = """SELECT original_id, full_name, current_company, skills, label,
+       CASE WHEN label IS NULL THEN 'No Label' ELSE 'Has Label: ' || label END AS label_status
+FROM f_flat ORDER BY original_id"""
+LABEL_COVERAGE_SQL = """SELECT CAST(count(*) AS BIGINT) AS total_profiles,
+       CAST(count(label) AS BIGINT) AS profiles_with_labels,
+       CAST(count(*) FILTER (WHERE label IS NULL) AS BIGINT) AS profiles_without_labels
+FROM f_flat"""
+COLUMN_PROFILE_SQL = """, f_cells AS (
+    SELECT 'full_name' AS column_name, full_name AS value FROM f_flat
+    UNION ALL SELECT 'current_title', current_title FROM f_flat
+    UNION ALL SELECT 'location', location FROM f_flat
+    UNION ALL SELECT 'gender', gender FROM f_flat
+    UNION ALL SELECT 'current_company', current_company FROM f_flat
+    UNION ALL SELECT 'label', label FROM f_flat
+), f_counts AS (
+    SELECT column_name, value, count(*) AS frequency FROM f_cells WHERE value IS NOT NULL GROUP BY column_name, value
+), f_ranked AS (
+    SELECT *, row_number() OVER (PARTITION BY column_name ORDER BY frequency DESC, value) AS rank,
+           count(*) OVER (PARTITION BY column_name) AS n_distinct
+    FROM f_counts
+)
+SELECT column_name, CAST(n_distinct AS BIGINT) AS n_distinct, CAST(rank AS INTEGER) AS rank, value,
+       CAST(frequency AS BIGINT) AS frequency
+FROM f_ranked WHERE rank <= 5"""

@@ -171,3 +171,22 @@ def verify_integrity(flat: DataFrame) -> DataFrame:
         ).alias("c")
     )
     return checks.select(F.explode("c").alias("c")).select("c.*")
+
+
+# DuckDB SQL over backup_catalog stating the listing and the expiry plan
+# (today 2025-01-10, 30 days kept).
+LIST_SNAPSHOTS_SQL = """SELECT snapshot_name, created_at, record_count,
+       CAST(row_number() OVER (ORDER BY snapshot_name DESC) AS INTEGER) AS position
+FROM (
+    SELECT *, row_number() OVER (PARTITION BY snapshot_name
+                                 ORDER BY created_at DESC, record_count DESC NULLS LAST) AS rn
+    FROM backup_catalog WHERE snapshot_name LIKE 'profile_flat_backup_%'
+) WHERE rn = 1"""
+EXPIRE_SNAPSHOTS_SQL = """SELECT snapshot_name, name_date,
+       CASE WHEN name_date < DATE '2025-01-10' - 30 THEN 'dropped' ELSE 'kept' END AS action
+FROM (
+    SELECT snapshot_name,
+           CAST(try_strptime(substr(regexp_extract(snapshot_name, 'backup_[0-9]{4}_[0-9]{2}_[0-9]{2}'), 8),
+                             '%Y_%m_%d') AS DATE) AS name_date
+    FROM (SELECT DISTINCT snapshot_name FROM backup_catalog WHERE snapshot_name LIKE 'profile_flat_backup_%')
+)"""

@@ -294,3 +294,53 @@ __all__ = [
     "upsert_rows",
     "visible",
 ]
+
+
+# ----------------------------------------------------------------------------
+# DuckDB SQL stating per-change results over both chains of
+# ``flatten.flat_sql(..., changes=True)``: ``f_flat`` is the start table and
+# ``c_*`` the chain over distinct changes (``extra`` holds seq, ts and op).
+
+_CHANGE_OUTCOMES = """, c_outcomes AS (
+    SELECT r.extra.seq AS seq, r.extra.ts AS ts, r.extra.op AS op, r.original_id, r.label,
+           CASE WHEN r.original_id IS NULL THEN 'no_id'
+                WHEN r.extra.op = 'DELETE' THEN 'deleted'
+                WHEN r.profile IS NULL OR regexp_matches(r.profile, '^[ \\t\\n\\r]*\\{[ \\t\\n\\r]*\\}[ \\t\\n\\r]*$') THEN 'empty'
+                WHEN COALESCE(f.failed, FALSE) THEN 'failed'
+                ELSE 'synced' END AS outcome
+    FROM c_resolved r LEFT JOIN c_flattened f ON f.extra.seq = r.extra.seq
+), c_effects AS (
+    SELECT *,
+           COALESCE(lag(outcome) OVER (PARTITION BY original_id ORDER BY seq) = 'synced',
+                    original_id IN (SELECT original_id FROM f_flat)) AS live_before
+    FROM c_outcomes WHERE outcome IN ('synced', 'deleted')
+)
+"""
+SYNC_OUTCOMES_SQL = _CHANGE_OUTCOMES + """SELECT seq, op, original_id, outcome FROM c_outcomes"""
+DELETE_PROFILES_SQL = """SELECT original_id FROM f_flat
+WHERE original_id NOT IN (SELECT original_id FROM c_resolved WHERE extra.op = 'DELETE' AND original_id IS NOT NULL)"""
+CHANGE_COUNTS_SQL = _CHANGE_OUTCOMES + """SELECT
+    CAST(count(*) FILTER (WHERE outcome = 'synced' AND NOT live_before) AS BIGINT) AS inserts,
+    CAST(count(*) FILTER (WHERE outcome = 'synced' AND live_before) AS BIGINT) AS updates,
+    CAST(count(*) FILTER (WHERE outcome = 'deleted' AND live_before) AS BIGINT) AS deletes
+FROM c_effects"""
+_QUEUE = _CHANGE_OUTCOMES + """, c_queue AS (
+    SELECT sha256(original_id || '|' || CAST(seq AS VARCHAR)) AS id, original_id AS profile_id, seq,
+           'pending' AS status, ts AS created_at, ts AS updated_at
+    FROM c_outcomes WHERE outcome = 'synced'
+)
+"""
+ENQUEUE_VECTORIZATION_SQL = _QUEUE + "SELECT id, profile_id, seq, status, created_at, updated_at FROM c_queue"
+VECTORIZATION_LOG_SQL = _QUEUE + """SELECT id AS job_id, profile_id, seq,
+       'Vectorization job queued for profile: ' || profile_id AS message, created_at FROM c_queue"""
+VECTORIZATION_REQUESTS_SQL = _QUEUE + """SELECT 'vectorization_request' AS channel,
+       CAST(json_object('profile_id', profile_id, 'job_id', id, 'action', 'vectorize') AS VARCHAR) AS payload,
+       profile_id, seq FROM c_queue"""
+RELABEL_PROFILES_SQL = """, f_requests AS (
+    SELECT profile_id, new_label FROM (
+        SELECT *, row_number() OVER (PARTITION BY profile_id ORDER BY requested_at DESC, request_id DESC) AS rn
+        FROM (SELECT DISTINCT ON (request_id) * FROM relabel_requests) WHERE profile_id IS NOT NULL
+    ) WHERE rn = 1
+)
+SELECT f.original_id, CASE WHEN r.profile_id IS NOT NULL THEN r.new_label ELSE f.label END AS label
+FROM f_flat f LEFT JOIN f_requests r ON r.profile_id = f.original_id"""
