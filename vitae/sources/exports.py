@@ -1,8 +1,8 @@
 """CSV and JSON Lines export and import of the flat table.
 
-CSV keeps NULL apart from '' (NULL is written as ``\\N``), quotes every value
-that needs it, keeps leading and trailing spaces and multi-line text, and
-writes timestamps with microseconds.  The search vector is left out of CSV
+CSV keeps NULL apart from '': NULL is an unquoted empty field and '' a quoted
+one (``""``).  Values that need it are quoted, leading and trailing spaces
+and multi-line text are kept, and timestamps keep microseconds.  The search vector is left out of CSV
 and rebuilt on import; JSON Lines keep every column, NULLs as ``null``.
 """
 
@@ -18,8 +18,6 @@ CSV_COLUMNS = [c for c in schema.FLAT_COLUMNS if c != "search_text"]
 TIMESTAMP_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
 CSV_OPTIONS = {
     "header": "true",
-    "nullValue": "\\N",
-    "emptyValue": "",
     "quote": '"',
     "escape": '"',
     "ignoreLeadingWhiteSpace": "false",
@@ -33,14 +31,22 @@ class DuplicateKeyError(ValueError):
     """An import would give two rows one original_id."""
 
 
+# On write, NULL is an unquoted empty field and '' a quoted empty one.  On
+# read, an unquoted empty field becomes the null marker, U+0000, which no
+# quoted field turns into; so only a value made of that one character would
+# read back as NULL.
+WRITE_OPTIONS = {"nullValue": "", "emptyValue": '""'}
+READ_OPTIONS = {"nullValue": "\u0000", "emptyValue": "", "multiLine": "true", "inferSchema": "false"}
+
+
 def export_csv(flat: DataFrame, path: str) -> None:
     """Writes the flat table (without search text) as CSV files with a header."""
-    flat.select(CSV_COLUMNS).write.options(**CSV_OPTIONS, quoteAll="false").mode("errorifexists").csv(path)
+    flat.select(CSV_COLUMNS).write.options(**CSV_OPTIONS, **WRITE_OPTIONS).mode("errorifexists").csv(path)
 
 
 def read_csv(spark: SparkSession, path: str) -> DataFrame:
     """Rows of a CSV export, columns matched by header name, typed."""
-    raw = spark.read.options(**CSV_OPTIONS, multiLine="true", inferSchema="false").csv(path)
+    raw = spark.read.options(**CSV_OPTIONS, **READ_OPTIONS).csv(path)
     missing = [c for c in CSV_COLUMNS if c not in raw.columns]
     if missing:
         raise ValueError(f"CSV export lacks columns {missing}")
