@@ -8,7 +8,7 @@ pandas UDF over the distinct letter-only tokens of each row.
 from __future__ import annotations
 
 import pandas as pd
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -56,14 +56,23 @@ def _stem_tokens(tokens: pd.Series) -> pd.Series:
     return tokens.map(stem_all)
 
 
-def lexemes(text: Column) -> Column:
-    """Sorted distinct lexemes of plain text; an empty array for NULL or no token."""
+def with_lexemes(df: DataFrame, text: Column, out: str) -> DataFrame:
+    """Adds ``out``: sorted distinct lexemes of ``text``; empty for NULL or no token.
+
+    Built in stages so that tokenising (and, for documents, parsing) runs once
+    per row: the optimizer does not merge a stage into the next when that
+    would repeat an expensive expression.
+    """
     tokens = F.regexp_extract_all(F.lower(F.coalesce(text, F.lit(""))), F.lit(TOKEN_PATTERN), 0)
     kept = F.array_except(tokens, F.array(*[F.lit(w) for w in STOP_WORDS]))
-    words = F.filter(kept, lambda t: t.rlike(LETTERS_ONLY))
-    others = F.filter(kept, lambda t: ~t.rlike(LETTERS_ONLY))
-    stems = F.when(F.size(words) > 0, _stem_tokens(words)).otherwise(F.array().cast("array<string>"))
-    return F.array_sort(F.array_union(stems, others))
+    staged = df.withColumn("_tokens", kept)
+    staged = staged.withColumn("_words", F.filter("_tokens", lambda t: t.rlike(LETTERS_ONLY))).withColumn(
+        "_others", F.filter("_tokens", lambda t: ~t.rlike(LETTERS_ONLY))
+    )
+    stems = _stem_tokens(F.col("_words"))
+    return staged.withColumn(out, F.array_sort(F.array_union(stems, F.col("_others")))).drop(
+        "_tokens", "_words", "_others"
+    )
 
 
 def document_text(text: Column) -> Column:
@@ -77,6 +86,6 @@ def document_text(text: Column) -> Column:
     return F.regexp_replace(F.coalesce(rendered, text, F.lit("")), _JSON_ESCAPE, " ")
 
 
-def document_lexemes(text: Column) -> Column:
-    """Search lexemes of a whole JSON document, keys and values alike."""
-    return lexemes(document_text(text))
+def with_document_lexemes(df: DataFrame, text: str, out: str) -> DataFrame:
+    """Adds ``out``: search lexemes of the JSON document in column ``text``."""
+    return with_lexemes(df, document_text(F.col(text)), out)

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from vitae.functions.json import as_array, is_empty_object, parse_document, sub, txt
-from vitae.functions.text import document_lexemes
+from vitae.functions.text import with_document_lexemes
 
 # Text that casts to boolean true or false once trimmed and lower-cased: the
 # non-empty prefixes of true/yes and false/no, plus on, off, of, 1 and 0.
@@ -59,8 +59,7 @@ def eligible_filter(original_id: Column, profile: Column) -> Column:
 
 def eligible_profiles(src: DataFrame) -> DataFrame:
     """Source rows the sync may flatten; unparseable text is kept for later."""
-    resolved = resolve_id(src)
-    return resolved.filter(eligible_filter(F.col("original_id"), F.col("profile")))
+    return _eligible_docs(src).select("id", "profile", "label", "original_id")
 
 
 def identity_columns(doc: Column) -> list[Column]:
@@ -180,21 +179,42 @@ def flatten_columns(df: DataFrame, keep: list[str] | None = None) -> DataFrame:
     )
 
 
+def rows_where(df: DataFrame, flag: str) -> DataFrame:
+    """Rows whose boolean column ``flag`` is true, without the flag.
+
+    The filter runs inside a generator over a one-row array.  A plain filter
+    on a column derived from the parsed document would be pushed below the
+    projection that parses it, and the document would be parsed again for
+    the filter; the generator keeps the parse in one place.
+    """
+    columns = [c for c in df.columns if c != flag]
+    packed = F.filter(F.array(F.struct(*columns, F.col(flag).alias(flag))), lambda r: F.coalesce(r[flag], F.lit(False)))
+    return df.select(F.inline(packed)).drop(flag)
+
+
 def flatten_rows(src: DataFrame) -> DataFrame:
-    """Eligible source rows with every flat field and a ``_failed`` flag.
+    """Every source row with its flat fields and two flags, parsed once.
 
-    Output: original_id, id, profile, label, the eleven extracted fields and
-    ``_failed``; one row per eligible row, repeats kept, search text not yet built.
+    Output: original_id, id, profile, label, the eleven extracted fields,
+    ``_eligible`` (an id resolves and the document is present and not ``{}``)
+    and ``_failed`` (the text does not parse or a work item fails).  Search
+    text is not built here.
     """
     parsed = with_document(src.select("id", "profile", "label"))
     resolved = parsed.withColumn("original_id", resolved_id(F.col("id"), F.col(DOC)))
-    eligible = resolved.filter(eligible_filter(F.col("original_id"), F.col("profile")))
-    return flatten_columns(eligible, keep=["original_id", "id", "profile", "label"])
+    flagged = resolved.withColumn("_eligible", eligible_filter(F.col("original_id"), F.col("profile")))
+    return flatten_columns(flagged, keep=["original_id", "id", "profile", "label", "_eligible"])
+
+
+def good_rows(src: DataFrame) -> DataFrame:
+    """Eligible rows that flatten without failing, repeats kept."""
+    rows = flatten_rows(src).withColumn("_good", F.col("_eligible") & ~F.col("_failed"))
+    return rows_where(rows, "_good").drop("_eligible", "_failed")
 
 
 def with_search_text(flat: DataFrame) -> DataFrame:
     """Adds ``search_text``: the lexemes of the whole stored document."""
-    return flat.withColumn("search_text", document_lexemes(F.col("full_jsonb")))
+    return with_document_lexemes(flat.drop("search_text") if "search_text" in flat.columns else flat, "full_jsonb", "search_text")
 
 
 def flat_projection(rows: DataFrame) -> DataFrame:
@@ -213,8 +233,7 @@ def flat_projection(rows: DataFrame) -> DataFrame:
 
 def flatten_profiles(src: DataFrame) -> DataFrame:
     """One flat row per eligible, non-failing source row; repeats kept."""
-    rows = flatten_rows(src).filter(~F.col("_failed"))
-    flat = with_search_text(flat_projection(rows))
+    flat = with_search_text(flat_projection(good_rows(src)))
     return flat.select(
         "original_id",
         *[name for name, _, _ in IDENTITY_FIELDS],
@@ -231,7 +250,8 @@ def flatten_profiles(src: DataFrame) -> DataFrame:
 def _eligible_docs(src: DataFrame) -> DataFrame:
     parsed = with_document(src.select("id", "profile", "label"))
     resolved = parsed.withColumn("original_id", resolved_id(F.col("id"), F.col(DOC)))
-    return resolved.filter(eligible_filter(F.col("original_id"), F.col("profile")))
+    flagged = resolved.withColumn("_eligible", eligible_filter(F.col("original_id"), F.col("profile")))
+    return rows_where(flagged, "_eligible")
 
 
 def extract_identity(src: DataFrame) -> DataFrame:
@@ -283,7 +303,8 @@ def _non_failing_jobs(src: DataFrame) -> DataFrame:
     docs = _eligible_docs(src).select(
         "original_id", "id", "profile", "label", classified_jobs(F.col(DOC)).alias(JOBS), F.col(DOC)
     )
-    return docs.filter(F.col(DOC).isNotNull() & ~profile_fails(F.col(JOBS)))
+    flagged = docs.withColumn("_good", F.col(DOC).isNotNull() & ~profile_fails(F.col(JOBS)))
+    return rows_where(flagged, "_good")
 
 
 def current_job(src: DataFrame) -> DataFrame:
@@ -296,14 +317,12 @@ def current_job(src: DataFrame) -> DataFrame:
 
 def current_position(src: DataFrame) -> DataFrame:
     """Current company and title with independent top-level fallbacks."""
-    rows = flatten_rows(src).filter(~F.col("_failed"))
-    return rows.select("original_id", "current_company", "current_title_from_workexp")
+    return good_rows(src).select("original_id", "current_company", "current_title_from_workexp")
 
 
 def past_experience(src: DataFrame) -> DataFrame:
     """Past jobs of each non-failing eligible row as one text."""
-    rows = flatten_rows(src).filter(~F.col("_failed"))
-    return rows.select("original_id", "past_experience")
+    return good_rows(src).select("original_id", "past_experience")
 
 
 # ----------------------------------------------------------------------------

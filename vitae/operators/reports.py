@@ -13,8 +13,8 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from vitae.functions.json import is_empty_object, parse_document, txt
-from vitae.operators.flatten import resolved_id
+from vitae.functions.json import is_empty_object, txt
+from vitae.operators.flatten import DOC, resolved_id, rows_where, with_document
 from vitae.operators.sync import KEY
 
 PROFILED_COLUMNS = ["full_name", "current_title", "location", "gender", "current_company", "label"]
@@ -51,12 +51,14 @@ def count_reconciliation(src: DataFrame, flat: DataFrame) -> DataFrame:
 
 
 def _missing_rows(src: DataFrame, flat: DataFrame) -> DataFrame:
-    doc = parse_document(F.col("profile"))
-    present = src.filter(F.col("profile").isNotNull() & ~is_empty_object(F.col("profile")))
+    present = with_document(src.filter(F.col("profile").isNotNull() & ~is_empty_object(F.col("profile"))))
+    doc = F.col(DOC)
     keyed = present.select(
         resolved_id(F.col("id"), doc).alias("missing_original_id"), txt(doc, "$.name").alias("profile_name")
-    ).filter(F.col("missing_original_id").isNotNull())
-    targets = flat.select(F.col(KEY).alias("missing_original_id")).filter(F.col("missing_original_id").isNotNull())
+    )
+    keyed = rows_where(keyed.withColumn("_keyed", F.col("missing_original_id").isNotNull()), "_keyed")
+    targets = flat.select(F.col(KEY).alias("missing_original_id"))
+    targets = rows_where(targets.withColumn("_keyed", F.col("missing_original_id").isNotNull()), "_keyed")
     return keyed.join(targets, "missing_original_id", "left_anti")
 
 

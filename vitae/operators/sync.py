@@ -85,13 +85,16 @@ def sync_outcomes(classified: DataFrame) -> DataFrame:
 # Deduplication
 
 
-def dedupe_rows(rows: DataFrame, payload: list[str]) -> DataFrame:
+def dedupe_rows(rows: DataFrame, payload: list[str], keep: Column | None = None) -> DataFrame:
     """One row per original_id by a fixed preference, skew-proof.
 
     The winner has its own id set before one without; then the smallest
     profile text in code point order; then the smallest label, NULL first.
     A ``min`` over a struct is partially aggregated on the map side, so a key
-    with many rows never reaches one task whole.
+    with many rows never reaches one task whole.  Rows where ``keep`` is not
+    true take no part; the condition is folded into the aggregate rather than
+    filtered first, so the optimizer cannot copy the document parse below a
+    filter.
     """
     extra = [c for c in payload if c not in ("id", "profile", "label")]
     order = F.struct(
@@ -102,7 +105,8 @@ def dedupe_rows(rows: DataFrame, payload: list[str]) -> DataFrame:
         F.col("id").alias("id"),
         *[F.col(c) for c in extra],
     )
-    best = rows.groupBy(KEY).agg(F.min(order).alias("w"))
+    candidate = order if keep is None else F.when(keep, order)
+    best = rows.groupBy(KEY).agg(F.min(candidate).alias("w")).filter(F.col("w").isNotNull())
     return best.select(KEY, "w.id", "w.profile", "w.label", *[F.col(f"w.{c}") for c in extra])
 
 

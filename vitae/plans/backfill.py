@@ -14,7 +14,7 @@ import datetime as dt
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from vitae.operators.flatten import flatten_rows, with_search_text
+from vitae.operators.flatten import flatten_rows, rows_where, with_search_text
 from vitae.operators.sync import FIELD_COLUMNS, KEY, as_stored, dedupe_rows, upsert_columns, visible
 from vitae.schema import FLAT_COLUMNS
 
@@ -27,13 +27,14 @@ def quarantined(rows: DataFrame) -> DataFrame:
     reason = F.when(unparsed, "document is not one valid JSON value").otherwise(
         "work item has an unreadable to_present value"
     )
-    return rows.filter("_failed").select("id", KEY, "profile", "label", reason.alias("reason"))
+    bad = rows.withColumn("_bad", F.col("_eligible") & F.col("_failed"))
+    return rows_where(bad, "_bad").select("id", KEY, "profile", "label", reason.alias("reason"))
 
 
 def incoming_rows(rows: DataFrame, now: dt.datetime) -> DataFrame:
     """One flat row per original_id from flattened, non-failing source rows."""
-    good = rows.filter(~F.col("_failed"))
-    winners = dedupe_rows(good, payload=["id", "profile", "label", *FIELD_COLUMNS])
+    keep = F.col("_eligible") & ~F.col("_failed")
+    winners = dedupe_rows(rows, payload=["id", "profile", "label", *FIELD_COLUMNS], keep=keep)
     flat = winners.select(
         KEY,
         *FIELD_COLUMNS,

@@ -87,8 +87,8 @@ def flatten_profiles_job(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def dedupe_profiles_job(spark: SparkSession, folder: str) -> DataFrame:
-    rows = fl.flatten_rows(source(spark, folder)).filter(~F.col("_failed"))
-    return sy.dedupe_rows(rows, payload=["id", "profile", "label"])
+    rows = fl.flatten_rows(source(spark, folder))
+    return sy.dedupe_rows(rows, payload=["id", "profile", "label"], keep=F.col("_eligible") & ~F.col("_failed"))
 
 
 FLATTEN_ONE_ID = "65b2c0d1ffff00000000002a"
@@ -96,9 +96,11 @@ FLATTEN_ONE_ID = "65b2c0d1ffff00000000002a"
 
 def flatten_one_job(spark: SparkSession, folder: str, profile_id: str = FLATTEN_ONE_ID) -> DataFrame:
     """The flat row one id would get; the id filter is applied before flattening."""
-    src = source(spark, folder)
-    rows = fl.flatten_rows(src).filter((F.col("original_id") == F.lit(profile_id)))
-    winners = sy.dedupe_rows(rows.filter(~F.col("_failed")), payload=["id", "profile", "label", *sy.FIELD_COLUMNS])
+    # Rows with another row id cannot resolve to the id; this part reaches the scan.
+    src = source(spark, folder).filter((F.col("id") == F.lit(profile_id)) | F.col("id").isNull())
+    rows = fl.flatten_rows(src)
+    keep = (F.col("original_id") == F.lit(profile_id)) & F.col("_eligible") & ~F.col("_failed")
+    winners = sy.dedupe_rows(rows, payload=["id", "profile", "label", *sy.FIELD_COLUMNS], keep=keep)
     flat = winners.select(
         sy.KEY, *sy.FIELD_COLUMNS, F.col("profile").alias("full_jsonb"), "label"
     )
@@ -142,7 +144,7 @@ def work_experience_sample_job(spark: SparkSession, folder: str) -> DataFrame:
 
 def duplicate_ids_job(spark: SparkSession, folder: str) -> DataFrame:
     """Duplicates in the flattened rows before deduplication."""
-    return rp.duplicate_ids(fl.flatten_rows(source(spark, folder)).filter(~F.col("_failed")))
+    return rp.duplicate_ids(fl.good_rows(source(spark, folder)))
 
 
 def skills_coverage_job(spark: SparkSession, folder: str) -> DataFrame:
