@@ -108,3 +108,20 @@ def test_any_split_into_batches_gives_the_same_table(spark):
     for key in whole:
         a, b = dict(got[key]), dict(whole[key])
         assert a == b, key
+
+
+def test_a_small_batch_rewrites_only_its_buckets(spark):
+    folder = data_folder("sf0.001")
+    store = ProfileStore(spark, work_dir(spark, "buckets"), buckets=16)
+    run_backfill(store, jobs.source(spark, folder), START, with_labels=True)
+    before = {r["original_id"]: r.asDict() for r in store.read().collect()}
+    key = sorted(before)[0]
+    one = spark.createDataFrame(
+        [(10**9, dt.datetime(2025, 1, 1), "DELETE", key, None, None)], jobs.changes(spark, folder).schema
+    )
+    version, _ = run_change_batch(store, one)
+    written = store.flat._written_buckets(store.flat._name(version))
+    assert len(written) <= 1
+    after = {r["original_id"]: r.asDict() for r in store.read().collect()}
+    assert set(after) == set(before) - {key}
+    assert all(after[k] == before[k] for k in after)

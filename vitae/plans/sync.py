@@ -21,7 +21,7 @@ from vitae.operators import sync as sy
 from vitae.operators.keyed import HOT_ROWS, RANGE_WIDTH
 from vitae.plans.backfill import backfill_stored
 from vitae.session import checkpoint_dir, configure
-from vitae.sources.store import BatchTable, VersionedTable
+from vitae.sources.store import BatchTable, BucketedTable
 
 OUTCOMES = T.StructType(
     [
@@ -62,13 +62,18 @@ OUTBOX = T.StructType(
 
 
 class ProfileStore:
-    """The flat table and its side tables under one root folder."""
+    """The flat table and its side tables under one root folder.
 
-    def __init__(self, spark: SparkSession, root: str):
+    The flat table is split into ``buckets`` hash buckets of original_id (the
+    count is fixed when the store is first written), so a change batch
+    rewrites only the buckets holding keys it changes.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, buckets: int = 64):
         configure(spark)
         self.spark = spark
         self.root = root.rstrip("/")
-        self.flat = VersionedTable(spark, f"{self.root}/flat", schema.STORED)
+        self.flat = BucketedTable(spark, f"{self.root}/flat", schema.STORED, sy.KEY, buckets)
         self.outcomes = BatchTable(spark, f"{self.root}/outcomes", OUTCOMES)
         self.dead_letters = BatchTable(spark, f"{self.root}/dead_letters", DEAD_LETTERS)
         self.quarantine = BatchTable(spark, f"{self.root}/quarantine", QUARANTINE)
@@ -159,13 +164,17 @@ def run_change_batch(
             # Recorded before any write, so a retry finds the version it started from.
             entry = store.spark.createDataFrame([(batch_id, base_version, None)], BATCH_LOG)
             log.write(entry, batch_id)
-    stored = store.flat.read(base_version) if base_version is not None else store.flat.read()
     classified = sy.distinct_changes(sy.classify_changes(changes)).checkpoint(eager=True)
+    # Only buckets holding a changed key are read and rewritten; there are at
+    # most as many as the table has buckets.
+    effective = classified.filter(F.col("outcome").isin(sy.SYNCED, sy.DELETED))
+    touched = sorted(r[0] for r in effective.select(store.flat.bucket_of(F.col(sy.KEY))).distinct().collect())
+    stored = store.flat.read(base_version, buckets=touched)
     applied = sy.applied_changes(stored, classified, hot_rows, range_width).checkpoint(eager=True)
     tag = f"batch{batch_id}" if batch_id is not None else ""
     version = store.flat.version_tagged(tag) if tag else None
     if version is None:
-        version = store.flat.write(sy.apply_changes(stored, applied), tag=tag)
+        version = store.flat.write(sy.apply_changes(stored, applied), tag=tag, buckets=touched, base=base_version)
     batch = batch_id if batch_id is not None else f"v{version}"
     store.outcomes.write(sy.sync_outcomes(classified), batch)
     failed = classified.filter(F.col("outcome") == sy.FAILED)

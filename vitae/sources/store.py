@@ -119,3 +119,154 @@ class BatchTable:
             return self.spark.createDataFrame([], self.schema)
         full = T.StructType(self.schema.fields + [T.StructField("batch", T.StringType())])
         return self.spark.read.schema(full).parquet(self.root).drop("batch")
+
+
+class BucketedTable:
+    """A versioned table split into hash buckets of a key column.
+
+    Each version folder holds only the buckets it rewrote; its manifest
+    (``_manifest.json``, written last, which also commits the version) maps
+    every bucket of the table to the version folder holding it.  A change
+    that touches few keys therefore rewrites few buckets, while readers still
+    see one complete version.  Nothing is ever deleted.
+    """
+
+    MANIFEST = "_manifest.json"
+
+    def __init__(self, spark: SparkSession, root: str, schema: T.StructType, key: str, buckets: int = 64):
+        self.spark = spark
+        self.root = root.rstrip("/")
+        self.schema = schema
+        self.key = key
+        existing = self._manifest_of(self.latest()) if self.latest() is not None else None
+        self.buckets = existing["buckets"] if existing else buckets
+
+    # -- file system helpers ---------------------------------------------------
+
+    def _fs(self):
+        jvm = self.spark.sparkContext._jvm
+        path = jvm.org.apache.hadoop.fs.Path(self.root)
+        return jvm, path.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
+
+    def _folders(self) -> list[tuple[int, str, str, bool]]:
+        """(number, tag, name, committed) of every version folder."""
+        jvm, fs = self._fs()
+        root = jvm.org.apache.hadoop.fs.Path(self.root)
+        if not fs.exists(root):
+            return []
+        found = []
+        for status in fs.listStatus(root):
+            name = status.getPath().getName()
+            if status.isDirectory() and name.startswith(_PREFIX):
+                number, _, tag = name[len(_PREFIX) :].partition("-")
+                committed = fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), self.MANIFEST))
+                found.append((int(number), tag, name, committed))
+        return sorted(found)
+
+    def _name(self, version: int) -> str:
+        for n, _, name, _ in self._folders():
+            if n == version:
+                return name
+        raise KeyError(f"no version {version} in {self.root}")
+
+    def _manifest_of(self, version: int) -> dict:
+        import json
+
+        jvm, fs = self._fs()
+        path = jvm.org.apache.hadoop.fs.Path(f"{self.root}/{self._name(version)}/{self.MANIFEST}")
+        stream = fs.open(path)
+        try:
+            data = jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8")
+        finally:
+            stream.close()
+        return json.loads(data)
+
+    def _write_manifest(self, folder: str, manifest: dict) -> None:
+        import json
+
+        jvm, fs = self._fs()
+        out = fs.create(jvm.org.apache.hadoop.fs.Path(f"{self.root}/{folder}/{self.MANIFEST}"), False)
+        try:
+            out.write(bytearray(json.dumps(manifest, sort_keys=True).encode("utf-8")))
+        finally:
+            out.close()
+
+    def _written_buckets(self, folder: str) -> list[int]:
+        jvm, fs = self._fs()
+        path = jvm.org.apache.hadoop.fs.Path(f"{self.root}/{folder}")
+        if not fs.exists(path):
+            return []
+        prefix = "_bucket="
+        return sorted(
+            int(s.getPath().getName()[len(prefix) :])
+            for s in fs.listStatus(path)
+            if s.isDirectory() and s.getPath().getName().startswith(prefix)
+        )
+
+    # -- versions ----------------------------------------------------------------
+
+    def versions(self) -> list[int]:
+        return [n for n, _, _, ok in self._folders() if ok]
+
+    def latest(self) -> int | None:
+        found = self.versions()
+        return found[-1] if found else None
+
+    def exists(self) -> bool:
+        return self.latest() is not None
+
+    def version_tagged(self, tag: str) -> int | None:
+        for n, t, _, ok in self._folders():
+            if ok and t == tag:
+                return n
+        return None
+
+    def bucket_of(self, key):
+        """The bucket of a key column: a stable hash modulo the bucket count."""
+        from pyspark.sql import functions as F
+
+        return F.pmod(F.xxhash64(key), F.lit(self.buckets)).cast("int")
+
+    # -- reading -----------------------------------------------------------------
+
+    def read(self, version: int | None = None, buckets: list[int] | None = None) -> DataFrame:
+        """All rows of a version, or of some of its buckets; empty if none."""
+        version = self.latest() if version is None else version
+        if version is None:
+            return self.spark.createDataFrame([], self.schema)
+        parts = self._manifest_of(version)["parts"]
+        wanted = parts if buckets is None else {str(b): parts[str(b)] for b in buckets if str(b) in parts}
+        paths = [f"{self.root}/{folder}/_bucket={b}" for b, folder in sorted(wanted.items())]
+        if not paths:
+            return self.spark.createDataFrame([], self.schema)
+        return self.spark.read.schema(self.schema).parquet(*paths)
+
+    # -- writing -----------------------------------------------------------------
+
+    def write(self, df: DataFrame, tag: str = "", buckets: list[int] | None = None, base: int | None = None) -> int:
+        """Writes a new version and returns its number.
+
+        With ``buckets``, ``df`` holds the complete new content of those
+        buckets and every other bucket is carried from version ``base`` (the
+        newest by default); without, ``df`` is the whole table.
+        """
+        from pyspark.sql import functions as F
+
+        folders = self._folders()
+        version = (folders[-1][0] if folders else 0) + 1
+        folder = f"{_PREFIX}{version:012d}" + (f"-{tag}" if tag else "")
+        rows = df.select([f.name for f in self.schema.fields]).withColumn("_bucket", self.bucket_of(F.col(self.key)))
+        rows.hint("rebalance", "_bucket").write.mode("errorifexists").partitionBy("_bucket").parquet(
+            f"{self.root}/{folder}"
+        )
+        parts: dict[str, str] = {}
+        if buckets is not None:
+            base = self.latest() if base is None else base
+            if base is not None:
+                parts = dict(self._manifest_of(base)["parts"])
+            for b in buckets:
+                parts.pop(str(b), None)
+        for b in self._written_buckets(folder):
+            parts[str(b)] = folder
+        self._write_manifest(folder, {"buckets": self.buckets, "key": self.key, "parts": parts})
+        return version

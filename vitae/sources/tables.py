@@ -22,7 +22,20 @@ SCHEMAS = {
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """``<folder>/<name>.parquet`` read with its fixed schema, never an inferred one."""
     configure(spark)
-    return spark.read.schema(SCHEMAS[name]).parquet(f"{folder.rstrip('/')}/{name}.parquet")
+    return spread(spark.read.schema(SCHEMAS[name]).parquet(f"{folder.rstrip('/')}/{name}.parquet"))
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """Spreads a table that is read as fewer partitions than there are cores.
+
+    Parsing and analysing documents costs far more than moving their text, so
+    a small file read as one split is redistributed over every core.  A large
+    table already has many splits and is left as it is.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
 
 
 def scan_profiles(src: DataFrame) -> DataFrame:
