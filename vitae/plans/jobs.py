@@ -220,7 +220,12 @@ def search_skills_job(spark: SparkSession, folder: str, query: str = SKILLS_QUER
 
 
 def search_postings_job(spark: SparkSession, folder: str) -> DataFrame:
-    return se.search_postings(flat_table(spark, folder))
+    """Writes the postings clustered by lexeme and reads them back."""
+    from vitae.session import work_dir
+
+    path = work_dir(spark, "postings")
+    se.write_postings(se.search_postings(flat_table(spark, folder)), path)
+    return spark.read.parquet(path)
 
 
 def find_by_company_job(spark: SparkSession, folder: str, pattern: str = "%labs%") -> DataFrame:
@@ -467,8 +472,10 @@ def data_validation_suite_job(spark: SparkSession, folder: str) -> DataFrame:
     from vitae.session import work_dir
 
     src, flat = source(spark, folder), flat_table(spark, folder)
-    write_validation_samples(src, flat, work_dir(spark, "validation"))
-    return validation_summary(src, flat)
+    out = work_dir(spark, "validation")
+    write_validation_samples(src, flat, out)
+    validation_summary(src, flat).write.parquet(f"{out}/summary")
+    return spark.read.parquet(f"{out}/summary")
 
 
 def batch_search_requests_job(spark: SparkSession, folder: str) -> DataFrame:

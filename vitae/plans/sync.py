@@ -19,7 +19,7 @@ from vitae import schema
 from vitae.operators import queue as qu
 from vitae.operators import sync as sy
 from vitae.operators.keyed import HOT_ROWS, RANGE_WIDTH
-from vitae.plans.backfill import backfill_stored
+from vitae.plans.backfill import backfill_counts, backfill_stored
 from vitae.session import checkpoint_dir, configure
 from vitae.sources.store import BatchTable, BucketedTable
 
@@ -51,6 +51,14 @@ QUEUE_LOG = T.StructType(
         T.StructField("created_at", T.TimestampType()),
     ]
 )
+BACKFILL_REPORT = T.StructType(
+    [
+        T.StructField("source_count", T.LongType()),
+        T.StructField("target_count", T.LongType()),
+        T.StructField("failed_count", T.LongType()),
+        T.StructField("warning", T.BooleanType()),
+    ]
+)
 OUTBOX = T.StructType(
     [
         T.StructField("channel", T.StringType()),
@@ -80,6 +88,7 @@ class ProfileStore:
         self.queue = BatchTable(spark, f"{self.root}/queue", schema.QUEUE)
         self.queue_log = BatchTable(spark, f"{self.root}/queue_log", QUEUE_LOG)
         self.outbox = BatchTable(spark, f"{self.root}/outbox", OUTBOX)
+        self.reports = BatchTable(spark, f"{self.root}/backfill_reports", BACKFILL_REPORT)
 
     def read(self) -> DataFrame:
         """The live flat rows of the newest version."""
@@ -125,6 +134,7 @@ def run_backfill(
         new = carried.unionByName(new)
     version = store.flat.write(new)
     store.quarantine.write(rejects, f"backfill-{version}")
+    store.reports.write(backfill_counts(src, store.read()), f"backfill-{version}")
     return version
 
 
