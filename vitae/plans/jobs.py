@@ -301,8 +301,13 @@ def apply_change_batch_job(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _applied(spark: SparkSession, folder: str) -> DataFrame:
-    stored = sy.as_stored(flat_table(spark, folder))
-    classified = sy.distinct_changes(sy.classify_changes(changes(spark, folder)))
+    """Changes applied to FLAT; both inputs are materialised once, since the
+    skew-safe lookup and the per-key ordering each read them more than once."""
+    from vitae.session import checkpoint_dir
+
+    checkpoint_dir(spark)
+    stored = sy.as_stored(flat_table(spark, folder)).checkpoint(eager=True)
+    classified = sy.distinct_changes(sy.classify_changes(changes(spark, folder))).checkpoint(eager=True)
     return sy.applied_changes(stored, classified)
 
 
