@@ -47,7 +47,7 @@ __P__classified AS (
            }) AS raw_jobs
     FROM __P__items
 ),
-__P__judged AS (
+__P__rated AS (
     SELECT *,
            list_transform(raw_jobs, lambda c: {
                'nested': c.nested, 'company': c.company, 'title': c.title,
@@ -80,7 +80,7 @@ __P__flattened AS (
            list_filter(jobs, lambda c: c.is_current)[1] AS cur,
            list_filter(jobs, lambda c: NOT c.is_current) AS past,
            doc IS NULL OR list_bool_or(list_transform(jobs, lambda c: c.is_current IS NULL)) AS failed
-    FROM __P__judged
+    FROM __P__rated
 ),
 __P__flat_rows AS (
     SELECT original_id, id, profile, label, extra, failed,

@@ -358,13 +358,13 @@ EXTRACT_IDENTITY_SQL = (
 )
 FLATTEN_SKILLS_SQL = "SELECT original_id, skills FROM f_flattened"
 CLASSIFY_NESTED_JOBS_SQL = """, f_jobs AS (
-    SELECT original_id, jobs FROM f_judged
+    SELECT original_id, jobs FROM f_rated
 )
 SELECT original_id, CAST(pos AS INTEGER) AS pos, j.company AS company, j.title AS title, j.is_current AS is_current
 FROM (SELECT original_id, generate_subscripts(jobs, 1) - 1 AS pos, unnest(jobs) AS j FROM f_jobs)
 WHERE j.nested"""
 CLASSIFY_LEGACY_JOBS_SQL = """, f_jobs AS (
-    SELECT original_id, jobs FROM f_judged
+    SELECT original_id, jobs FROM f_rated
 )
 SELECT original_id, CAST(pos AS INTEGER) AS pos, j.company AS company, j.title AS title,
        j.start_date AS start_date, j.end_date AS end_date, j.is_current AS is_current
@@ -374,7 +374,7 @@ CURRENT_JOB_SQL = """, f_cur AS (
     SELECT original_id,
            list_position(list_transform(jobs, lambda c: c.is_current), TRUE) - 1 AS pos,
            list_filter(jobs, lambda c: c.is_current)[1] AS c
-    FROM f_judged
+    FROM f_rated
     WHERE doc IS NOT NULL AND NOT list_bool_or(list_transform(jobs, lambda c: c.is_current IS NULL))
 )
 SELECT original_id, CAST(pos AS INTEGER) AS pos, c.company AS company, c.title AS title FROM f_cur WHERE c IS NOT NULL"""
