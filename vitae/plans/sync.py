@@ -198,16 +198,23 @@ def run_change_batch(
 
 
 def run_relabel(store: ProfileStore, requests: DataFrame, now: dt.datetime) -> int:
-    """Applies label requests to live rows, writes a version, queues their jobs."""
+    """Applies label requests to live rows, writes a version, queues their jobs.
+
+    Only the buckets holding a requested id are read and rewritten.
+    """
     checkpoint_dir(store.spark)
-    stored = store.stored()
-    live = sy.visible(stored)
-    relabeled = sy.relabel_profiles(live, requests).checkpoint(eager=True)
+    wanted = sy.latest_relabels(requests).checkpoint(eager=True)
+    touched = sorted(r[0] for r in wanted.select(store.flat.bucket_of(F.col(sy.KEY))).distinct().collect())
+    base = store.flat.latest()
+    stored = store.flat.read(base, buckets=touched)
+    live = stored.filter(~F.col("_deleted"))
+    relabeled = sy.relabel_profiles(live.select(schema.FLAT_COLUMNS + ["_seq"]), requests).checkpoint(eager=True)
     carried = stored.filter("_deleted").select(schema.STORED_COLUMNS)
-    seqs = stored.select(sy.KEY, "_seq")
-    rows = relabeled.drop("_relabeled").join(seqs, sy.KEY, "left").withColumn("_deleted", F.lit(False))
-    version = store.flat.write(carried.unionByName(rows.select(schema.STORED_COLUMNS)))
-    reached = relabeled.filter("_relabeled").join(sy.latest_relabels(requests), sy.KEY)
+    rows = relabeled.drop("_relabeled").withColumn("_deleted", F.lit(False))
+    version = store.flat.write(
+        carried.unionByName(rows.select(schema.STORED_COLUMNS)), buckets=touched, base=base
+    )
+    reached = relabeled.filter("_relabeled").join(wanted, sy.KEY)
     jobs = reached.select(sy.KEY, F.col("request_id").alias("seq"), F.lit(now).cast("timestamp").alias("ts"))
     store.publish_jobs(qu.enqueue_vectorization(jobs), f"relabel-{version}")
     return version
