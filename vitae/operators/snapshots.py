@@ -24,7 +24,6 @@ TABLE_NAME = "profile_flat"
 NAME_PATTERN = f"{TABLE_NAME}_backup_%"
 
 CATALOG = T.StructType(schema.SNAPSHOT_CATALOG.fields + [T.StructField("log_position", T.LongType())])
-SNAPSHOT_COLUMNS = [c for c in schema.FLAT_COLUMNS]
 
 
 class SnapshotError(RuntimeError):

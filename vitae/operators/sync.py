@@ -282,24 +282,6 @@ def relabel_profiles(flat: DataFrame, requests: DataFrame) -> DataFrame:
     ).withColumn("_relabeled", F.coalesce("_relabeled", F.lit(False))).drop("new_label")
 
 
-__all__ = [
-    "FLATTENED_COLUMNS",
-    "apply_changes",
-    "applied_changes",
-    "as_stored",
-    "change_counts",
-    "classify_changes",
-    "dedupe_rows",
-    "delete_profiles",
-    "latest_synced",
-    "relabel_profiles",
-    "sync_outcomes",
-    "upsert_columns",
-    "upsert_rows",
-    "visible",
-]
-
-
 # ----------------------------------------------------------------------------
 # DuckDB SQL stating per-change results over both chains of
 # ``flatten.flat_sql(..., changes=True)``: ``f_flat`` is the start table and

@@ -18,9 +18,6 @@ from vitae.operators.flatten import flatten_rows, rows_where, with_search_text
 from vitae.operators.sync import FIELD_COLUMNS, KEY, as_stored, dedupe_rows, upsert_columns, visible
 from vitae.schema import FLAT_COLUMNS
 
-QUARANTINE_COLUMNS = ["id", "original_id", "profile", "label", "reason"]
-
-
 def quarantined(rows: DataFrame) -> DataFrame:
     """Eligible rows that fail to flatten, with the reason."""
     unparsed = F.json_array_length(F.concat(F.lit("["), F.col("profile"), F.lit("]"))).isNull()

@@ -106,11 +106,6 @@ class ProfileStore:
         return fresh
 
 
-def load_flat(store: ProfileStore, flat: DataFrame, seq: int = -1) -> int:
-    """Writes a flat table into the store as a new version at log position ``seq``."""
-    return store.flat.write(sy.as_stored(flat, seq))
-
-
 def run_backfill(
     store: ProfileStore,
     src: DataFrame,
