@@ -62,6 +62,8 @@ CHECKS = [
     ("vectorization_log", sy.VECTORIZATION_LOG_SQL, True),
     ("vectorization_requests", sy.VECTORIZATION_REQUESTS_SQL, True),
     ("relabel_profiles", sy.RELABEL_PROFILES_SQL, True),
+    ("label_completeness", rp.LABEL_COMPLETENESS_SQL, False),
+    ("profile_change_activity", sy.PROFILE_CHANGE_ACTIVITY_SQL, True),
 ]
 
 

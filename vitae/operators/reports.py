@@ -276,6 +276,28 @@ def approx_distinct_values(flat: DataFrame, columns: list[str] | None = None, rs
     return stacked.select("x.column_name", F.col("x.n").cast("double").alias("n_distinct_estimate"))
 
 
+def label_completeness(flat: DataFrame) -> DataFrame:
+    """Per batch label (NULL included): profiles and the percent with a name,
+    a title, non-empty skills and a current company.  Labels are compared
+    exactly; one partial-then-final aggregation."""
+    sums = flat.groupBy("label").agg(
+        F.count(F.lit(1)).alias("n"),
+        F.count("full_name").alias("names"),
+        F.count("current_title").alias("titles"),
+        F.count_if(_has_text("skills")).alias("skills"),
+        F.count("current_company").alias("companies"),
+    )
+    n = F.col("n")
+    return sums.select(
+        "label",
+        n.cast("bigint").alias("total_profiles"),
+        _pct(F.col("names"), n).alias("pct_with_name"),
+        _pct(F.col("titles"), n).alias("pct_with_title"),
+        _pct(F.col("skills"), n).alias("pct_with_skills"),
+        _pct(F.col("companies"), n).alias("pct_with_current_company"),
+    )
+
+
 def recent_update_stats(flat: DataFrame, now: dt.datetime, window: dt.timedelta = dt.timedelta(hours=1)) -> DataFrame:
     """Rows updated (not first inserted) in the window before ``now``, and the
     mean seconds from creation to last update."""
@@ -385,3 +407,9 @@ COLUMN_PROFILE_SQL = """, f_cells AS (
 SELECT column_name, CAST(n_distinct AS BIGINT) AS n_distinct, CAST(rank AS INTEGER) AS rank, value,
        CAST(frequency AS BIGINT) AS frequency
 FROM f_ranked WHERE rank <= 5"""
+LABEL_COMPLETENESS_SQL = f"""SELECT label, CAST(count(*) AS BIGINT) AS total_profiles,
+       {_pct_sql("count(full_name)")} AS pct_with_name,
+       {_pct_sql("count(current_title)")} AS pct_with_title,
+       {_pct_sql("count(*) FILTER (WHERE skills IS NOT NULL AND skills <> '')")} AS pct_with_skills,
+       {_pct_sql("count(current_company)")} AS pct_with_current_company
+FROM f_flat GROUP BY label"""

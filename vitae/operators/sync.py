@@ -256,6 +256,21 @@ def change_counts(applied: DataFrame) -> DataFrame:
     )
 
 
+def change_activity(applied: DataFrame) -> DataFrame:
+    """Per profile: inserts, updates and deletes the change log applied, with
+    the times of its first and last applied change.  Deletes of a missing row
+    count nowhere.  Partially aggregated, so a busy profile never meets its
+    changes in one task."""
+    effective = applied.filter(F.col("effect").isin("insert", "update", "delete"))
+    return effective.groupBy(KEY).agg(
+        F.count_if(F.col("effect") == "insert").cast("bigint").alias("inserts"),
+        F.count_if(F.col("effect") == "update").cast("bigint").alias("updates"),
+        F.count_if(F.col("effect") == "delete").cast("bigint").alias("deletes"),
+        F.min("ts").alias("first_change"),
+        F.max("ts").alias("last_change"),
+    )
+
+
 # ----------------------------------------------------------------------------
 # Labels
 
@@ -330,3 +345,16 @@ RELABEL_PROFILES_SQL = """, f_requests AS (
 )
 SELECT f.original_id, CASE WHEN r.profile_id IS NOT NULL THEN r.new_label ELSE f.label END AS label
 FROM f_flat f LEFT JOIN f_requests r ON r.profile_id = f.original_id"""
+PROFILE_CHANGE_ACTIVITY_SQL = _CHANGE_OUTCOMES + """, c_applied AS (
+    SELECT original_id, ts,
+           CASE WHEN outcome = 'synced' AND NOT live_before THEN 'insert'
+                WHEN outcome = 'synced' THEN 'update'
+                WHEN live_before THEN 'delete' END AS effect
+    FROM c_effects
+)
+SELECT original_id,
+       CAST(count(*) FILTER (WHERE effect = 'insert') AS BIGINT) AS inserts,
+       CAST(count(*) FILTER (WHERE effect = 'update') AS BIGINT) AS updates,
+       CAST(count(*) FILTER (WHERE effect = 'delete') AS BIGINT) AS deletes,
+       min(ts) AS first_change, max(ts) AS last_change
+FROM c_applied WHERE effect IS NOT NULL GROUP BY original_id"""

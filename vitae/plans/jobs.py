@@ -195,6 +195,10 @@ def column_profile_job(spark: SparkSession, folder: str) -> DataFrame:
     return rp.column_profile(flat_table(spark, folder))
 
 
+def label_completeness_job(spark: SparkSession, folder: str) -> DataFrame:
+    return rp.label_completeness(flat_table(spark, folder))
+
+
 def approx_distinct_values_job(spark: SparkSession, folder: str) -> DataFrame:
     return rp.approx_distinct_values(flat_table(spark, folder))
 
@@ -315,6 +319,10 @@ def change_counts_job(spark: SparkSession, folder: str) -> DataFrame:
     return sy.change_counts(_applied(spark, folder))
 
 
+def profile_change_activity_job(spark: SparkSession, folder: str) -> DataFrame:
+    return sy.change_activity(_applied(spark, folder))
+
+
 def sync_outcomes_job(spark: SparkSession, folder: str) -> DataFrame:
     return sy.sync_outcomes(sy.classify_changes(changes(spark, folder)))
 
