@@ -95,10 +95,13 @@ class VersionedTable:
 
 
 class BatchTable:
-    """An append-only table written in folders keyed by a batch id.
+    """An append-only table written in one folder per batch id.
 
-    Rewriting one batch id replaces only that batch, so a retried micro-batch
-    leaves exactly one copy of its rows.
+    A batch's rows are a deterministic function of its inputs, so a retried
+    batch whose folder is already committed is skipped, and an attempt that
+    never committed is left in place while the retry writes a fresh folder
+    beside it.  Readers take committed folders only; nothing is overwritten
+    or deleted.
     """
 
     def __init__(self, spark: SparkSession, root: str, schema: T.StructType):
@@ -106,19 +109,34 @@ class BatchTable:
         self.root = root.rstrip("/")
         self.schema = schema
 
+    def _folders(self) -> list[tuple[str, bool]]:
+        jvm = self.spark.sparkContext._jvm
+        root = jvm.org.apache.hadoop.fs.Path(self.root)
+        fs = root.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
+        if not fs.exists(root):
+            return []
+        return [
+            (s.getPath().getName(), fs.exists(jvm.org.apache.hadoop.fs.Path(s.getPath(), "_SUCCESS")))
+            for s in fs.listStatus(root)
+            if s.isDirectory() and s.getPath().getName().startswith("batch=")
+        ]
+
     def write(self, df: DataFrame, batch_id: int | str) -> None:
-        df.select([f.name for f in self.schema.fields]).write.mode("overwrite").parquet(
-            f"{self.root}/batch={batch_id}"
-        )
+        name = f"batch={batch_id}"
+        folders = dict(self._folders())
+        if any(ok and (f == name or f.startswith(name + "~")) for f, ok in folders.items()):
+            return
+        attempt = 0
+        while (name if attempt == 0 else f"{name}~{attempt}") in folders:
+            attempt += 1
+        target = name if attempt == 0 else f"{name}~{attempt}"
+        df.select([f.name for f in self.schema.fields]).write.mode("errorifexists").parquet(f"{self.root}/{target}")
 
     def read(self) -> DataFrame:
-        jvm = self.spark.sparkContext._jvm
-        path = jvm.org.apache.hadoop.fs.Path(self.root)
-        fs = path.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
-        if not fs.exists(path):
+        paths = [f"{self.root}/{f}" for f, ok in sorted(self._folders()) if ok]
+        if not paths:
             return self.spark.createDataFrame([], self.schema)
-        full = T.StructType(self.schema.fields + [T.StructField("batch", T.StringType())])
-        return self.spark.read.schema(full).parquet(self.root).drop("batch")
+        return self.spark.read.schema(self.schema).parquet(*paths)
 
 
 class BucketedTable:

@@ -32,10 +32,13 @@ def spread(df: DataFrame) -> DataFrame:
     a small file read as one split is redistributed over every core.  A large
     table already has many splits and is left as it is.
     """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df
+    try:
+        cores = df.sparkSession.sparkContext.defaultParallelism
+        splits = df.rdd.getNumPartitions()
+    except Exception:
+        # Sessions without a local SparkContext cannot report splits.
+        return df
+    return df.repartition(cores) if splits < cores else df
 
 
 def scan_profiles(src: DataFrame) -> DataFrame:
