@@ -77,7 +77,7 @@ def test_json_lines_round_trip(spark):
 
 
 def catalog(spark, names):
-    rows = [(n, dt.datetime(2025, 1, 1, tzinfo=UTC), 1, None) for n in names]
+    rows = [(n, dt.datetime(2025, 1, 1, tzinfo=UTC), 1, None, None) for n in names]
     return spark.createDataFrame(rows, sn.CATALOG)
 
 
@@ -100,10 +100,10 @@ def test_expiry_keeps_exactly_the_retention_window(spark):
 
 def test_listing_orders_by_name_and_takes_latest_entry(spark):
     rows = [
-        ("profile_flat_backup_2024_01_01_00_00_00", dt.datetime(2024, 1, 1, tzinfo=UTC), 5, None),
-        ("profile_flat_backup_2024_01_01_00_00_00", dt.datetime(2024, 1, 2, tzinfo=UTC), None, None),
-        ("profile_flat_backup_2024_01_01_00_00_00", dt.datetime(2024, 1, 2, tzinfo=UTC), 7, None),
-        ("profile_flat_backup_2024_02_01_00_00_00", dt.datetime(2024, 2, 1, tzinfo=UTC), 1, None),
+        ("profile_flat_backup_2024_01_01_00_00_00", dt.datetime(2024, 1, 1, tzinfo=UTC), 5, None, None),
+        ("profile_flat_backup_2024_01_01_00_00_00", dt.datetime(2024, 1, 2, tzinfo=UTC), None, None, None),
+        ("profile_flat_backup_2024_01_01_00_00_00", dt.datetime(2024, 1, 2, tzinfo=UTC), 7, None, None),
+        ("profile_flat_backup_2024_02_01_00_00_00", dt.datetime(2024, 2, 1, tzinfo=UTC), 1, None, None),
     ]
     listed = sn.list_snapshots(spark.createDataFrame(rows, sn.CATALOG)).collect()
     assert [(r["snapshot_name"][-19:-9], r["record_count"], r["position"]) for r in listed] == [

@@ -23,7 +23,10 @@ from vitae.sources.store import VersionedTable
 TABLE_NAME = "profile_flat"
 NAME_PATTERN = f"{TABLE_NAME}_backup_%"
 
-CATALOG = T.StructType(schema.SNAPSHOT_CATALOG.fields + [T.StructField("log_position", T.LongType())])
+CATALOG = T.StructType(
+    schema.SNAPSHOT_CATALOG.fields
+    + [T.StructField("log_position", T.LongType()), T.StructField("location", T.StringType())]
+)
 
 
 class SnapshotError(RuntimeError):
@@ -52,21 +55,33 @@ class SnapshotStore:
         """Catalogued names; the catalog holds one row per snapshot."""
         return [r[0] for r in self.entries().select("snapshot_name").distinct().collect()]
 
+    def location(self, name: str) -> str:
+        """Folder of a catalogued snapshot's rows."""
+        entry = self.entries().filter(F.col("snapshot_name") == name).select("location").first()
+        if entry is None:
+            raise SnapshotError(f"snapshot {name} does not exist")
+        return entry["location"] or f"{self.data}/snapshot_name={name}"
+
     def read(self, name: str) -> DataFrame:
-        """Rows of one snapshot, from its partition only."""
-        return self.spark.read.parquet(f"{self.data}/snapshot_name={name}")
+        """Rows of one snapshot, read from its own folder only."""
+        return self.spark.read.parquet(self.location(name))
 
     def create(self, flat: DataFrame, now: dt.datetime, log_position: int = -1, table: str = TABLE_NAME) -> DataFrame:
-        """Copies ``flat`` as a new snapshot and records it; one result row."""
+        """Copies ``flat`` as a new snapshot and records it; one result row.
+
+        Each attempt writes a fresh folder under the snapshot's name, and only
+        the catalog entry, appended last, makes it a snapshot; an attempt that
+        failed before that is never read.
+        """
+        import uuid
+
         name = snapshot_name(now, table)
         if self.catalog.exists() and self.entries().filter(F.col("snapshot_name") == name).limit(1).count():
             raise SnapshotError(f"snapshot {name} already exists")
-        rows = flat.withColumn("snapshot_name", F.lit(name))
-        rows.write.mode("append").partitionBy("snapshot_name").parquet(self.data)
-        count = self.read(name).count()
-        entry = self.spark.createDataFrame(
-            [(name, now, count, log_position)], CATALOG
-        )
+        location = f"{self.data}/snapshot_name={name}/attempt={uuid.uuid4().hex}"
+        flat.write.mode("errorifexists").parquet(location)
+        count = self.spark.read.parquet(location).count()
+        entry = self.spark.createDataFrame([(name, now, count, log_position, location)], CATALOG)
         self.catalog.append(entry)
         return entry.select(
             "snapshot_name",

@@ -422,7 +422,11 @@ def expire_snapshots_job(spark: SparkSession, folder: str) -> DataFrame:
     from vitae.operators.snapshots import expire_snapshots
 
     snaps = _snapshots(spark)
-    catalog = read_table(spark, folder, "backup_catalog").withColumn("log_position", F.lit(None).cast("bigint"))
+    catalog = (
+        read_table(spark, folder, "backup_catalog")
+        .withColumn("log_position", F.lit(None).cast("bigint"))
+        .withColumn("location", F.lit(None).cast("string"))
+    )
     snaps.catalog.write(catalog)
     plan, _ = expire_snapshots(snaps, EXPIRY_DAY)
     return plan
