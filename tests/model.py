@@ -237,7 +237,7 @@ def outcome(change):
     key = resolve_exact(change["id"], change["profile"])
     if key is None:
         return key, "no_id"
-    if change["op"].upper() == "DELETE":
+    if change["op"].strip(" ").upper() == "DELETE":
         return key, "deleted"
     text = change["profile"]
     if text is None or _EMPTY_OBJECT.match(text):

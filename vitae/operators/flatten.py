@@ -334,7 +334,7 @@ SOURCE_RELATION = (
     "FROM profile_source)"
 )
 CHANGE_RELATION = (
-    "(SELECT id, profile, label, {'seq': seq, 'ts': ts, 'op': upper(op)} AS extra "
+    "(SELECT id, profile, label, {'seq': seq, 'ts': ts, 'op': op} AS extra "
     "FROM (SELECT DISTINCT ON (seq) * FROM profile_changes ORDER BY seq))"
 )
 

@@ -46,14 +46,14 @@ def classify_changes(changes: DataFrame) -> DataFrame:
     Output: seq, ts, op, id, profile, label, original_id, outcome, reason and
     the eleven extracted fields (meaningful when the outcome is synced).
     """
-    base = changes.select("seq", "ts", F.upper("op").alias("op"), "id", "profile", "label")
+    base = changes.select("seq", "ts", "op", "id", "profile", "label")
     parsed = with_document(base)
     keyed = parsed.withColumn(KEY, resolved_id(F.col("id"), F.col(DOC)))
     flat = flatten_columns(keyed, keep=["seq", "ts", "op", "id", "profile", "label", KEY])
     empty = F.col("profile").isNull() | is_empty_object(F.col("profile"))
     outcome = (
         F.when(F.col(KEY).isNull(), NO_ID)
-        .when(F.col("op") == "DELETE", DELETED)
+        .when(F.upper(F.trim("op")) == "DELETE", DELETED)
         .when(empty, EMPTY)
         .when(F.col("_failed"), FAILED)
         .otherwise(SYNCED)
@@ -139,7 +139,8 @@ def upsert_columns(target: DataFrame, incoming: DataFrame, columns: list[str]) -
 
 def delete_keys(classified: DataFrame) -> DataFrame:
     """Distinct keys named by DELETE changes."""
-    return classified.filter((F.col("op") == "DELETE") & F.col(KEY).isNotNull()).select(KEY).distinct()
+    deletes = (F.upper(F.trim("op")) == "DELETE") & F.col(KEY).isNotNull()
+    return classified.filter(deletes).select(KEY).distinct()
 
 
 def delete_profiles(target: DataFrame, classified: DataFrame) -> DataFrame:
@@ -305,7 +306,7 @@ def relabel_profiles(flat: DataFrame, requests: DataFrame) -> DataFrame:
 _CHANGE_OUTCOMES = """, c_outcomes AS (
     SELECT r.extra.seq AS seq, r.extra.ts AS ts, r.extra.op AS op, r.original_id, r.label,
            CASE WHEN r.original_id IS NULL THEN 'no_id'
-                WHEN r.extra.op = 'DELETE' THEN 'deleted'
+                WHEN upper(trim(r.extra.op)) = 'DELETE' THEN 'deleted'
                 WHEN r.profile IS NULL OR regexp_matches(r.profile, '^[ \\t\\n\\r]*\\{[ \\t\\n\\r]*\\}[ \\t\\n\\r]*$') THEN 'empty'
                 WHEN COALESCE(f.failed, FALSE) THEN 'failed'
                 ELSE 'synced' END AS outcome
@@ -319,7 +320,8 @@ _CHANGE_OUTCOMES = """, c_outcomes AS (
 """
 SYNC_OUTCOMES_SQL = _CHANGE_OUTCOMES + """SELECT seq, op, original_id, outcome FROM c_outcomes"""
 DELETE_PROFILES_SQL = """SELECT original_id FROM f_flat
-WHERE original_id NOT IN (SELECT original_id FROM c_resolved WHERE extra.op = 'DELETE' AND original_id IS NOT NULL)"""
+WHERE original_id NOT IN (SELECT original_id FROM c_resolved
+                          WHERE upper(trim(extra.op)) = 'DELETE' AND original_id IS NOT NULL)"""
 CHANGE_COUNTS_SQL = _CHANGE_OUTCOMES + """SELECT
     CAST(count(*) FILTER (WHERE outcome = 'synced' AND NOT live_before) AS BIGINT) AS inserts,
     CAST(count(*) FILTER (WHERE outcome = 'synced' AND live_before) AS BIGINT) AS updates,
