@@ -12,6 +12,9 @@ split the work:
   ``seq`` order.  Rows are windowed per (key, seq range), so a window partition
   never holds more than ``range_width`` rows; the last value of each range is
   carried to the next range through a second, much smaller window.
+* ``positions_in_group`` numbers rows within a group by an order key after a
+  global range partitioning, adding per-partition offsets, so a group with
+  most of the rows is still numbered by many tasks.
 """
 
 from __future__ import annotations
