@@ -48,15 +48,17 @@ def backfill(
     now: dt.datetime,
     target: DataFrame | None = None,
     with_labels: bool = False,
+    rows: DataFrame | None = None,
 ) -> tuple[DataFrame, DataFrame]:
     """The flat table after a backfill of ``src``, and the quarantined rows.
 
     ``target`` is the current flat table (visible rows); ``None`` means empty.
     Incoming ids overwrite every column but ``label`` (and ``created_at``,
     which keeps the time the row was first written); new ids get a NULL label
-    unless ``with_labels`` copies the source row's label.
+    unless ``with_labels`` copies the source row's label.  ``rows`` may pass
+    ``flatten_rows(src)`` already computed, so that both results share it.
     """
-    rows = flatten_rows(src)
+    rows = flatten_rows(src) if rows is None else rows
     incoming = incoming_rows(rows, now)
     if not with_labels:
         incoming = incoming.withColumn("label", F.lit(None).cast("string"))
@@ -72,11 +74,16 @@ def backfill(
 
 
 def backfill_stored(
-    src: DataFrame, now: dt.datetime, stored: DataFrame | None = None, with_labels: bool = False, seq: int = -1
+    src: DataFrame,
+    now: dt.datetime,
+    stored: DataFrame | None = None,
+    with_labels: bool = False,
+    seq: int = -1,
+    rows: DataFrame | None = None,
 ) -> tuple[DataFrame, DataFrame]:
     """``backfill`` over a stored table; rows it brings are stamped with ``seq``."""
     target = None if stored is None else visible(stored)
-    flat, rejects = backfill(src, now, target, with_labels)
+    flat, rejects = backfill(src, now, target, with_labels, rows)
     return as_stored(flat, seq), rejects
 
 

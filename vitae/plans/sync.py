@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import datetime as dt
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -18,6 +19,7 @@ from pyspark.sql import types as T
 from vitae import schema
 from vitae.operators import queue as qu
 from vitae.operators import sync as sy
+from vitae.operators.flatten import flatten_rows
 from vitae.operators.keyed import HOT_ROWS, RANGE_WIDTH
 from vitae.plans.backfill import backfill_counts, backfill_stored
 from vitae.session import checkpoint_dir, configure
@@ -122,13 +124,19 @@ def run_backfill(
     """
     checkpoint_dir(store.spark)
     current = None if replace or not store.flat.exists() else store.stored()
-    new, rejects = backfill_stored(src, now, current, with_labels, seq)
-    if current is not None:
-        # Tombstones and rows the backfill does not bring are carried over.
-        carried = current.join(new.select(sy.KEY), sy.KEY, "left_anti")
-        new = carried.unionByName(new)
-    version = store.flat.write(new)
-    store.quarantine.write(rejects, f"backfill-{version}")
+    # The table and the quarantine both come from one parse of the source;
+    # blocks lost with an executor are recomputed from the source.
+    rows = flatten_rows(src).persist(StorageLevel.DISK_ONLY)
+    try:
+        new, rejects = backfill_stored(src, now, current, with_labels, seq, rows)
+        if current is not None:
+            # Tombstones and rows the backfill does not bring are carried over.
+            carried = current.join(new.select(sy.KEY), sy.KEY, "left_anti")
+            new = carried.unionByName(new)
+        version = store.flat.write(new)
+        store.quarantine.write(rejects, f"backfill-{version}")
+    finally:
+        rows.unpersist()
     store.reports.write(backfill_counts(src, store.read()), f"backfill-{version}")
     return version
 
