@@ -64,6 +64,7 @@ CHECKS = [
     ("relabel_profiles", sy.RELABEL_PROFILES_SQL, True),
     ("label_completeness", rp.LABEL_COMPLETENESS_SQL, False),
     ("profile_change_activity", sy.PROFILE_CHANGE_ACTIVITY_SQL, True),
+    ("recent_update_stats", sy.RECENT_UPDATE_STATS_SQL, True),
 ]
 
 
@@ -101,6 +102,20 @@ def test_job_equals_sql(spark, folder_name, name, tail, changes):
     assert actual == expected
 
 
+def test_recent_update_stats_sql_counts_updates_in_the_window(spark):
+    """With the window moved to cover the whole log, the SQL and the job agree on real rows."""
+    folder = data_folder("sf0.01")
+    wide = sy.RECENT_UPDATE_STATS_SQL.replace("INTERVAL 1 HOUR", "INTERVAL 3 YEAR")
+    _, rows = duck(folder, fl.flat_sql(wide, changes=True))
+    from vitae.operators import reports
+
+    stats = reports.recent_update_stats(
+        jobs.apply_change_batch_job(spark, folder), dt.datetime(2025, 1, 1, tzinfo=dt.timezone.utc), dt.timedelta(days=3 * 365 + 1)
+    ).first()
+    assert rows[0][1] == stats["profiles_updated_last_hour"] > 0
+    assert abs(rows[0][2] - stats["avg_processing_time_seconds"]) < 1e-6
+
+
 @pytest.mark.parametrize("folder_name", ["sf0.01", "odd"])
 def test_sync_outcomes_equal_sql(spark, folder_name):
     folder = data_folder(folder_name)

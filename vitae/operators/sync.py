@@ -360,3 +360,20 @@ SELECT original_id,
        CAST(count(*) FILTER (WHERE effect = 'delete') AS BIGINT) AS deletes,
        min(ts) AS first_change, max(ts) AS last_change
 FROM c_applied WHERE effect IS NOT NULL GROUP BY original_id"""
+RECENT_UPDATE_STATS_SQL = _CHANGE_OUTCOMES + """, c_last AS (
+    SELECT original_id, arg_max(outcome, seq) AS last_outcome, arg_max(ts, seq) AS last_ts,
+           max(CASE WHEN outcome = 'synced' AND NOT live_before THEN seq END) AS insert_seq
+    FROM c_effects GROUP BY original_id
+), c_table AS (
+    SELECT l.original_id, COALESCE(i.ts, TIMESTAMPTZ '2023-01-01 00:00:00+00') AS created_at, l.last_ts AS last_updated
+    FROM c_last l LEFT JOIN c_effects i ON i.original_id = l.original_id AND i.seq = l.insert_seq
+    WHERE l.last_outcome = 'synced'
+    UNION ALL
+    SELECT original_id, TIMESTAMPTZ '2023-01-01 00:00:00+00', TIMESTAMPTZ '2023-01-01 00:00:00+00'
+    FROM f_flat WHERE original_id NOT IN (SELECT original_id FROM c_last)
+)
+SELECT 'Trigger Performance Check' AS metric,
+       CAST(count(*) AS BIGINT) AS profiles_updated_last_hour,
+       avg(epoch_us(last_updated) - epoch_us(created_at)) / 1000000.0 AS avg_processing_time_seconds
+FROM c_table
+WHERE last_updated > TIMESTAMPTZ '2025-01-01 00:00:00+00' - INTERVAL 1 HOUR AND created_at <> last_updated"""
