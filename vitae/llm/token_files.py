@@ -17,6 +17,7 @@ import os
 import re
 import uuid
 import zlib
+from array import array
 from collections.abc import Iterable, Iterator
 from functools import lru_cache
 from itertools import chain
@@ -33,8 +34,9 @@ from vitae.llm.hashing import small_batches
 from vitae.session import work_dir
 
 WORDS = re.compile(r"[^\x20\x09-\x0D]+")
-PLAIN = re.compile("[a-z]+")
-CAPITALS = re.compile("[A-Za-z]+")
+SMALL_LETTERS = [chr(c) for c in (*range(97, 123), *range(0xDF, 0xF7), *range(0xF8, 0x100))]
+PLAIN = re.compile("[a-zß-öø-ÿ]+")
+LETTERS = re.compile("[A-Za-zÀ-ÖØ-öø-ÿ]+")
 LETTERS_AND_STOP = re.compile("[A-Za-zÀ-ÖØ-öø-ÿ]+[.,]")
 REMEMBERED = 1_000_000
 ROWS = 256  #: sequences in a record batch
@@ -53,17 +55,18 @@ class WordIds(dict):
 
     def __init__(self, tokenizer: Tokenizer, kind: str):
         super().__init__()
-        self.tokenizer, self.model, self.kind = tokenizer, tokenizer.model, kind
+        self.tokenizer, self.model, self.kind = tokenizer, tokenizer.model, np.dtype(kind).char
+        self.spelled = str.maketrans({c: tokenizer.pre_tokenizer.pre_tokenize_str(c)[0][0] for c in SMALL_LETTERS})
 
     def __missing__(self, word: str) -> bytes:
         if PLAIN.fullmatch(word):  # nothing to normalise or split: straight to the merges
-            ids = np.array([t.id for t in self.model.tokenize(word)], self.kind).tobytes()
-        elif CAPITALS.fullmatch(word):
+            ids = array(self.kind, [t.id for t in self.model.tokenize(word.translate(self.spelled))]).tobytes()
+        elif LETTERS.fullmatch(word):
             return self[word.lower()]
         elif LETTERS_AND_STOP.fullmatch(word):
             return self[word[:-1]] + self[word[-1]]
         else:
-            ids = np.array(self.tokenizer.encode(word, add_special_tokens=False).ids, self.kind).tobytes()
+            ids = array(self.kind, self.tokenizer.encode(word, add_special_tokens=False).ids).tobytes()
         if len(self) >= REMEMBERED:
             self.clear()
         self[word] = ids
