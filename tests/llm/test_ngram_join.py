@@ -1,6 +1,9 @@
 import random
 
+import pytest
+
 from tests.llm.samples import ODD_TEXTS, documents, prose
+from vitae.llm import ngram_join
 from vitae.llm.components import connected_components
 from vitae.llm.ngram_join import link_documents
 
@@ -28,7 +31,9 @@ def test_components_of_long_paths_stars_and_cycles(spark):
     assert got == {i: 0 for i in range(1, 300)} | {1000 + i: 1000 for i in range(1, 50)} | {5002: 5001, 5003: 5001}
 
 
-def test_equals_a_comparison_of_all_pairs(spark):
+@pytest.mark.parametrize("bucket", [400_000, 3_000])
+def test_equals_a_comparison_of_all_pairs(spark, monkeypatch, bucket):
+    monkeypatch.setattr(ngram_join, "BUCKET", bucket)  # small portions split the large family
     texts = ODD_TEXTS + ["A b C d e", "a b c d e", "a b c d", "One", "x a b c d e"]
     passage = prose(77, 60)
     for group in range(25):

@@ -2,14 +2,15 @@
 
 All n-grams have one global order: rare ones first, those that many texts share last.  Two
 similar sets must share some of their first n-grams, a known number that follows from
-their sizes, so only these are compared to find pairs.  The sets of such pairs are then
-joined exactly with a prefix tree: sets that begin alike share a path, what a path has in
-common with a set is counted once for all sets below, and a branch is left as soon as the
-n-grams that remain can't make up for those that are missing.
-
-Equal sets are one set from the start.  In a large group of near copies each is first
-compared with its neighbour only; sets that are connected by then aren't compared again.
-Links between different sets are all found, as far as they connect anything new.
+their sizes.  Sets are put into a family when they share that many, or a first n-gram that
+many sets have.  The sets of a family are joined exactly with a prefix tree: sets that
+begin alike share a path, what a path has in common with the others is counted once for
+all sets below, and a branch is left when the n-grams that remain can't make up for those
+that are missing.
+
+Equal sets are one set from the start, and a family reports who is connected, not all
+pairs.  Families too large for one task are split into portions, and each portion meets
+each other one, so their cost grows with the square of their size, spread over tasks.
 """
 
 from __future__ import annotations
@@ -22,17 +23,20 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vitae.llm.components import connected_components
-from vitae.llm.hashing import STEP, mix, shingle_sets, small_batches
+from vitae.llm.hashing import STEP, distinct, mix, shingle_sets, small_batches
 from vitae.session import work_dir
 
 COMMON = 100_000  #: n-grams that are known to be common; they order the others' places, not the result
 CHUNK = 4_000_000  #: n-grams that a task holds at once
-BUCKET = 400_000  #: n-grams in a bucket, about
+BUCKET = 400_000  #: n-grams in a bucket or a portion, about
+MANY = 32  #: sets with the same n-gram that are still paired with each other
+MATRIX = 1 << 26  #: bytes of the table that tells which probe has which n-gram
 
 
 def set_hash(ngrams: np.ndarray) -> int:
     """A hash of a whole set."""
-    return int(mix(np.array([mix(ngrams).sum(dtype=np.uint64) ^ np.uint64(len(ngrams)) * STEP]))[0].astype(np.int64))
+    total = np.array([len(ngrams)], np.uint64) * STEP ^ mix(ngrams).sum(dtype=np.uint64)
+    return int(mix(total).view(np.int64)[0])
 
 
 def first_ngrams(n):
@@ -78,9 +82,11 @@ def common_ngrams(docs: DataFrame) -> np.ndarray:
 
 
 def shared_first_ngrams(docs: DataFrame, common: np.ndarray, buckets: int) -> DataFrame:
-    """Which sets have an n-gram among their first ones that is among those of another set too.
+    """Which sets have common members among their first n-grams.
 
-    Returns ``ngram``, ``set`` and ``next``, the next set with the same n-gram, if any.
+    Returns pairs ``a`` and ``b`` with ``shared``, a number of such n-grams; a pair may
+    have several rows.  Where more than ``MANY`` sets share an n-gram, each is only paired
+    with the first of them, and ``shared`` is 0.
     """
     places = np.argsort(common)
     known = common[places]
@@ -115,85 +121,149 @@ def shared_first_ngrams(docs: DataFrame, common: np.ndarray, buckets: int) -> Da
         once = np.ones(len(ngrams), bool)
         once[1:] = (ngrams[1:] != ngrams[:-1]) | (sets[1:] != sets[:-1])
         ngrams, sets = ngrams[once], sets[once]
-        follows = np.append(ngrams[1:] == ngrams[:-1], False) if len(ngrams) else np.zeros(0, bool)
-        shared = follows.copy()
-        shared[1:] |= follows[:-1]
-        after = pa.array(np.append(sets[1:], 0)[: len(sets)][shared], mask=~follows[shared])
-        return pa.table({"ngram": ngrams[shared], "set": sets[shared], "next": after})
+        first = np.ones(len(ngrams), bool)
+        first[1:] = ngrams[1:] != ngrams[:-1]
+        starts = np.flatnonzero(first)
+        sizes = np.diff(np.append(starts, len(ngrams)))
+        place = np.arange(len(ngrams)) - np.repeat(starts, sizes)
+        many = np.repeat(sizes > MANY, sizes)
+        heads = np.repeat(sets[starts], sizes)
+        pairs = [(heads[many & (place > 0)], sets[many & (place > 0)], 0)]
+        for step in range(1, min(MANY, int(sizes.max(initial=1)))):
+            later = np.flatnonzero(~many & (place >= step))
+            pairs.append((sets[later - step], sets[later], 1))
+        a, b = (np.concatenate([p[side] for p in pairs]) for side in (0, 1))
+        shared = np.repeat([p[2] for p in pairs], [len(p[0]) for p in pairs])
+        return pa.table({"a": a, "b": b, "shared": pa.array(shared, "int64")})
 
     dealt = docs.select("text").mapInArrow(deal, "bucket int, ngrams binary, sets binary")
-    return dealt.groupBy("bucket").applyInArrow(meet, "ngram long, set long, next long")
+    return dealt.groupBy("bucket").applyInArrow(meet, "a long, b long, shared long")
 
 
-def likely(pairs: DataFrame, sizes: DataFrame) -> DataFrame:
-    """The ``pairs`` (a, b, shared) that can be similar by the number of first n-grams that they share."""
+def families(pairs: DataFrame, sizes: DataFrame) -> DataFrame:
+    """``set`` and ``family`` of all sets that have to be compared with another one."""
+    pairs = pairs.groupBy("a", "b").agg(F.sum("shared").alias("shared"), F.min("shared").alias("least"))
     for side in ("a", "b"):
         pairs = pairs.join(sizes.select(F.col("set").alias(side), F.col("n_shingles").alias(f"n_{side}")), side)
+    # Beyond their first n-grams, two sets share at most what one of them has left.
     rest = [F.col(n) - F.expr(f"{n} - (3 * {n} + 3) div 4 + 1") for n in ("n_a", "n_b")]
     enough = F.col("shared") + F.greatest(*rest) >= F.expr("(3 * (n_a + n_b) + 6) div 7")
-    return pairs.filter(enough & similar_sizes(F.col("n_a"), F.col("n_b"))).select("a", "b")
+    similar_size = 4 * F.least("n_a", "n_b") >= 3 * F.greatest("n_a", "n_b")
+    roots = connected_components(pairs.filter((F.col("least") == 0) | (enough & similar_size)).select("a", "b"))
+    roots = roots.select(F.col("node").alias("set"), F.col("root").alias("family"))
+    return roots.union(roots.select(F.col("family").alias("set"), "family").distinct())
 
 
-def similar_sizes(a: Column, b: Column) -> Column:
-    """Whether sets of these sizes can be similar."""
-    return 4 * F.least(a, b) >= 3 * F.greatest(a, b)
+def tree_join(probes: list[np.ndarray], leaves: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+    """Positions of all pairs of similar sets, one of ``probes`` and one of ``leaves``.
 
-
-def tree_join(probe: np.ndarray, sets: list[np.ndarray]) -> Iterator[int]:
-    """Positions of those ``sets`` that are similar to ``probe``; all are in ascending order.
-
-    The sets in lexicographic order are the leaves of their prefix tree from left to
-    right, and neighbours part where their common path ends.
+    The leaves in lexicographic order are those of their prefix tree from left to right,
+    and neighbours part where their common path ends.  For each depth where paths part,
+    the overlap of the path with all probes at once is kept.
     """
-    path, missing = np.empty(0, np.uint64), np.zeros(1, np.int64)  # missing: by depth, members that probe lacks
-    for i in sorted(range(len(sets)), key=lambda i: sets[i].astype(">u8").tobytes()):
-        own = sets[i]
-        spare = len(own) - needed_overlap(len(probe), len(own))
-        length = min(len(path), len(own), len(missing) - 1)
-        parts = np.flatnonzero(path[:length] != own[:length])
-        depth = int(parts[0]) if len(parts) else length
-        path, missing = own, missing[: depth + 1]
-        while missing[-1] <= spare and depth < len(own):
-            step = own[depth : depth + 256]
-            at = np.minimum(np.searchsorted(probe, step), len(probe) - 1)
-            missing = np.concatenate((missing, missing[-1] + np.cumsum(probe[at] != step)))
-            depth += len(step)
-        if missing[-1] <= spare:
-            yield i
-
-
-def verified(pairs: DataFrame, docs: DataFrame, sizes: DataFrame) -> DataFrame:
-    """Those ``pairs`` (a, b) of sets that are similar."""
-    spark, folder = docs.sparkSession, work_dir(docs.sparkSession, "ngram-pairs")
-    pairs.write.parquet(f"{folder}/pairs")
-    pairs = spark.read.parquet(f"{folder}/pairs")
-    named = pairs.select(F.explode(F.array("a", "b")).alias("set")).distinct()
-    wanted = named.join(sizes, "set").select("set", F.col("first_row").alias("row"))
+    known = distinct(np.concatenate(probes))
+    width = max(1, MATRIX // (len(known) + 1))
+    order = sorted(range(len(leaves)), key=lambda i: leaves[i].astype(">u8").tobytes())
+    parts = [0]  # where each leaf parts from the one before
+    for i, j in zip(order, order[1:], strict=False):
+        n = min(len(leaves[i]), len(leaves[j]))
+        differ = leaves[i][:n] != leaves[j][:n]
+        parts.append(int(differ.argmax()) if differ.any() else n)
+    found = []
+    for at in range(0, len(probes), width):
+        some = probes[at : at + width]
+        member = np.zeros((len(known) + 1, len(some)), np.uint8)
+        for column, probe in enumerate(some):
+            member[np.searchsorted(known, probe), column] = 1
+        sizes = np.array([len(p) for p in some])
+        path = [(0, np.zeros(len(some), np.int64))]
+        for place, i in enumerate(order):
+            leaf = leaves[i]
+            rows = np.minimum(np.searchsorted(known, leaf), len(known) - 1)
+            rows = np.where(known[rows] == leaf, rows, len(known))
+            needed = needed_overlap(sizes, len(leaf))
+            # Go up to where this leaf parts from the last one, then down to where the next one parts from it.
+            while path[-1][0] > parts[place]:
+                path.pop()
+            stops = [parts[place], *parts[place + 1 : place + 2]]
+            for stop in stops:
+                depth, overlap = path[-1]
+                if stop > depth:
+                    path.append((stop, overlap + member[rows[depth:stop]].sum(axis=0, dtype=np.int64)))
+            depth, overlap = path[-1]
+            if (overlap + len(leaf) - depth >= needed).any():
+                overlap = overlap + member[rows[depth:]].sum(axis=0, dtype=np.int64)
+                hits = np.flatnonzero(overlap >= needed)
+                found.append((hits + at, np.full(len(hits), i)))
+    return tuple(np.concatenate([f[side] for f in found] or [np.empty(0, np.int64)]) for side in (0, 1))
+
+
+def connect(n: int, a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """For each of ``n`` positions the smallest one that the pairs connect it with."""
+    root = np.arange(n)
+    while True:
+        least = np.minimum(root[a], root[b])
+        new = root.copy()
+        np.minimum.at(new, a, least)
+        np.minimum.at(new, b, least)
+        new = new[new]
+        if (new == root).all():
+            return root
+        root = new
+
+
+def family_links(members: DataFrame, docs: DataFrame, sizes: DataFrame) -> DataFrame:
+    """Pairs of sets, ``a`` and ``b``, that connect the similar ones of each family."""
+    spark, folder = docs.sparkSession, work_dir(docs.sparkSession, "families")
+    members = members.join(sizes, "set")
+    portions = members.groupBy("family").agg(F.ceil(F.sum("n_shingles") / BUCKET).alias("portions"))
+    members = members.join(portions, "family").select("set", "family", "portions", F.col("first_row").alias("row"))
+    members.write.parquet(f"{folder}/members")
+    members = spark.read.parquet(f"{folder}/members")
+    tasks = max(64, (members.join(sizes, "set").agg(F.sum("n_shingles")).first()[0] or 0) // BUCKET)
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        names = ["set", "family", "portions"]
         for batch in small_batches(batches, "text"):
             ngrams = [s.tobytes() for s in shingle_sets(batch["text"])]
-            yield pa.RecordBatch.from_pydict({"set": batch["set"], "ngrams": pa.array(ngrams, "binary")})
-
-    texts = docs.select(row_key(), "text").join(wanted, "row").dropDuplicates(["set"]).select("set", "text")
-    texts.mapInArrow(run, "set long, ngrams binary").write.parquet(f"{folder}/sets")
-    sets = spark.read.parquet(f"{folder}/sets")
-
-    def join(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            a, b = batch["a"].to_numpy(), batch["b"].to_numpy()
-            cuts = [0, *(np.flatnonzero(a[1:] != a[:-1]) + 1).tolist(), len(a)]
-            found = []
-            for at, to in zip(cuts[:-1], cuts[1:], strict=True):
-                if to > at:
-                    probe = np.frombuffer(batch["of_a"][at].as_py(), np.uint64)
-                    others = [np.frombuffer(x, np.uint64) for x in batch["of_b"].slice(at, to - at).to_pylist()]
-                    found += [at + i for i in tree_join(probe, others)]
-            yield pa.RecordBatch.from_pydict({"a": a[found], "b": b[found]})
-
-    both = pairs.join(sets.select(F.col("set").alias("b"), F.col("ngrams").alias("of_b")), "b")
-    both = both.join(sets.select(F.col("set").alias("a"), F.col("ngrams").alias("of_a")), "a")
-    both.select("a", "b", "of_a", "of_b").mapInArrow(join, "a long, b long").write.parquet(f"{folder}/links")
+            yield pa.RecordBatch.from_arrays([*(batch[n] for n in names), pa.array(ngrams, "binary")], [*names, "ngrams"])
+
+    texts = docs.select(row_key(), "text").join(members, "row").select("set", "family", "portions", "text")
+    sets = texts.mapInArrow(run, "set long, family long, portions long, ngrams binary")
+
+    # Small families share tasks.  In a large one, a portion meets itself and each other one in a task of their own.
+    own = F.pmod(F.xxhash64("set"), F.col("portions"))
+    meetings = F.transform(
+        F.sequence(F.lit(0).cast("long"), F.col("portions") - 1),
+        lambda other: F.struct(
+            F.when(F.col("portions") == 1, F.pmod(F.xxhash64("family"), F.lit(tasks)))
+            .otherwise(F.xxhash64("family", F.least(own, other), F.greatest(own, other)))
+            .alias("task"),
+            (own <= other).alias("probes"),
+            (own >= other).alias("is_leaf"),
+        ),
+    )
+    dealt = sets.withColumn("meeting", F.explode(meetings)).select("set", "family", "ngrams", "meeting.*")
+
+    def join(table: pa.Table) -> pa.Table:
+        names, of = table["set"].to_numpy(), table["family"].to_numpy()
+        # Equal rows of the documents table bring the same set more than once.
+        _, once = np.unique(np.stack((of, names)), axis=1, return_index=True)
+        probes, is_leaf = (table[c].to_numpy() for c in ("probes", "is_leaf"))
+        ngrams, links = table["ngrams"], [(np.empty(0, np.int64),) * 2]
+        for family in np.split(once, np.flatnonzero(np.diff(of[once])) + 1):
+            sets = {i: np.frombuffer(ngrams[i].as_py(), np.uint64) for i in family.tolist()}
+            p, q = family[probes[family]], family[is_leaf[family]]
+            if len(p) and len(q):
+                a, b = tree_join([sets[i] for i in p.tolist()], [sets[i] for i in q.tolist()])
+                place = {i: k for k, i in enumerate(family.tolist())}
+                at = np.array([place[i] for i in p.tolist()])[a], np.array([place[i] for i in q.tolist()])[b]
+                root = connect(len(family), *at)
+                links.append((names[family], names[family[root]]))
+        a, b = (np.concatenate([link[side] for link in links]) for side in (0, 1))
+        return pa.table({"a": a[a != b], "b": b[a != b]})
+
+    dealt.groupBy("task").applyInArrow(join, "a long, b long").write.parquet(f"{folder}/links")
     return spark.read.parquet(f"{folder}/links")
 
 
@@ -231,24 +301,8 @@ def link_documents(docs: DataFrame) -> DataFrame:
 
     total = sizes.agg(F.sum("n_shingles")).first()[0] or 0
     buckets = max(256, total // 4 // BUCKET)
-    shared_first_ngrams(docs, common_ngrams(docs), buckets).write.parquet(f"{folder}/shared")
-    shared = spark.read.parquet(f"{folder}/shared")
-
-    chains = shared.filter("next is not null").groupBy(F.col("set").alias("a"), F.col("next").alias("b"))
-    links = verified(likely(chains.agg(F.count("*").alias("shared")), sizes), docs, sizes)
-    roots = connected_components(links)
-
-    # What is connected by now needs no comparison; all other pairs with a common first n-gram do.
-    placed = shared.select("ngram", "set").join(roots.withColumnRenamed("node", "set"), "set", "left")
-    placed = placed.withColumn("root", F.coalesce("root", "set")).join(sizes.select("set", "n_shingles"), "set")
-    apart = placed.groupBy("ngram").agg(F.min("root").alias("x"), F.max("root").alias("y")).filter("x != y")
-    placed = placed.join(apart.select("ngram"), "ngram", "left_semi")
-    left, right = (placed.select("ngram", *[F.col(c).alias(f"{s}_{c}") for c in ("set", "root", "n_shingles")]) for s in "ab")
-    pairs = left.join(right, "ngram").filter(F.col("a_root") < F.col("b_root"))
-    pairs = pairs.filter(similar_sizes(F.col("a_n_shingles"), F.col("b_n_shingles")))
-    pairs = pairs.groupBy(F.col("a_set").alias("a"), F.col("b_set").alias("b")).agg(F.count("*").alias("shared"))
-    more = verified(likely(pairs, sizes), docs, sizes)
-    roots = connected_components(roots.toDF("a", "b").union(more))
+    pairs = shared_first_ngrams(docs, common_ngrams(docs), buckets)
+    roots = connected_components(family_links(families(pairs, sizes), docs, sizes))
 
     grouped = sizes.join(roots.withColumnRenamed("node", "set"), "set", "left")
     grouped = grouped.select("set", "first_id", F.coalesce("root", "set").alias("root"))
