@@ -5,7 +5,7 @@ import pytest
 from tests.llm.samples import ODD_TEXTS, documents, prose
 from vitae.llm import ngram_join
 from vitae.llm.components import connected_components
-from vitae.llm.ngram_join import link_documents
+from vitae.llm.ngram_join import link_documents, without_near_copies
 
 SPACE = str.maketrans("\t\n\x0b\x0c\r", "     ")
 
@@ -71,3 +71,11 @@ def test_null_and_repeated_ids_and_no_rows(spark):
         (0, 0, 0), (0, 26, 5), (5, 0, 5), (5, 26, 5), (5, 26, 5), (9, 27, 5)
     ]
     assert link_documents(docs.limit(0)).count() == 0
+
+
+def test_one_document_of_each_group_stays(spark):
+    texts = [None, "", *[edited(prose(i // 4, 80), 1, i) for i in range(40)], *[prose(100 + i, 50) for i in range(5)]]
+    docs = documents(spark, texts)
+    kept = without_near_copies(docs)
+    assert kept.schema == docs.schema
+    assert sorted(r.doc_id for r in kept.collect()) == [0, 1, *range(2, 42, 4), *range(42, 47)]

@@ -26,7 +26,7 @@ from vitae.llm.components import connected_components
 from vitae.llm.hashing import STEP, distinct, mix, shingle_sets, small_batches
 from vitae.session import work_dir
 
-COMMON = 100_000  #: n-grams that are known to be common; they order the others' places, not the result
+COMMON = 1_000_000  #: n-grams that are known to be common; they order the others' places, not the result
 CHUNK = 4_000_000  #: n-grams that a task holds at once
 BUCKET = 400_000  #: n-grams in a bucket or a portion, about
 MANY = 32  #: sets with the same n-gram that are still paired with each other
@@ -89,9 +89,10 @@ def shared_first_ngrams(docs: DataFrame, common: np.ndarray, buckets: int) -> Da
     with the first of them, and ``shared`` is 0.
     """
     places = np.argsort(common)
-    known = common[places]
+    order = docs.sparkSession.sparkContext.broadcast((common[places], places))  # at most 16 bytes for each of COMMON
 
     def first(ngrams: np.ndarray) -> np.ndarray:
+        known, places = order.value
         place = np.zeros(len(ngrams), np.int64)
         if len(known):
             at = np.minimum(np.searchsorted(known, ngrams), len(known) - 1)
@@ -228,7 +229,8 @@ def family_links(members: DataFrame, docs: DataFrame, sizes: DataFrame) -> DataF
             ngrams = [s.tobytes() for s in shingle_sets(batch["text"])]
             yield pa.RecordBatch.from_arrays([*(batch[n] for n in names), pa.array(ngrams, "binary")], [*names, "ngrams"])
 
-    texts = docs.select(row_key(), "text").join(members, "row").select("set", "family", "portions", "text")
+    # The same join at every size: the number of members grows with the corpus.
+    texts = docs.select(row_key(), "text").join(members.hint("merge"), "row").select("set", "family", "portions", "text")
     sets = texts.mapInArrow(run, "set long, family long, portions long, ngrams binary")
 
     # Small families share tasks.  In a large one, a portion meets itself and each other one in a task of their own.
@@ -268,18 +270,14 @@ def family_links(members: DataFrame, docs: DataFrame, sizes: DataFrame) -> DataF
 
 
 def row_key() -> Column:
-    """What finds a row again: its id and the checksum of its text."""
-    return F.struct("doc_id", F.xxhash64("text").alias("text")).alias("row")
+    """What finds a row again, its id and the checksum of its text; rows without an id come last."""
+    return F.struct(F.isnull("doc_id").alias("unnamed"), "doc_id", F.xxhash64("text").alias("text")).alias("row")
 
 
-def link_documents(docs: DataFrame) -> DataFrame:
-    """The component of every row of ``docs`` (doc_id, text; other columns are ignored).
+def grouped_documents(docs: DataFrame) -> DataFrame:
+    """``row``, ``n_shingles`` and ``first_row``, the first row of its component, of every document.
 
-    Two documents link when the Jaccard similarity of their sets of five-word shingles is
-    at least 3/4; A to Z count as lower case.  Returns ``doc_id``, ``n_shingles`` (the
-    size of the set) and ``component_id``, the smallest doc_id that links lead to, the
-    document's own included.  Null and empty texts have no shingles and link with nothing.
-    Repeated rows are linked with each other.  No documents give no rows.
+    Documents without shingles have no ``first_row``.
     """
     spark, folder = docs.sparkSession, work_dir(docs.sparkSession, "ngram-join")
 
@@ -290,11 +288,11 @@ def link_documents(docs: DataFrame) -> DataFrame:
             sizes = pa.array([len(s) for s in sets], "int64")
             yield pa.RecordBatch.from_arrays([batch["row"], sizes, hashes], ["row", "n_shingles", "set"])
 
-    schema = "row struct<doc_id: long, text: long>, n_shingles long, set long"
+    schema = "row struct<unnamed: boolean, doc_id: long, text: long>, n_shingles long, set long"
     docs.select(row_key(), "text").mapInArrow(describe, schema).write.parquet(f"{folder}/documents")
     described = spark.read.parquet(f"{folder}/documents")
     sizes = described.filter("set is not null").groupBy("set").agg(
-        F.min("row").alias("first_row"), F.min("row.doc_id").alias("first_id"), F.first("n_shingles").alias("n_shingles")
+        F.min("row").alias("first_row"), F.first("n_shingles").alias("n_shingles")
     )
     sizes.write.parquet(f"{folder}/sets")
     sizes = spark.read.parquet(f"{folder}/sets")
@@ -305,12 +303,35 @@ def link_documents(docs: DataFrame) -> DataFrame:
     roots = connected_components(family_links(families(pairs, sizes), docs, sizes))
 
     grouped = sizes.join(roots.withColumnRenamed("node", "set"), "set", "left")
-    grouped = grouped.select("set", "first_id", F.coalesce("root", "set").alias("root"))
-    least = grouped.groupBy("root").agg(F.min("first_id").alias("component_id"))
-    components = grouped.join(least, "root").select("set", "component_id")
-    result = described.join(components, "set", "left")
+    grouped = grouped.select("set", "first_row", F.coalesce("root", "set").alias("root"))
+    first = grouped.groupBy("root").agg(F.min("first_row").alias("first_row"))
+    components = grouped.select("set", "root").join(first, "root").select("set", "first_row")
+    return described.join(components, "set", "left").select("row", "n_shingles", "first_row")
+
+
+def link_documents(docs: DataFrame) -> DataFrame:
+    """The component of every row of ``docs`` (doc_id, text; other columns are ignored).
+
+    Two documents link when the Jaccard similarity of their sets of five-word shingles is
+    at least 3/4; A to Z count as lower case.  Returns ``doc_id``, ``n_shingles`` (the
+    size of the set) and ``component_id``, the smallest doc_id that links lead to, the
+    document's own included.  Null and empty texts have no shingles and link with nothing.
+    Repeated rows are linked with each other.  No documents give no rows.
+    """
     doc_id = F.col("row.doc_id")
-    return result.select(doc_id.alias("doc_id"), "n_shingles", F.coalesce("component_id", doc_id).alias("component_id"))
+    return grouped_documents(docs).select(
+        doc_id.alias("doc_id"), "n_shingles", F.coalesce("first_row.doc_id", doc_id).alias("component_id")
+    )
+
+
+def without_near_copies(docs: DataFrame) -> DataFrame:
+    """The rows of ``docs`` that come first in their component, all columns unchanged.
+
+    Documents without words are in no component and stay.  So do rows that equal the
+    first one in id and text.
+    """
+    others = grouped_documents(docs).filter("row != first_row").select(F.col("row").alias("other")).distinct()
+    return docs.join(others, row_key() == F.col("other"), "left_anti")
 
 
 def document_components(spark: SparkSession, folder: str) -> DataFrame:
