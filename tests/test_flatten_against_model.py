@@ -1,4 +1,4 @@
-"""The flattened table equals the row-at-a-time model on whole test tables."""
+"""The flat table equals the row-at-a-time model on whole test tables."""
 
 from __future__ import annotations
 
@@ -6,7 +6,7 @@ import pytest
 
 from tests import model
 from vitae.plans import jobs
-from vitae.schema import FLATTENED_COLUMNS
+from vitae.schema import PROFILE_COLUMNS
 
 FOLDERS = ["sf0.01", "odd"]
 
@@ -24,7 +24,7 @@ def test_backfill_matches_model(spark, name):
     got = {r["original_id"]: r.asDict() for r in jobs.flat_table(spark, folder).collect()}
     assert set(got) == set(expected)
     for key, row in expected.items():
-        for column in FLATTENED_COLUMNS:
+        for column in PROFILE_COLUMNS:
             if column == "search_text":
                 assert got[key][column] == model.document_lexemes(row["full_jsonb"]), (key, column)
             else:

@@ -13,7 +13,7 @@ from hypothesis import strategies as st
 from tests import model
 from vitae import schema
 from vitae.operators import flatten as fl
-from vitae.schema import FLATTENED_COLUMNS
+from vitae.schema import PROFILE_COLUMNS
 
 text = st.sampled_from(["", " ", "Ann", " padded ", "Zoë Ünal", "a, b", "x\ny", "Current", "present day", "2020-01", "yes"])
 scalar = st.one_of(st.none(), text, st.integers(-5, 2000), st.sampled_from([1.5, 0.25]), st.booleans())
@@ -102,4 +102,4 @@ def test_random_documents_flatten_like_the_model(spark, docs):
             flat["search_text"] = model.document_lexemes(text_doc)
             want.append(flat)
     want.sort(key=lambda r: (r["original_id"], r["full_jsonb"]))
-    assert [{c: r[c] for c in FLATTENED_COLUMNS} for r in got] == [{c: r[c] for c in FLATTENED_COLUMNS} for r in want]
+    assert [{c: r[c] for c in PROFILE_COLUMNS} for r in got] == [{c: r[c] for c in PROFILE_COLUMNS} for r in want]

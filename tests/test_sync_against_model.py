@@ -11,7 +11,7 @@ from tests.conftest import data_folder
 from vitae.operators import sync as sy
 from vitae.plans import jobs
 from vitae.plans.sync import ProfileStore, run_backfill, run_change_batch
-from vitae.schema import FLATTENED_COLUMNS
+from vitae.schema import PROFILE_COLUMNS
 from vitae.session import work_dir
 
 FOLDERS = ["sf0.01", "odd"]
@@ -37,7 +37,7 @@ def test_apply_change_batch_matches_model(spark, name):
     got = {r["original_id"]: r.asDict() for r in jobs.apply_change_batch_job(spark, folder).collect()}
     assert set(got) == set(table)
     for key, row in table.items():
-        for column in FLATTENED_COLUMNS:
+        for column in PROFILE_COLUMNS:
             if column != "search_text":
                 assert got[key][column] == row[column], (key, column)
         assert got[key]["search_text"] == model.document_lexemes(row["full_jsonb"])

@@ -1,6 +1,6 @@
 """vitae: a Spark engine for semi-structured career profiles.
 
-JSON profile documents of two shapes are flattened into a fixed-column table,
+JSON profile documents of two shapes are turned into a fixed-column table,
 kept current from a change log (batch or Structured Streaming), searched by
 lexemes and patterns, validated by reports, and snapshotted, exported and
 restored.  Every job is a DataFrame plan; nothing passes through the driver.

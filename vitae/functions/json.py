@@ -17,11 +17,14 @@ EMPTY_OBJECT_PATTERN = f"^{_WS}\\{{{_WS}\\}}{_WS}$"
 def parse_document(text: Column) -> Column:
     """VARIANT of text holding exactly one JSON value, else NULL.
 
-    ``try_parse_json`` stops after the first value, so text after it is caught
-    by parsing the text again as the only element of an array.
+    ``try_parse_json`` stops after the first value.  Text after it is caught by
+    reading the text as the first element of an array whose second is a mark
+    made from the text's own hash, which the text can't contain: only a single
+    whole value leads the parser there.
     """
-    single = F.json_array_length(F.concat(F.lit("["), text, F.lit("]"))) == 1
-    return F.when(single, F.try_parse_json(text))
+    mark = F.hex(F.xxhash64(text))
+    followed = F.get_json_object(F.concat(F.lit("["), text, F.lit(',"'), mark, F.lit('"]')), "$[1]") == mark
+    return F.when(followed, F.try_parse_json(text))
 
 
 def txt(doc: Column, path: str) -> Column:

@@ -62,7 +62,7 @@ __P__rated AS (
            }) AS jobs
     FROM __P__classified
 ),
-__P__flattened AS (
+__P__profiles AS (
     SELECT original_id, id, profile, label, extra,
            COALESCE(json_extract_string(doc, '$.candidate.full_name'), json_extract_string(doc, '$.name')) AS full_name,
            COALESCE(json_extract_string(doc, '$.candidate.title'), json_extract_string(doc, '$.headline')) AS current_title,
@@ -93,7 +93,7 @@ __P__flat_rows AS (
                          THEN ' (' || c.start_date || ' - ' || COALESCE(c.end_date, '') || ')' ELSE '' END), '; ')
            END AS past_experience,
            profile AS full_jsonb
-    FROM __P__flattened
+    FROM __P__profiles
 ),
 __P__flat AS (
     SELECT original_id, full_name, current_title, location, about_me, linkedin, gender, skills,

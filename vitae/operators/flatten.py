@@ -354,9 +354,9 @@ def flat_sql(tail: str, changes: bool = False) -> str:
 RESOLVE_PROFILE_ID_SQL = "SELECT id, profile, label, original_id FROM f_resolved"
 ELIGIBLE_PROFILES_SQL = "SELECT id, profile, label, original_id FROM f_eligible"
 EXTRACT_IDENTITY_SQL = (
-    "SELECT original_id, full_name, current_title, location, about_me, linkedin, gender FROM f_flattened"
+    "SELECT original_id, full_name, current_title, location, about_me, linkedin, gender FROM f_profiles"
 )
-FLATTEN_SKILLS_SQL = "SELECT original_id, skills FROM f_flattened"
+FLATTEN_SKILLS_SQL = "SELECT original_id, skills FROM f_profiles"
 CLASSIFY_NESTED_JOBS_SQL = """, f_jobs AS (
     SELECT original_id, jobs FROM f_rated
 )

@@ -1,8 +1,9 @@
 """The embedding work queue fed by row writes.
 
 Every applied upsert queues one ``pending`` job; each job gets one log line
-and one request message for outside workers.  Job ids hash the profile id and
-the change position, so a rerun produces the same ids and appends nothing new.
+and one request message for outside workers.  Job ids hash the profile id, the
+kind of write and its number, so a rerun produces the same ids and appends
+nothing new, and writes of different kinds never share an id.
 """
 
 from __future__ import annotations
@@ -13,15 +14,18 @@ from pyspark.sql import functions as F
 CHANNEL = "vectorization_request"
 
 
-def job_id(profile_id, seq):
-    """A stable job id for one (profile, change position)."""
-    return F.sha2(F.concat_ws("|", profile_id, seq.cast("string")), 256)
+def job_id(profile_id, seq, kind: str | None = None):
+    """A stable job id for one write: a change by its position, others by their kind and number."""
+    return F.sha2(F.concat_ws("|", profile_id, F.lit(kind), seq.cast("string")), 256)
 
 
-def enqueue_vectorization(written: DataFrame) -> DataFrame:
-    """One pending job per written row (``original_id``, ``seq``, ``ts``)."""
+def enqueue_vectorization(written: DataFrame, kind: str | None = None) -> DataFrame:
+    """One pending job per written row (``original_id``, ``seq``, ``ts``).
+
+    ``kind`` names writes that aren't changes of the change log.
+    """
     return written.select(
-        job_id(F.col("original_id"), F.col("seq")).alias("id"),
+        job_id(F.col("original_id"), F.col("seq"), kind).alias("id"),
         F.col("original_id").alias("profile_id"),
         F.col("seq").cast("bigint").alias("seq"),
         F.lit("pending").alias("status"),

@@ -65,7 +65,7 @@ def _missing_rows(src: DataFrame, flat: DataFrame) -> DataFrame:
 def missing_count(src: DataFrame, flat: DataFrame) -> DataFrame:
     """Non-empty source documents whose resolved id has no flat row."""
     return _missing_rows(src, flat).agg(
-        F.lit("Missing from Flattened").alias("check_name"), F.count(F.lit(1)).cast("bigint").alias("missing_count")
+        F.lit("Documents missing from the flat table").alias("check_name"), F.count(F.lit(1)).cast("bigint").alias("missing_count")
     )
 
 
@@ -334,7 +334,7 @@ COUNT_RECONCILIATION_SQL = """SELECT 'Source vs Target Count' AS check_name,
        CAST((SELECT count(*) FROM f_flat) AS BIGINT) AS target_count,
        CAST((SELECT count(*) FROM profile_source WHERE profile IS NOT NULL) - (SELECT count(*) FROM f_flat) AS BIGINT)
            AS difference"""
-MISSING_COUNT_SQL = f"SELECT 'Missing from Flattened' AS check_name, CAST(count(*) AS BIGINT) AS missing_count FROM ({_MISSING_ROWS})"
+MISSING_COUNT_SQL = f"SELECT 'Documents missing from the flat table' AS check_name, CAST(count(*) AS BIGINT) AS missing_count FROM ({_MISSING_ROWS})"
 MISSING_PROFILES_SQL = f"SELECT * FROM ({_MISSING_ROWS}) ORDER BY missing_original_id, profile_name NULLS FIRST LIMIT 10"
 MISSING_NAME_COUNT_SQL = """SELECT 'Profiles with Missing Essential Data' AS check_name, CAST(count(*) AS BIGINT) AS count
 FROM f_flat WHERE full_name IS NULL OR full_name = ''"""

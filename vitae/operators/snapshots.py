@@ -69,6 +69,8 @@ class SnapshotStore:
     def create(self, flat: DataFrame, now: dt.datetime, log_position: int = -1, table: str = TABLE_NAME) -> DataFrame:
         """Copies ``flat`` as a new snapshot and records it; one result row.
 
+        Hidden tombstones are kept but not counted.
+
         Each attempt writes a fresh folder under the snapshot's name, and only
         the catalog entry, appended last, makes it a snapshot; an attempt that
         failed before that is never read.
@@ -80,7 +82,8 @@ class SnapshotStore:
             raise SnapshotError(f"snapshot {name} already exists")
         location = f"{self.data}/snapshot_name={name}/attempt={uuid.uuid4().hex}"
         flat.write.mode("errorifexists").parquet(location)
-        count = self.spark.read.parquet(location).count()
+        saved = self.spark.read.parquet(location)
+        count = (saved.filter("not _deleted") if "_deleted" in saved.columns else saved).count()
         entry = self.spark.createDataFrame([(name, now, count, log_position, location)], CATALOG)
         self.catalog.append(entry)
         return entry.select(

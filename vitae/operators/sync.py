@@ -3,7 +3,7 @@
 A change log row is an INSERT, UPDATE or DELETE of one source row (a delete
 carries the old row).  Changes are applied per key in ``seq`` order with the
 semantics of a per-row trigger: deletes remove the key's row; inserts and
-updates replace it wholly with the flattened document, unless the key or the
+updates replace it wholly with the flat document, unless the key or the
 document is missing, the document is ``{}``, or flattening fails — then the
 old row stays.  Every step is a set-at-a-time DataFrame plan.
 """
@@ -23,7 +23,7 @@ from vitae.operators.flatten import (
     with_search_text,
 )
 from vitae.operators.keyed import HOT_ROWS, RANGE_WIDTH, attach_by_key, with_previous
-from vitae.schema import FLAT_COLUMNS, FLATTENED_COLUMNS, STORED_COLUMNS
+from vitae.schema import FLAT_COLUMNS, PROFILE_COLUMNS, STORED_COLUMNS
 
 KEY = "original_id"
 FIELD_COLUMNS = [name for name, _, _ in IDENTITY_FIELDS] + [
@@ -41,7 +41,7 @@ SYNCED, DELETED, NO_ID, EMPTY, FAILED = "synced", "deleted", "no_id", "empty", "
 
 
 def classify_changes(changes: DataFrame) -> DataFrame:
-    """Each change with its key, outcome, reason and flattened fields.
+    """Each change with its key, outcome, reason and flat fields.
 
     Output: seq, ts, op, id, profile, label, original_id, outcome, reason and
     the eleven extracted fields (meaningful when the outcome is synced).
@@ -200,7 +200,7 @@ def apply_changes(stored: DataFrame, applied: DataFrame) -> DataFrame:
     """The stored table after ``applied`` (see ``applied_changes``).
 
     Per key the last applied change decides: a delete leaves a tombstone, an
-    upsert the flattened row with ``last_updated`` = its time.  ``created_at``
+    upsert the flat row with ``last_updated`` = its time.  ``created_at``
     is the time of the last upsert that found no live row, else the old one.
     """
     last = F.struct("outcome", "seq", "ts", "label", "profile", *FIELD_COLUMNS)
@@ -310,7 +310,7 @@ _CHANGE_OUTCOMES = """, c_outcomes AS (
                 WHEN r.profile IS NULL OR regexp_matches(r.profile, '^[ \\t\\n\\r]*\\{[ \\t\\n\\r]*\\}[ \\t\\n\\r]*$') THEN 'empty'
                 WHEN COALESCE(f.failed, FALSE) THEN 'failed'
                 ELSE 'synced' END AS outcome
-    FROM c_resolved r LEFT JOIN c_flattened f ON f.extra.seq = r.extra.seq
+    FROM c_resolved r LEFT JOIN c_profiles f ON f.extra.seq = r.extra.seq
 ), c_effects AS (
     SELECT *,
            COALESCE(lag(outcome) OVER (PARTITION BY original_id ORDER BY seq) = 'synced',

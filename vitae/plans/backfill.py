@@ -29,7 +29,7 @@ def quarantined(rows: DataFrame) -> DataFrame:
 
 
 def incoming_rows(rows: DataFrame, now: dt.datetime) -> DataFrame:
-    """One flat row per original_id from flattened, non-failing source rows."""
+    """One flat row per original_id from flat, non-failing source rows."""
     keep = F.col("_eligible") & ~F.col("_failed")
     winners = dedupe_rows(rows, payload=["id", "profile", "label", *FIELD_COLUMNS], keep=keep)
     flat = winners.select(

@@ -104,7 +104,7 @@ def flatten_one_job(spark: SparkSession, folder: str, profile_id: str = FLATTEN_
     flat = winners.select(
         sy.KEY, *sy.FIELD_COLUMNS, F.col("profile").alias("full_jsonb"), "label"
     )
-    return fl.with_search_text(flat).select(sy.FLATTENED_COLUMNS)
+    return fl.with_search_text(flat).select(sy.PROFILE_COLUMNS)
 
 
 def scan_profiles_job(spark: SparkSession, folder: str) -> DataFrame:
@@ -143,7 +143,7 @@ def work_experience_sample_job(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def duplicate_ids_job(spark: SparkSession, folder: str) -> DataFrame:
-    """Duplicates in the flattened rows before deduplication."""
+    """Duplicates in the flat rows before deduplication."""
     return rp.duplicate_ids(fl.good_rows(source(spark, folder)))
 
 
@@ -337,13 +337,13 @@ def _incoming(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def upsert_profiles_job(spark: SparkSession, folder: str) -> DataFrame:
-    target = flat_table(spark, folder).select(sy.FLATTENED_COLUMNS)
-    return sy.upsert_rows(target, _incoming(spark, folder).select(sy.FLATTENED_COLUMNS))
+    target = flat_table(spark, folder).select(sy.PROFILE_COLUMNS)
+    return sy.upsert_rows(target, _incoming(spark, folder).select(sy.PROFILE_COLUMNS))
 
 
 def upsert_columns_job(spark: SparkSession, folder: str) -> DataFrame:
-    target = flat_table(spark, folder).select(sy.FLATTENED_COLUMNS)
-    listed = [c for c in sy.FLATTENED_COLUMNS if c not in (sy.KEY, "label")]
+    target = flat_table(spark, folder).select(sy.PROFILE_COLUMNS)
+    listed = [c for c in sy.PROFILE_COLUMNS if c not in (sy.KEY, "label")]
     return sy.upsert_columns(target, _incoming(spark, folder), listed)
 
 

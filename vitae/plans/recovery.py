@@ -1,10 +1,10 @@
 """Snapshot, restore and catch-up jobs over a profile store.
 
-A snapshot records the change-log position its rows reflect.  Restoring
-writes the snapshot as a new table version (one step that readers cannot see
-half done) stamped with that position; replaying the log from a fresh
-checkpoint then brings the table current again, since changes at or below
-the position are ignored.
+A snapshot keeps the change-log position of every row and the hidden
+tombstones of deleted ones.  Restoring writes it as a new table version (one
+step that readers cannot see half done); replaying the log from a fresh
+checkpoint then brings the table current again, since each row ignores only
+changes at or below its own position.
 """
 
 from __future__ import annotations
@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from vitae import schema
 from vitae.operators import snapshots as sn
 from vitae.operators import sync as sy
 from vitae.plans.sync import ProfileStore
@@ -37,8 +38,8 @@ def log_position(store: ProfileStore) -> int:
 
 
 def take_snapshot(store: ProfileStore, snapshots: sn.SnapshotStore, now: dt.datetime) -> DataFrame:
-    """Snapshots the store's live rows, recording the log position they reflect."""
-    return snapshots.create(store.read(), now, log_position(store))
+    """Snapshots the store's rows with their positions and tombstones."""
+    return snapshots.create(store.stored(), now, log_position(store))
 
 
 def restore_snapshot(store: ProfileStore, snapshots: sn.SnapshotStore, name: str) -> DataFrame:
@@ -47,9 +48,11 @@ def restore_snapshot(store: ProfileStore, snapshots: sn.SnapshotStore, name: str
     if entry is None:
         raise sn.SnapshotError(f"snapshot {name} does not exist")
     previous = store.read().count()
-    rows = sn.restorable(snapshots.read(name))
-    position = entry["log_position"] if entry["log_position"] is not None else -1
-    version = store.flat.write(sy.as_stored(rows, position))
+    rows = snapshots.read(name)
+    if "_seq" not in rows.columns:  # a snapshot of a plain flat table
+        position = entry["log_position"] if entry["log_position"] is not None else -1
+        rows = sy.as_stored(sn.restorable(rows), position)
+    version = store.flat.write(rows.select(schema.STORED_COLUMNS))
     restored = sy.visible(store.flat.read(version)).count()
     message = f"Restored {restored} records from {name} (previous count: {previous})"
     return store.spark.createDataFrame([(name, restored, previous, message)], RESTORE_RESULT)

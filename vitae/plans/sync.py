@@ -132,7 +132,10 @@ def run_backfill(
         if current is not None:
             # Tombstones and rows the backfill does not bring are carried over.
             carried = current.join(new.select(sy.KEY), sy.KEY, "left_anti")
-            new = carried.unionByName(new)
+            # A row keeps the position of the last change applied to it, so an older change can't undo it.
+            positions = current.select(sy.KEY, F.col("_seq").alias("_position"))
+            new = new.join(positions, sy.KEY, "left").withColumn("_seq", F.greatest("_seq", "_position"))
+            new = carried.unionByName(new.drop("_position"))
         version = store.flat.write(new)
         store.quarantine.write(rejects, f"backfill-{version}")
     finally:
@@ -161,9 +164,10 @@ def run_change_batch(
 
     Also writes per-change outcomes, failed changes to the dead-letter table
     and one queue job, log line and outbox message per applied upsert.  Side
-    outputs are written under the batch id; a retried batch id is computed
-    again from the version it first started from, so it replaces its own side
-    outputs with the same rows and does not write a second table version.
+    outputs are written under the batch id and always computed from the version
+    the batch first started from, so a retry gives the same ones.  The table is
+    built on the newest version: what others wrote before a retry stays, and
+    the position of each key tells which changes are still to be applied.
     Returns the version holding the batch and the applied changes.
     """
     checkpoint_dir(store.spark)
@@ -187,7 +191,12 @@ def run_change_batch(
     tag = f"batch{batch_id}" if batch_id is not None else ""
     version = store.flat.version_tagged(tag) if tag else None
     if version is None:
-        version = store.flat.write(sy.apply_changes(stored, applied), tag=tag, buckets=touched, base=base_version)
+        newest = store.flat.latest()
+        current, pending = stored, applied
+        if newest != base_version:
+            current = store.flat.read(newest, buckets=touched)
+            pending = sy.applied_changes(current, classified, hot_rows, range_width).checkpoint(eager=True)
+        version = store.flat.write(sy.apply_changes(current, pending), tag=tag, buckets=touched, base=newest)
     batch = batch_id if batch_id is not None else f"v{version}"
     store.outcomes.write(sy.sync_outcomes(classified), batch)
     failed = classified.filter(F.col("outcome") == sy.FAILED)
@@ -219,5 +228,5 @@ def run_relabel(store: ProfileStore, requests: DataFrame, now: dt.datetime) -> i
     )
     reached = relabeled.filter("_relabeled").join(wanted, sy.KEY)
     jobs = reached.select(sy.KEY, F.col("request_id").alias("seq"), F.lit(now).cast("timestamp").alias("ts"))
-    store.publish_jobs(qu.enqueue_vectorization(jobs), f"relabel-{version}")
+    store.publish_jobs(qu.enqueue_vectorization(jobs, "relabel"), f"relabel-{version}")
     return version

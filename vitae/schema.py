@@ -61,7 +61,7 @@ SNAPSHOT_CATALOG = T.StructType(
     ]
 )
 
-# The flattened profile: one row per original_id.
+# The flat profile: one row per original_id.
 FLAT_TEXT_COLUMNS = [
     "original_id",
     "full_name",
@@ -76,8 +76,8 @@ FLAT_TEXT_COLUMNS = [
     "past_experience",
     "full_jsonb",
 ]
-FLATTENED_COLUMNS = FLAT_TEXT_COLUMNS + ["search_text", "label"]
-FLAT_COLUMNS = FLATTENED_COLUMNS + ["created_at", "last_updated"]
+PROFILE_COLUMNS = FLAT_TEXT_COLUMNS + ["search_text", "label"]
+FLAT_COLUMNS = PROFILE_COLUMNS + ["created_at", "last_updated"]
 # Bookkeeping kept in stored versions: the last applied change position and
 # delete tombstones, both hidden from readers.
 STORED_COLUMNS = FLAT_COLUMNS + ["_seq", "_deleted"]

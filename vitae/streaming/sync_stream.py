@@ -4,11 +4,15 @@ Starting this query replaces installing a per-row trigger.  Each micro-batch
 is applied with the batch semantics of ``run_change_batch``: changes at or
 below the position already applied to their key are ignored, deletes leave
 hidden tombstones, and side outputs are written under the batch id, so a
-restarted query neither loses nor doubles any effect.
+restarted query neither loses nor doubles any effect.  A batch is named by its
+stream and its number: batch numbers start again with every new checkpoint, so
+a log replayed from a new one, or a second log, is applied like any other.
 """
 
 from __future__ import annotations
 
+import json
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
@@ -26,6 +30,11 @@ def read_change_stream(spark: SparkSession, path: str, max_files_per_trigger: in
     return reader.parquet(path)
 
 
+def stream_id(spark: SparkSession, checkpoint: str) -> str:
+    """The id that Spark keeps in a stream's checkpoint, the same after every restart."""
+    return json.loads(spark.read.text(f"{checkpoint}/metadata").first()[0])["id"]
+
+
 def sync_change_stream(
     spark: SparkSession,
     changes_path: str,
@@ -39,7 +48,7 @@ def sync_change_stream(
     stream = read_change_stream(spark, changes_path, max_files_per_trigger)
 
     def apply_batch(batch: DataFrame, batch_id: int) -> None:
-        run_change_batch(store, batch, batch_id=str(batch_id))
+        run_change_batch(store, batch, batch_id=f"{stream_id(spark, checkpoint)}-{batch_id}")
 
     writer = stream.writeStream.foreachBatch(apply_batch).option("checkpointLocation", checkpoint)
     if processing_time:
