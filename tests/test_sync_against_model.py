@@ -65,12 +65,12 @@ def test_outcomes_match_model(spark, name):
         assert (got[seq]["reason"] is None) == (outcome in ("synced", "deleted"))
 
 
-def test_small_hot_key_threshold_gives_same_table(spark):
-    """Forcing every key onto the hot-key path and tiny seq ranges changes nothing."""
+def test_small_ranges_give_same_table(spark):
+    """Following keys in tiny ranges of positions changes nothing."""
     folder = data_folder("sf0.01")
     base = ProfileStore(spark, work_dir(spark, "hot"))
     run_backfill(base, jobs.source(spark, folder), START, with_labels=True)
-    run_change_batch(base, jobs.changes(spark, folder), hot_rows=3, range_width=7)
+    run_change_batch(base, jobs.changes(spark, folder), range_width=7)
     got = {r["original_id"]: r.asDict() for r in base.read().collect()}
     want = {r["original_id"]: r.asDict() for r in jobs.apply_change_batch_job(spark, folder).collect()}
     assert got == want

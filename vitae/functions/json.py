@@ -14,17 +14,30 @@ _WS = "[ \\t\\n\\r]*"
 EMPTY_OBJECT_PATTERN = f"^{_WS}\\{{{_WS}\\}}{_WS}$"
 
 
-def parse_document(text: Column) -> Column:
-    """VARIANT of text holding exactly one JSON value, else NULL.
+def is_one_value(text: Column) -> Column:
+    """True for text holding exactly one JSON value.
 
-    ``try_parse_json`` stops after the first value.  Text after it is caught by
+    Parsers stop after the first value.  Text after it is caught by
     reading the text as the first element of an array whose second is a mark
     made from the text's own hash, which the text can't contain: only a single
     whole value leads the parser there.
     """
     mark = F.hex(F.xxhash64(text))
-    followed = F.get_json_object(F.concat(F.lit("["), text, F.lit(',"'), mark, F.lit('"]')), "$[1]") == mark
-    return F.when(followed, F.try_parse_json(text))
+    return F.get_json_object(F.concat(F.lit("["), text, F.lit(',"'), mark, F.lit('"]')), "$[1]") == mark
+
+
+def parse_document(text: Column) -> Column:
+    """VARIANT of text holding exactly one JSON value, else NULL."""
+    return F.when(is_one_value(text), F.try_parse_json(text))
+
+
+def parse_array(text: Column) -> Column:
+    """The elements of text holding exactly one JSON array, else NULL.
+
+    Every element is a VARIANT of its own, so only one element, not the whole
+    array, must stay below the size limit of a VARIANT.
+    """
+    return F.when(is_one_value(text), F.from_json(text, "array<variant>"))
 
 
 def txt(doc: Column, path: str) -> Column:

@@ -4,14 +4,10 @@ One profile may own a large share of all changes.  A plain join or window on
 the profile key would send all of its rows to one task, so these helpers
 split the work:
 
-* ``attach_by_key`` looks up one-row-per-key values for many rows.  Keys with
-  more than ``hot_rows`` rows are few by construction (at most
-  ``rows / hot_rows`` of them), so their lookup rows are broadcast; every other
-  key takes the ordinary shuffle join, where no key exceeds ``hot_rows`` rows.
-* ``with_previous`` gives each row the value of the row before it in per-key
-  ``seq`` order.  Rows are windowed per (key, seq range), so a window partition
-  never holds more than ``range_width`` rows; the last value of each range is
-  carried to the next range through a second, much smaller window.
+* ``after_state`` follows each key's rows from its stored state.  Rows are joined
+  and windowed per (key, order range), so neither ever holds more than
+  ``range_width`` rows of a key; one summary row per range carries the state and
+  the last value of the range before it.
 * ``positions_in_group`` numbers rows within a group by an order key after a
   global range partitioning, adding per-partition offsets, so a group with
   most of the rows is still numbered by many tasks.
@@ -22,44 +18,29 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-HOT_ROWS = 1_000_000
 RANGE_WIDTH = 1 << 20
 
 
-def hot_keys(rows: DataFrame, key: str, hot_rows: int = HOT_ROWS) -> DataFrame:
-    """Keys holding more than ``hot_rows`` rows; at most ``count / hot_rows`` keys."""
-    return rows.groupBy(key).count().filter(F.col("count") > hot_rows).select(key)
-
-
-def attach_by_key(rows: DataFrame, lookup: DataFrame, key: str, hot_rows: int = HOT_ROWS) -> DataFrame:
-    """Left-joins ``lookup`` (one row per key) onto ``rows`` without a skewed task."""
-    hot = F.broadcast(hot_keys(rows, key, hot_rows))
-    hot_lookup = F.broadcast(lookup.join(hot, key, "left_semi"))
-    hot_part = rows.join(hot, key, "left_semi").join(hot_lookup, key, "left")
-    cold_part = rows.join(hot, key, "left_anti").join(lookup, key, "left")
-    return hot_part.unionByName(cold_part)
-
-
-def with_previous(
-    rows: DataFrame, key: str, order: str, value: str, out: str, range_width: int = RANGE_WIDTH
+def after_state(
+    rows: DataFrame, state: DataFrame, key: str, order: str, value: str, out: str, range_width: int = RANGE_WIDTH
 ) -> DataFrame:
-    """Adds ``out``: ``value`` of the previous row of the same key in ``order``.
+    """The rows beyond their key's stored ``_position``, with the state's columns
+    and ``out``: ``value`` of the key's previous such row.
 
-    ``order`` must be a unique, non-NULL integer per key (a change position).
-    The first row of a key gets NULL.
+    ``state`` has at most one row per key.  ``order`` must be a unique, non-NULL
+    integer per key and ``value`` never NULL.  The first row of a key gets NULL.
     """
+    def beyond(position):
+        return F.col("_position").isNull() | (F.col(position) > F.col("_position"))
+
     ranged = rows.withColumn("_range", F.floor(F.col(order) / F.lit(range_width)))
-    in_range = Window.partitionBy(key, "_range").orderBy(order)
-    ranged = ranged.withColumn("_lag", F.lag(value).over(in_range)).withColumn(
-        "_first", F.row_number().over(in_range) == 1
-    )
-    range_last = ranged.groupBy(key, "_range").agg(F.max_by(value, order).alias("_last"))
+    ranges = ranged.groupBy(key, "_range").agg(F.max_by(value, order).alias("_last"), F.max(order).alias("_end"))
     by_range = Window.partitionBy(key).orderBy("_range")
-    carry = range_last.withColumn("_carry", F.lag("_last").over(by_range)).select(key, "_range", "_carry")
-    joined = ranged.join(carry, [key, "_range"], "left")
-    return joined.withColumn(out, F.when(F.col("_first"), F.col("_carry")).otherwise(F.col("_lag"))).drop(
-        "_range", "_lag", "_first", "_carry"
-    )
+    last = F.when(beyond("_end"), F.col("_last"))
+    carried = ranges.join(state, key, "left").withColumn("_carry", F.lag(last).over(by_range)).drop("_last", "_end")
+    in_range = Window.partitionBy(key, "_range").orderBy(order)
+    joined = ranged.join(carried, [key, "_range"]).filter(beyond(order))
+    return joined.withColumn(out, F.coalesce(F.lag(value).over(in_range), "_carry")).drop("_range", "_carry")
 
 
 def positions_in_group(rows: DataFrame, group: str, order: str, out: str) -> DataFrame:

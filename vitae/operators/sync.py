@@ -22,7 +22,7 @@ from vitae.operators.flatten import (
     with_document,
     with_search_text,
 )
-from vitae.operators.keyed import HOT_ROWS, RANGE_WIDTH, attach_by_key, with_previous
+from vitae.operators.keyed import RANGE_WIDTH, after_state
 from vitae.schema import FLAT_COLUMNS, PROFILE_COLUMNS, STORED_COLUMNS
 
 KEY = "original_id"
@@ -77,8 +77,8 @@ def distinct_changes(classified: DataFrame) -> DataFrame:
 
 
 def sync_outcomes(classified: DataFrame) -> DataFrame:
-    """What the sync did with each distinct change, never stopping on bad rows."""
-    return distinct_changes(classified).select("seq", "op", KEY, "outcome", "reason")
+    """What the sync did with each of distinct changes, never stopping on bad rows."""
+    return classified.select("seq", "op", KEY, "outcome", "reason")
 
 
 # ----------------------------------------------------------------------------
@@ -164,27 +164,27 @@ def latest_synced(classified: DataFrame) -> DataFrame:
 def applied_changes(
     stored: DataFrame,
     classified: DataFrame,
-    hot_rows: int = HOT_ROWS,
     range_width: int = RANGE_WIDTH,
 ) -> DataFrame:
     """The changes that take effect on ``stored``, each with its effect.
 
+    Only key, position, time and outcome take part, never the documents.
+    ``classified`` holds distinct changes.
+
     ``stored`` holds live rows and delete tombstones with the ``_seq`` of the
     last change applied to them.  A change at or below that position is
     ignored, so replayed and late rows cannot undo newer ones.  Effects:
     ``insert`` (upsert on a key with no live row), ``update``, ``delete``
     (removed a live row) and ``noop`` (delete of a missing row).
     """
-    effective = distinct_changes(classified).filter(F.col("outcome").isin(SYNCED, DELETED))
+    effective = classified.filter(F.col("outcome").isin(SYNCED, DELETED)).select(KEY, "seq", "ts", "outcome")
     base = stored.select(
         F.col(KEY),
-        F.col("_seq").alias("_base_seq"),
+        F.col("_seq").alias("_position"),
         (~F.col("_deleted")).alias("_base_live"),
         F.col("created_at").alias("_base_created"),
     )
-    attached = attach_by_key(effective, base, KEY, hot_rows)
-    applied = attached.filter(F.col("_base_seq").isNull() | (F.col("seq") > F.col("_base_seq")))
-    applied = with_previous(applied, KEY, "seq", "outcome", "_prev", range_width)
+    applied = after_state(effective, base, KEY, "seq", "outcome", "_prev", range_width)
     live_before = F.when(F.col("_prev").isNull(), F.coalesce(F.col("_base_live"), F.lit(False))).otherwise(
         F.col("_prev") == SYNCED
     )
@@ -193,27 +193,29 @@ def applied_changes(
         .when(live_before, "delete")
         .otherwise("noop")
     )
-    return applied.withColumn("effect", effect).drop("_prev")
+    return applied.withColumn("effect", effect).drop("_prev", "_position", "_base_live")
 
 
-def apply_changes(stored: DataFrame, applied: DataFrame) -> DataFrame:
+def apply_changes(stored: DataFrame, applied: DataFrame, classified: DataFrame) -> DataFrame:
     """The stored table after ``applied`` (see ``applied_changes``).
 
     Per key the last applied change decides: a delete leaves a tombstone, an
     upsert the flat row with ``last_updated`` = its time.  ``created_at``
     is the time of the last upsert that found no live row, else the old one.
+    Only the winning change of a key is joined to its document in ``classified``.
     """
-    last = F.struct("outcome", "seq", "ts", "label", "profile", *FIELD_COLUMNS)
+    last = F.struct("outcome", "seq", "ts")
     per_key = applied.groupBy(KEY).agg(
         F.max_by(last, F.col("seq")).alias("w"),
         F.max_by(F.col("ts"), F.when(F.col("effect") == "insert", F.col("seq"))).alias("_inserted_at"),
         F.max("_base_created").alias("_base_created"),
     )
-    live = per_key.filter(F.col("w.outcome") == SYNCED).select(
+    winners = per_key.filter(F.col("w.outcome") == SYNCED).withColumn("seq", F.col("w.seq"))
+    live = winners.join(classified.select("seq", "label", "profile", *FIELD_COLUMNS), "seq").select(
         KEY,
-        *[F.col(f"w.{c}").alias(c) for c in FIELD_COLUMNS],
-        F.col("w.profile").alias("full_jsonb"),
-        F.col("w.label").alias("label"),
+        *FIELD_COLUMNS,
+        F.col("profile").alias("full_jsonb"),
+        "label",
         F.coalesce("_inserted_at", "_base_created").alias("created_at"),
         F.col("w.ts").alias("last_updated"),
         F.col("w.seq").alias("_seq"),

@@ -304,15 +304,17 @@ def apply_change_batch_job(spark: SparkSession, folder: str) -> DataFrame:
     return applied_store(spark, folder).read()
 
 
-def _applied(spark: SparkSession, folder: str) -> DataFrame:
-    """Changes applied to FLAT; both inputs are materialised once, since the
-    skew-safe lookup and the per-key ordering each read them more than once."""
+def _distinct_changes(spark: SparkSession, folder: str) -> DataFrame:
+    """The classified changes of the log, materialised since their users read them more than once."""
     from vitae.session import checkpoint_dir
 
     checkpoint_dir(spark)
-    stored = sy.as_stored(flat_table(spark, folder)).checkpoint(eager=True)
-    classified = sy.distinct_changes(sy.classify_changes(changes(spark, folder))).checkpoint(eager=True)
-    return sy.applied_changes(stored, classified)
+    return sy.distinct_changes(sy.classify_changes(changes(spark, folder))).checkpoint(eager=True)
+
+
+def _applied(spark: SparkSession, folder: str) -> DataFrame:
+    """Changes applied to the flat table, each with its effect."""
+    return sy.applied_changes(sy.as_stored(flat_table(spark, folder)), _distinct_changes(spark, folder))
 
 
 def change_counts_job(spark: SparkSession, folder: str) -> DataFrame:
@@ -324,7 +326,10 @@ def profile_change_activity_job(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def sync_outcomes_job(spark: SparkSession, folder: str) -> DataFrame:
-    return sy.sync_outcomes(sy.classify_changes(changes(spark, folder)))
+    """Records every change's outcome, and failed changes in the dead-letter table."""
+    store = _store(spark, "outcomes")
+    store.record_outcomes(_distinct_changes(spark, folder), "log")
+    return store.outcomes.read()
 
 
 def recent_update_stats_job(spark: SparkSession, folder: str) -> DataFrame:
@@ -360,27 +365,26 @@ def relabel_profiles_job(spark: SparkSession, folder: str) -> DataFrame:
     return store.read().select(sy.KEY, "label")
 
 
-def _queue(spark: SparkSession, folder: str) -> DataFrame:
+def _queued(spark: SparkSession, folder: str):
+    """A store whose queue, log and outbox hold the jobs of the applied changes."""
     from vitae.operators import queue as qu
 
+    store = _store(spark, "queue")
     written = _applied(spark, folder).filter(F.col("outcome") == sy.SYNCED).select(sy.KEY, "seq", "ts")
-    return qu.enqueue_vectorization(written)
+    store.publish_jobs(qu.enqueue_vectorization(written), "log")
+    return store
 
 
 def enqueue_vectorization_job(spark: SparkSession, folder: str) -> DataFrame:
-    return _queue(spark, folder)
+    return _queued(spark, folder).queue.read()
 
 
 def vectorization_log_job(spark: SparkSession, folder: str) -> DataFrame:
-    from vitae.operators import queue as qu
-
-    return qu.vectorization_log(_queue(spark, folder))
+    return _queued(spark, folder).queue_log.read()
 
 
 def vectorization_requests_job(spark: SparkSession, folder: str) -> DataFrame:
-    from vitae.operators import queue as qu
-
-    return qu.vectorization_requests(_queue(spark, folder))
+    return _queued(spark, folder).outbox.read()
 
 
 # -- snapshots, exports and streams --------------------------------------------
@@ -480,6 +484,21 @@ def sync_change_stream_job(spark: SparkSession, folder: str) -> DataFrame:
     return _stream_sync(spark, folder, "stream").read()
 
 
+def sync_second_log_job(spark: SparkSession, folder: str) -> DataFrame:
+    """The table after a second writer's log is streamed into it from its own checkpoint.
+
+    Change positions order both logs together, so a late change of either never
+    undoes a newer one of the other; at equal positions the first log's stays.
+    """
+    from vitae.session import work_dir
+    from vitae.streaming.sync_stream import sync_change_stream
+
+    store = _stream_sync(spark, folder, "two-logs")
+    query = sync_change_stream(spark, stream_path(folder, "bulk_changes"), store, work_dir(spark, "checkpoint"))
+    query.awaitTermination()
+    return store.read()
+
+
 def stream_vectorization_outbox_job(spark: SparkSession, folder: str) -> DataFrame:
     return _stream_sync(spark, folder, "outbox").outbox.read()
 

@@ -11,7 +11,6 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -20,7 +19,7 @@ from vitae import schema
 from vitae.operators import queue as qu
 from vitae.operators import sync as sy
 from vitae.operators.flatten import flatten_rows
-from vitae.operators.keyed import HOT_ROWS, RANGE_WIDTH
+from vitae.operators.keyed import RANGE_WIDTH
 from vitae.plans.backfill import backfill_counts, backfill_stored
 from vitae.session import checkpoint_dir, configure
 from vitae.sources.store import BatchTable, BucketedTable
@@ -99,12 +98,18 @@ class ProfileStore:
     def stored(self) -> DataFrame:
         return self.flat.read()
 
+    def record_outcomes(self, classified: DataFrame, batch_id: str) -> None:
+        """Writes the outcome of distinct changes, and failed ones whole to the dead letters."""
+        self.outcomes.write(sy.sync_outcomes(classified), batch_id)
+        self.dead_letters.write(classified.filter(F.col("outcome") == sy.FAILED), batch_id)
+
     def publish_jobs(self, queue: DataFrame, batch_id: str) -> DataFrame:
         """Appends jobs not queued before, with their log lines and messages."""
         fresh = qu.new_jobs(queue, self.queue.read()).checkpoint(eager=True)
-        self.queue.write(fresh, batch_id)
+        # The queue comes last: a retry takes jobs as new until all three are written.
         self.queue_log.write(qu.vectorization_log(fresh), batch_id)
         self.outbox.write(qu.vectorization_requests(fresh), batch_id)
+        self.queue.write(fresh, batch_id)
         return fresh
 
 
@@ -124,22 +129,18 @@ def run_backfill(
     """
     checkpoint_dir(store.spark)
     current = None if replace or not store.flat.exists() else store.stored()
-    # The table and the quarantine both come from one parse of the source;
-    # blocks lost with an executor are recomputed from the source.
-    rows = flatten_rows(src).persist(StorageLevel.DISK_ONLY)
-    try:
-        new, rejects = backfill_stored(src, now, current, with_labels, seq, rows)
-        if current is not None:
-            # Tombstones and rows the backfill does not bring are carried over.
-            carried = current.join(new.select(sy.KEY), sy.KEY, "left_anti")
-            # A row keeps the position of the last change applied to it, so an older change can't undo it.
-            positions = current.select(sy.KEY, F.col("_seq").alias("_position"))
-            new = new.join(positions, sy.KEY, "left").withColumn("_seq", F.greatest("_seq", "_position"))
-            new = carried.unionByName(new.drop("_position"))
-        version = store.flat.write(new)
-        store.quarantine.write(rejects, f"backfill-{version}")
-    finally:
-        rows.unpersist()
+    # The table and the quarantine both come from one parse of the source, kept in the shared folder.
+    rows = flatten_rows(src).checkpoint(eager=True)
+    new, rejects = backfill_stored(src, now, current, with_labels, seq, rows)
+    if current is not None:
+        # Tombstones and rows the backfill does not bring are carried over.
+        carried = current.join(new.select(sy.KEY), sy.KEY, "left_anti")
+        # A row keeps the position of the last change applied to it, so an older change can't undo it.
+        positions = current.select(sy.KEY, F.col("_seq").alias("_position"))
+        new = new.join(positions, sy.KEY, "left").withColumn("_seq", F.greatest("_seq", "_position"))
+        new = carried.unionByName(new.drop("_position"))
+    version = store.flat.write(new)
+    store.quarantine.write(rejects, f"backfill-{version}")
     store.reports.write(backfill_counts(src, store.read()), f"backfill-{version}")
     return version
 
@@ -157,7 +158,6 @@ def run_change_batch(
     store: ProfileStore,
     changes: DataFrame,
     batch_id: str | None = None,
-    hot_rows: int = HOT_ROWS,
     range_width: int = RANGE_WIDTH,
 ) -> tuple[int, DataFrame]:
     """Applies one batch of changes and writes the next table version.
@@ -187,7 +187,7 @@ def run_change_batch(
     effective = classified.filter(F.col("outcome").isin(sy.SYNCED, sy.DELETED))
     touched = sorted(r[0] for r in effective.select(store.flat.bucket_of(F.col(sy.KEY))).distinct().collect())
     stored = store.flat.read(base_version, buckets=touched)
-    applied = sy.applied_changes(stored, classified, hot_rows, range_width).checkpoint(eager=True)
+    applied = sy.applied_changes(stored, classified, range_width).checkpoint(eager=True)
     tag = f"batch{batch_id}" if batch_id is not None else ""
     version = store.flat.version_tagged(tag) if tag else None
     if version is None:
@@ -195,12 +195,10 @@ def run_change_batch(
         current, pending = stored, applied
         if newest != base_version:
             current = store.flat.read(newest, buckets=touched)
-            pending = sy.applied_changes(current, classified, hot_rows, range_width).checkpoint(eager=True)
-        version = store.flat.write(sy.apply_changes(current, pending), tag=tag, buckets=touched, base=newest)
+            pending = sy.applied_changes(current, classified, range_width).checkpoint(eager=True)
+        version = store.flat.write(sy.apply_changes(current, pending, classified), tag=tag, buckets=touched, base=newest)
     batch = batch_id if batch_id is not None else f"v{version}"
-    store.outcomes.write(sy.sync_outcomes(classified), batch)
-    failed = classified.filter(F.col("outcome") == sy.FAILED)
-    store.dead_letters.write(failed.select("seq", "ts", "op", "id", "profile", "label", "reason"), batch)
+    store.record_outcomes(classified, batch)
     written = applied.filter(F.col("outcome") == sy.SYNCED).select(sy.KEY, "seq", "ts")
     queue = qu.enqueue_vectorization(written)
     store.queue.write(queue, batch)

@@ -21,6 +21,9 @@ DEFAULT_CONF = {
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
 }
 
+# Number of partitions input tables are redistributed to; unset, they stay as read.
+READ_PARTITIONS = "vitae.read.partitions"
+
 
 def configure(spark: SparkSession) -> SparkSession:
     """Apply the settings the engine's expressions depend on."""
@@ -74,4 +77,5 @@ def local_session(app: str = "vitae", cores: str = "*", shuffle_partitions: int
         .getOrCreate()
     )
     spark.sparkContext.setLogLevel("ERROR")
+    spark.conf.set(READ_PARTITIONS, str(spark.sparkContext.defaultParallelism))
     return configure(spark)

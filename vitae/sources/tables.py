@@ -7,11 +7,12 @@ from pyspark.sql import functions as F
 
 from vitae import schema
 from vitae.functions.json import document_kind, parse_document
-from vitae.session import configure
+from vitae.session import READ_PARTITIONS, configure
 
 SCHEMAS = {
     "profile_source": schema.SOURCE,
     "profile_changes": schema.CHANGES,
+    "bulk_changes": schema.CHANGES,
     "profile_files": schema.PROFILE_FILES,
     "relabel_requests": schema.RELABEL_REQUESTS,
     "search_requests": schema.SEARCH_REQUESTS,
@@ -19,26 +20,17 @@ SCHEMAS = {
 }
 
 
-def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """``<folder>/<name>.parquet`` read with its fixed schema, never an inferred one."""
-    configure(spark)
-    return spread(spark.read.schema(SCHEMAS[name]).parquet(f"{folder.rstrip('/')}/{name}.parquet"))
-
+def read_table(spark: SparkSession, folder: str, name: str, partitions: int | None = None) -> DataFrame:
+    """``<folder>/<name>.parquet`` read with its fixed schema, never an inferred one.
 
-def spread(df: DataFrame) -> DataFrame:
-    """Spreads a table that is read as fewer partitions than there are cores.
-
-    Parsing and analysing documents costs far more than moving their text, so
-    a small file read as one split is redistributed over every core.  A large
-    table already has many splits and is left as it is.
+    ``partitions`` (by default the session's ``vitae.read.partitions``, if set)
+    redistributes the rows.  Parsing documents costs far more than moving their
+    text, so this helps where a table is one small file that Spark can't split.
     """
-    try:
-        cores = df.sparkSession.sparkContext.defaultParallelism
-        splits = df.rdd.getNumPartitions()
-    except Exception:
-        # Sessions without a local SparkContext cannot report splits.
-        return df
-    return df.repartition(cores) if splits < cores else df
+    configure(spark)
+    df = spark.read.schema(SCHEMAS[name]).parquet(f"{folder.rstrip('/')}/{name}.parquet")
+    partitions = partitions or int(spark.conf.get(READ_PARTITIONS, "0"))
+    return df.repartition(partitions) if partitions else df
 
 
 def scan_profiles(src: DataFrame) -> DataFrame:
