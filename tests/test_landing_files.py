@@ -7,7 +7,12 @@ import json
 
 from pyspark.sql import functions as F
 
+from vitae.plans.ingest import ingest_files
+from vitae.plans.sync import ProfileStore, run_backfill
+from vitae.schema import SOURCE
+from vitae.session import work_dir
 from vitae.sources.profile_files import load_profile_files, rejected_files
+from vitae.streaming.file_stream import FileLoadTables
 
 NOW = dt.datetime(2024, 1, 1, tzinfo=dt.timezone.utc)
 
@@ -50,3 +55,23 @@ def test_a_file_larger_than_one_parsed_value_may_be_loads_whole(spark):
     landed = spark.range(1).select(F.lit("big").alias("path"), content.alias("content"), F.lit(NOW).alias("modified_at"))
     assert load_profile_files(landed).agg(F.count("profile"), F.max("pos")).first() == (150, 149)
     assert rejected_files(landed).count() == 0
+
+
+def test_landed_profiles_replace_flat_rows_once(spark):
+    store = ProfileStore(spark, work_dir(spark, "store"), buckets=2)
+    source = [("a", '{"id": "a", "name": "old"}', "x"), ("z", '{"id": "z", "name": "stays"}', "x")]
+    run_backfill(store, spark.createDataFrame(source, SOURCE), NOW, with_labels=True)
+    tables = FileLoadTables(spark, work_dir(spark, "files"))
+    landed = files(
+        spark,
+        '[{"id": "a", "name": "first"}, {"id": "b", "name": "b"}, {}, {"name": "no id"}]',
+        '[{"id": "a", "name": "second"}, {"id": "a", "name": "last"}]',
+        "not an array",
+    )
+    want = {("a", "last", "file-import"), ("b", "b", "file-import"), ("z", "stays", "x")}
+    for batch in ("one", "two"):
+        ingest_files(store, tables, landed, batch, NOW)
+        assert {(r.original_id, r.full_name, r.label) for r in store.read().collect()} == want
+        assert sorted(r.profile_id for r in store.queue.read().collect()) == ["a", "b"]
+        assert tables.rows.read().count() == 6
+        assert tables.rejected.read().count() == 1

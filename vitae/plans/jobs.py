@@ -470,6 +470,18 @@ def load_profile_files_job(spark: SparkSession, folder: str) -> DataFrame:
     return tables.rows.read()
 
 
+def ingest_profile_files_job(spark: SparkSession, folder: str) -> DataFrame:
+    """The flat table after the folder's landing files are loaded into it."""
+    from vitae.plans.ingest import ingest_files
+    from vitae.session import work_dir
+    from vitae.streaming.file_stream import FileLoadTables
+
+    store = flat_store(spark, folder, "ingest")
+    tables = FileLoadTables(spark, work_dir(spark, "files"))
+    ingest_files(store, tables, read_table(spark, folder, "profile_files"), "load", REPORT_TIME)
+    return store.read().select(sy.PROFILE_COLUMNS)
+
+
 def _stream_sync(spark: SparkSession, folder: str, name: str):
     from vitae.session import work_dir
     from vitae.streaming.sync_stream import sync_change_stream
