@@ -10,7 +10,9 @@ import duckdb
 import pytest
 
 from tests.conftest import data_folder
+from vitae.operators import careers as ca
 from vitae.operators import flatten as fl
+from vitae.operators import history as hi
 from vitae.operators import reports as rp
 from vitae.operators import search as se
 from vitae.operators import snapshots as sn
@@ -64,6 +66,9 @@ CHECKS = [
     ("relabel_profiles", sy.RELABEL_PROFILES_SQL, True),
     ("label_completeness", rp.LABEL_COMPLETENESS_SQL, False),
     ("profile_change_activity", sy.PROFILE_CHANGE_ACTIVITY_SQL, True),
+    ("education_history", ca.EDUCATION_HISTORY_SQL, False),
+    ("company_moves", ca.COMPANY_MOVES_SQL, False),
+    ("profile_history", hi.PROFILE_HISTORY_SQL, True),
     ("recent_update_stats", sy.RECENT_UPDATE_STATS_SQL, True),
 ]
 

@@ -67,9 +67,8 @@ def identity_columns(doc: Column) -> list[Column]:
     return [F.coalesce(txt(doc, nested), txt(doc, legacy)).alias(name) for name, nested, legacy in IDENTITY_FIELDS]
 
 
-def skills_text(doc: Column) -> Column:
-    """Skills as one text: array elements joined with ', ', other values as text."""
-    value = sub(doc, "$.skills")
+def joined_text(value: Column) -> Column:
+    """A value as one text: array elements joined with ', ', other values as text."""
     elements = as_array(value)
     present = F.array_compact(F.transform(elements, lambda e: F.try_variant_get(e, "$", "string")))
     return F.when(elements.isNotNull(), F.when(F.size(present) > 0, F.array_join(present, ", "))).otherwise(
@@ -77,6 +76,11 @@ def skills_text(doc: Column) -> Column:
     )
 
 
+def skills_text(doc: Column) -> Column:
+    """Skills as one text."""
+    return joined_text(sub(doc, "$.skills"))
+
+
 def work_items(doc: Column) -> Column:
     """The work list: ``workexp`` when the key is present (even as null), else
     ``work_experience``; an array of VARIANT items, or NULL when not an array."""

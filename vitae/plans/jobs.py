@@ -13,7 +13,9 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from vitae.operators import careers as ca
 from vitae.operators import flatten as fl
+from vitae.operators import history as hi
 from vitae.operators import reports as rp
 from vitae.operators import search as se
 from vitae.operators import sync as sy
@@ -107,6 +109,14 @@ def flatten_one_job(spark: SparkSession, folder: str, profile_id: str = FLATTEN_
     return fl.with_search_text(flat).select(sy.PROFILE_COLUMNS)
 
 
+def education_history_job(spark: SparkSession, folder: str) -> DataFrame:
+    return ca.education_history(flat_table(spark, folder))
+
+
+def company_moves_job(spark: SparkSession, folder: str) -> DataFrame:
+    return ca.company_moves(flat_table(spark, folder))
+
+
 def scan_profiles_job(spark: SparkSession, folder: str) -> DataFrame:
     return scan_profiles(source(spark, folder))
 
@@ -325,6 +335,17 @@ def profile_change_activity_job(spark: SparkSession, folder: str) -> DataFrame:
     return sy.change_activity(_applied(spark, folder))
 
 
+def profile_history_job(spark: SparkSession, folder: str) -> DataFrame:
+    return hi.profile_history(sy.as_stored(flat_table(spark, folder)), _distinct_changes(spark, folder))
+
+
+def find_drifted_profiles_job(spark: SparkSession, folder: str) -> DataFrame:
+    """What the change log has moved away from the folder's source."""
+    from vitae.operators.drift import find_drifted_profiles
+
+    return find_drifted_profiles(flat_table(spark, folder), applied_store(spark, folder, "drift").read())
+
+
 def sync_outcomes_job(spark: SparkSession, folder: str) -> DataFrame:
     """Records every change's outcome, and failed changes in the dead-letter table."""
     store = _store(spark, "outcomes")
