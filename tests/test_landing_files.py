@@ -60,7 +60,7 @@ def test_a_file_larger_than_one_parsed_value_may_be_loads_whole(spark):
 def test_landed_profiles_replace_flat_rows_once(spark):
     store = ProfileStore(spark, work_dir(spark, "store"), buckets=2)
     source = [("a", '{"id": "a", "name": "old"}', "x"), ("z", '{"id": "z", "name": "stays"}', "x")]
-    run_backfill(store, spark.createDataFrame(source, SOURCE), NOW, with_labels=True)
+    run_backfill(store, spark.createDataFrame(source, SOURCE), NOW, with_labels=True, queue_jobs=False)
     tables = FileLoadTables(spark, work_dir(spark, "files"))
     landed = files(
         spark,

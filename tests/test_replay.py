@@ -9,8 +9,9 @@ from vitae import schema
 from vitae.functions.json import parse_document
 from vitae.operators import snapshots as sn
 from vitae.plans.recovery import restore_snapshot, take_snapshot
-from vitae.plans.sync import BATCH_LOG, ProfileStore, run_backfill, run_change_batch, run_relabel
+from vitae.plans.sync import BATCH_LOG, ProfileStore, run_backfill, run_change_batch, run_import, run_relabel
 from vitae.session import work_dir
+from vitae.sources.exports import export_csv
 from vitae.sources.store import BatchTable
 from vitae.streaming.sync_stream import sync_change_stream
 
@@ -78,3 +79,27 @@ def test_text_after_the_document_makes_it_invalid(spark):
     rows = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "i int, t string")
     got = {r.i for r in rows.filter(parse_document(rows.t).isNotNull()).collect()}
     assert got == {0, 1, 7}
+
+
+def test_bulk_writes_queue_each_row_once_a_run(spark):
+    store = ProfileStore(spark, work_dir(spark, "store"), buckets=2)
+    snaps = sn.SnapshotStore(spark, work_dir(spark, "snapshots"))
+    rows = [("a", '{"name": "A"}', None), ("a", '{"name": "B"}', None), ("c", '{"name": "C"}', None), ("d", "not json", None)]
+    source = spark.createDataFrame(rows, schema.SOURCE)
+    for run in ("first", "first", "second"):  # a retry, then a new run
+        run_backfill(store, source, NOW, run=run)
+    name = take_snapshot(store, snaps, NOW).first()["snapshot_name"]
+    restore_snapshot(store, snaps, name, NOW, run="first")
+    restore_snapshot(store, snaps, name, NOW, run="first")
+    path = work_dir(spark, "csv")
+    export_csv(store.read(), path)
+    other = ProfileStore(spark, work_dir(spark, "store"), buckets=2)
+    for _ in range(2):
+        run_import(other, path, NOW, run="first")
+    assert names(other) == names(store)
+    queued = [(r.writer, r.profile_id) for s in (store, other) for r in s.queue.read().collect()]
+    expected = [("backfill", i) for i in "aacc"] + [("import", i) for i in "ac"] + [("restore", i) for i in "ac"]
+    assert sorted(queued) == expected
+    for table in (store.queue_log, store.outbox):
+        assert table.read().count() == 6
+    assert store.queue.read().select("id").distinct().count() == 6

@@ -36,7 +36,7 @@ def test_stream_with_restarts_equals_batch(spark):
     first, second = changes.randomSplit([0.5, 0.5], seed=3)
     write_parts(first, landing, 2)
     store = ProfileStore(spark, work_dir(spark, "stream"))
-    run_backfill(store, jobs.source(spark, folder), START, with_labels=True)
+    run_backfill(store, jobs.source(spark, folder), START, with_labels=True, queue_jobs=False)
     checkpoint = work_dir(spark, "checkpoint")
     sync_change_stream(spark, landing, store, checkpoint, max_files_per_trigger=1).awaitTermination()
     write_parts(second, landing, 2, seed=11)

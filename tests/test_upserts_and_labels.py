@@ -66,7 +66,7 @@ def test_upsert_columns_keeps_labels_and_nulls_new_keys(spark):
 
 def test_relabel_takes_the_latest_request_and_ignores_unknown_ids(spark):
     store = ProfileStore(spark, work_dir(spark, "relabel"), buckets=4)
-    run_backfill(store, source(spark, [("a", {"name": "A"}, "L1"), ("b", {"name": "B"}, "L2")]), NOW, with_labels=True)
+    run_backfill(store, source(spark, [("a", {"name": "A"}, "L1"), ("b", {"name": "B"}, "L2")]), NOW, with_labels=True, queue_jobs=False)
     t0 = dt.datetime(2024, 1, 1)
     requests = spark.createDataFrame(
         [(1, "a", "new", t0), (2, "a", None, t0 + dt.timedelta(hours=1)), (2, "a", None, t0 + dt.timedelta(hours=1)),

@@ -1,12 +1,13 @@
 """English text analysis for search: tokens, stop words and Porter2 stems.
 
-Tokenising, lower-casing, stop-word removal, de-duplication and sorting are
-built-in expressions; only stemming runs in Python, as one Arrow-batched
-pandas UDF over the distinct letter-only tokens of each row.
+Tokenising, lower-casing and stop-word removal are built-in expressions; stemming
+and counting run in Python, as one Arrow-batched pandas UDF over the tokens of each row.
 """
 
 from __future__ import annotations
 
+from collections import Counter
+
 import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -18,7 +19,6 @@ from vitae.functions.json import parse_document
 # A token: letters and digits, optionally joined by '.', '@' or '/', so that
 # node.js and medical/surgical stay whole and hyphenated words split.
 TOKEN_PATTERN = "[\\p{L}\\p{N}]+(?:[.@/][\\p{L}\\p{N}]+)*"
-LETTERS_ONLY = "^\\p{L}+$"
 
 # The classic English stop-word list, its first 127 words ("i" through "now").
 STOP_WORDS = (
@@ -38,41 +38,45 @@ STOP_WORDS = (
 _JSON_ESCAPE = "\\\\(?:u[0-9A-Fa-f]{4}|.)"
 
 
-@F.pandas_udf(T.ArrayType(T.StringType()))
-def _stem_tokens(tokens: pd.Series) -> pd.Series:
-    cache: dict[str, str] = {}
+ANALYSIS = T.StructType(
+    [
+        T.StructField("lexemes", T.ArrayType(T.StringType())),
+        T.StructField("counts", T.ArrayType(T.IntegerType())),
+    ]
+)
 
-    def stem_all(words):
-        if words is None:
-            return []
-        out = []
-        for w in words:
-            s = cache.get(w)
-            if s is None:
-                s = cache[w] = porter2.stem(w)
-            out.append(s)
-        return out
 
-    return tokens.map(stem_all)
+@F.pandas_udf(ANALYSIS)
+def _count_lexemes(tokens: pd.Series) -> pd.DataFrame:
+    """Sorted distinct lexemes of each row's tokens, and how often each occurs."""
+    lexemes: dict[str, str] = {}
+    rows = []
+    for words in tokens:
+        counts: Counter[str] = Counter()
+        for word, n in Counter(words).items():
+            if word not in lexemes:
+                lexemes[word] = porter2.stem(word) if word.isalpha() else word
+            counts[lexemes[word]] += n
+        found = sorted(counts)
+        rows.append((found, [counts[x] for x in found]))
+    return pd.DataFrame(rows, columns=["lexemes", "counts"])
 
 
-def with_lexemes(df: DataFrame, text: Column, out: str) -> DataFrame:
+def with_lexemes(df: DataFrame, text: Column, out: str, counts: str | None = None) -> DataFrame:
     """Adds ``out``: sorted distinct lexemes of ``text``; empty for NULL or no token.
 
+    ``counts`` names a column for the number of times each of them occurs.
     Built in stages so that tokenising (and, for documents, parsing) runs once
     per row: the optimizer does not merge a stage into the next when that
     would repeat an expensive expression.
     """
     tokens = F.regexp_extract_all(F.lower(F.coalesce(text, F.lit(""))), F.lit(TOKEN_PATTERN), 0)
-    kept = F.array_except(tokens, F.array(*[F.lit(w) for w in STOP_WORDS]))
-    staged = df.withColumn("_tokens", kept)
-    staged = staged.withColumn("_words", F.filter("_tokens", lambda t: t.rlike(LETTERS_ONLY))).withColumn(
-        "_others", F.filter("_tokens", lambda t: ~t.rlike(LETTERS_ONLY))
-    )
-    stems = _stem_tokens(F.col("_words"))
-    return staged.withColumn(out, F.array_sort(F.array_union(stems, F.col("_others")))).drop(
-        "_tokens", "_words", "_others"
-    )
+    staged = df.withColumn("_tokens", F.filter(tokens, lambda t: ~t.isin(STOP_WORDS)))
+    analysed = staged.withColumn("_analysis", _count_lexemes(F.col("_tokens")))
+    analysed = analysed.withColumn(out, F.col("_analysis.lexemes"))
+    if counts:
+        analysed = analysed.withColumn(counts, F.col("_analysis.counts"))
+    return analysed.drop("_tokens", "_analysis")
 
 
 def document_text(text: Column) -> Column:
@@ -86,6 +90,6 @@ def document_text(text: Column) -> Column:
     return F.regexp_replace(F.coalesce(rendered, text, F.lit("")), _JSON_ESCAPE, " ")
 
 
-def with_document_lexemes(df: DataFrame, text: str, out: str) -> DataFrame:
+def with_document_lexemes(df: DataFrame, text: str, out: str, counts: str | None = None) -> DataFrame:
     """Adds ``out``: search lexemes of the JSON document in column ``text``."""
-    return with_lexemes(df, document_text(F.col(text)), out)
+    return with_lexemes(df, document_text(F.col(text)), out, counts)

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from vitae.functions.json import as_array, is_empty_object, parse_document, sub, txt
 from vitae.functions.text import with_document_lexemes
+from vitae.schema import LEXEME_COUNTS
 
 # Text that casts to boolean true or false once trimmed and lower-cased: the
 # non-empty prefixes of true/yes and false/no, plus on, off, of, 1 and 0.
@@ -217,8 +218,8 @@ def good_rows(src: DataFrame) -> DataFrame:
 
 
 def with_search_text(flat: DataFrame) -> DataFrame:
-    """Adds ``search_text``: the lexemes of the whole stored document."""
-    return with_document_lexemes(flat.drop("search_text") if "search_text" in flat.columns else flat, "full_jsonb", "search_text")
+    """Adds ``search_text``, the lexemes of the whole stored document, and how often each occurs."""
+    return with_document_lexemes(flat.drop("search_text"), "full_jsonb", "search_text", LEXEME_COUNTS)
 
 
 def flat_projection(rows: DataFrame) -> DataFrame:

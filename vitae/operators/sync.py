@@ -23,7 +23,7 @@ from vitae.operators.flatten import (
     with_search_text,
 )
 from vitae.operators.keyed import RANGE_WIDTH, after_state
-from vitae.schema import FLAT_COLUMNS, PROFILE_COLUMNS, STORED_COLUMNS
+from vitae.schema import FLAT_COLUMNS, LEXEME_COUNTS, PROFILE_COLUMNS, STORED_COLUMNS
 
 KEY = "original_id"
 FIELD_COLUMNS = [name for name, _, _ in IDENTITY_FIELDS] + [
@@ -226,6 +226,7 @@ def apply_changes(stored: DataFrame, applied: DataFrame, classified: DataFrame)
         KEY,
         *[F.lit(None).cast("string").alias(c) for c in FIELD_COLUMNS + ["full_jsonb"]],
         F.lit(None).cast("array<string>").alias("search_text"),
+        F.lit(None).cast("array<int>").alias(LEXEME_COUNTS),
         F.lit(None).cast("string").alias("label"),
         F.lit(None).cast("timestamp").alias("created_at"),
         F.lit(None).cast("timestamp").alias("last_updated"),
@@ -244,9 +245,10 @@ def visible(stored: DataFrame) -> DataFrame:
 
 
 def as_stored(flat: DataFrame, seq: int = -1) -> DataFrame:
-    """A flat table as stored rows at log position ``seq``."""
-    return flat.select(FLAT_COLUMNS).withColumn("_seq", F.lit(seq).cast("bigint")).withColumn(
-        "_deleted", F.lit(False)
+    """A flat table as stored rows at log position ``seq``; lexemes without counts are built anew."""
+    counted = flat if LEXEME_COUNTS in flat.columns else with_search_text(flat)
+    return counted.select(
+        *FLAT_COLUMNS, LEXEME_COUNTS, F.lit(seq).cast("bigint").alias("_seq"), F.lit(False).alias("_deleted")
     )
 
 

@@ -15,8 +15,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from vitae.operators.flatten import flatten_rows, rows_where, with_search_text
-from vitae.operators.sync import FIELD_COLUMNS, KEY, as_stored, dedupe_rows, upsert_columns, visible
-from vitae.schema import FLAT_COLUMNS
+from vitae.operators.sync import FIELD_COLUMNS, KEY, as_stored, dedupe_rows, upsert_columns
+from vitae.schema import FLAT_COLUMNS, LEXEME_COUNTS
+
+WRITTEN_COLUMNS = FLAT_COLUMNS + [LEXEME_COUNTS]
+
 
 def quarantined(rows: DataFrame) -> DataFrame:
     """Eligible rows that fail to flatten, with the reason."""
@@ -40,7 +43,7 @@ def incoming_rows(rows: DataFrame, now: dt.datetime) -> DataFrame:
         F.lit(now).cast("timestamp").alias("created_at"),
         F.lit(now).cast("timestamp").alias("last_updated"),
     )
-    return with_search_text(flat).select(FLAT_COLUMNS)
+    return with_search_text(flat).select(WRITTEN_COLUMNS)
 
 
 def backfill(
@@ -50,9 +53,9 @@ def backfill(
     with_labels: bool = False,
     rows: DataFrame | None = None,
 ) -> tuple[DataFrame, DataFrame]:
-    """The flat table after a backfill of ``src``, and the quarantined rows.
+    """The flat table after a backfill of ``src``, with lexeme counts, and the quarantined rows.
 
-    ``target`` is the current flat table (visible rows); ``None`` means empty.
+    ``target`` holds the current live rows with their lexeme counts; ``None`` means empty.
     Incoming ids overwrite every column but ``label`` (and ``created_at``,
     which keeps the time the row was first written); new ids get a NULL label
     unless ``with_labels`` copies the source row's label.  ``rows`` may pass
@@ -64,13 +67,13 @@ def backfill(
         incoming = incoming.withColumn("label", F.lit(None).cast("string"))
     if target is None:
         return incoming, quarantined(rows)
-    listed = [c for c in FLAT_COLUMNS if c not in (KEY, "created_at") and (with_labels or c != "label")]
-    merged = upsert_columns(target.select(FLAT_COLUMNS), incoming, listed + ["created_at"])
+    listed = [c for c in WRITTEN_COLUMNS if c not in (KEY, "created_at") and (with_labels or c != "label")]
+    merged = upsert_columns(target.select(WRITTEN_COLUMNS), incoming, listed + ["created_at"])
     kept_created = target.select(KEY, F.col("created_at").alias("_old_created"))
     merged = merged.join(kept_created, KEY, "left").withColumn(
         "created_at", F.coalesce("_old_created", "created_at")
     ).drop("_old_created")
-    return merged.select(FLAT_COLUMNS), quarantined(rows)
+    return merged.select(WRITTEN_COLUMNS), quarantined(rows)
 
 
 def backfill_stored(
@@ -82,7 +85,7 @@ def backfill_stored(
     rows: DataFrame | None = None,
 ) -> tuple[DataFrame, DataFrame]:
     """``backfill`` over a stored table; rows it brings are stamped with ``seq``."""
-    target = None if stored is None else visible(stored)
+    target = None if stored is None else stored.filter(~F.col("_deleted"))
     flat, rejects = backfill(src, now, target, with_labels, rows)
     return as_stored(flat, seq), rejects
 

@@ -62,6 +62,6 @@ def ingest_files(store: ProfileStore, tables: FileLoadTables, files: DataFrame,
     synced = classified.filter(F.col("outcome") == sy.SYNCED).groupBy(sy.KEY).agg(F.max("ts").alias("ts"))
     # The time of the file numbers the write, so a retry gives the same job ids.
     jobs = synced.withColumn("seq", F.unix_micros("ts"))
-    store.publish_jobs(qu.enqueue_vectorization(jobs, "file"), f"files-{batch_id}")
+    store.publish_jobs(qu.enqueue_vectorization(jobs, qu.FILE), f"files-{batch_id}")
     store.quarantine.write(classified.filter(F.col("outcome") == sy.FAILED), f"files-{batch_id}")
     tables.write(fresh, batch_id)

@@ -38,7 +38,7 @@ def changes(spark: SparkSession, folder: str) -> DataFrame:
 def flat_table(spark: SparkSession, folder: str) -> DataFrame:
     """The labelled backfill of the source table (no write)."""
     flat, _ = backfill(source(spark, folder), BACKFILL_TIME, with_labels=True)
-    return flat
+    return flat.select(sy.FLAT_COLUMNS)
 
 
 # -- flattening ---------------------------------------------------------------
@@ -228,6 +228,12 @@ def search_profiles_job(spark: SparkSession, folder: str, query: str = TEXT_QUER
     return se.search_profiles(flat_table(spark, folder), terms).select(sy.KEY)
 
 
+def search_profiles_ranked_job(spark: SparkSession, folder: str, query: str = TEXT_QUERY) -> DataFrame:
+    """Searches a stored table, whose rows keep their lexeme counts."""
+    stored = flat_store(spark, folder, "ranked").stored().filter(~F.col("_deleted"))
+    return se.search_profiles_ranked(stored, se.analyse_query(spark, query))
+
+
 def search_skills_job(spark: SparkSession, folder: str, query: str = SKILLS_QUERY) -> DataFrame:
     terms = se.analyse_query(spark, query)
     return se.search_skills(flat_table(spark, folder), terms).select(sy.KEY)
@@ -273,11 +279,11 @@ def _store(spark: SparkSession, name: str):
 
 
 def flat_store(spark: SparkSession, folder: str, name: str = "flat"):
-    """A fresh store holding the labelled backfill of the folder's source."""
+    """A fresh store holding the labelled backfill of the folder's source, its rows not queued."""
     from vitae.plans.sync import run_backfill
 
     store = _store(spark, name)
-    run_backfill(store, source(spark, folder), BACKFILL_TIME, with_labels=True)
+    run_backfill(store, source(spark, folder), BACKFILL_TIME, with_labels=True, queue_jobs=False)
     return store
 
 
@@ -397,7 +403,7 @@ def _queued(spark: SparkSession, folder: str):
 
 
 def enqueue_vectorization_job(spark: SparkSession, folder: str) -> DataFrame:
-    return _queued(spark, folder).queue.read()
+    return _queued(spark, folder).queue.read().drop("writer")
 
 
 def vectorization_log_job(spark: SparkSession, folder: str) -> DataFrame:

@@ -16,9 +16,11 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from vitae import schema
+from vitae.operators import queue as qu
 from vitae.operators import snapshots as sn
 from vitae.operators import sync as sy
-from vitae.plans.sync import ProfileStore
+from vitae.plans.sync import ProfileStore, run_name
+from vitae.session import checkpoint_dir
 
 RESTORE_RESULT = T.StructType(
     [
@@ -42,8 +44,16 @@ def take_snapshot(store: ProfileStore, snapshots: sn.SnapshotStore, now: dt.date
     return snapshots.create(store.stored(), now, log_position(store))
 
 
-def restore_snapshot(store: ProfileStore, snapshots: sn.SnapshotStore, name: str) -> DataFrame:
-    """Replaces the table with snapshot ``name``; fails before any change if unknown."""
+def restore_snapshot(
+    store: ProfileStore, snapshots: sn.SnapshotStore, name: str, now: dt.datetime | None = None, run: str | None = None
+) -> DataFrame:
+    """Replaces the table with snapshot ``name``; fails before any change if unknown.
+
+    Every restored row queues one embedding job, at the time ``now`` (by default the
+    current one).  A retry under the same ``run`` name repeats nothing that was already written.
+    """
+    checkpoint_dir(store.spark)
+    run = run_name(run)
     entry = snapshots.entries().filter(F.col("snapshot_name") == name).first()
     if entry is None:
         raise sn.SnapshotError(f"snapshot {name} does not exist")
@@ -52,8 +62,10 @@ def restore_snapshot(store: ProfileStore, snapshots: sn.SnapshotStore, name: str
     if "_seq" not in rows.columns:  # a snapshot of a plain flat table
         position = entry["log_position"] if entry["log_position"] is not None else -1
         rows = sy.as_stored(sn.restorable(rows), position)
-    version = store.flat.write(rows.select(schema.STORED_COLUMNS))
-    restored = sy.visible(store.flat.read(version)).count()
+    version = store.write_run(rows.select(schema.STORED_COLUMNS), f"restore-{run}")
+    live = sy.visible(store.flat.read(version))
+    store.queue_rows(live.select(sy.KEY), qu.RESTORE, run, version, now or dt.datetime.now(dt.timezone.utc))
+    restored = live.count()
     message = f"Restored {restored} records from {name} (previous count: {previous})"
     return store.spark.createDataFrame([(name, restored, previous, message)], RESTORE_RESULT)
 

@@ -10,6 +10,7 @@ id, so a retried batch replaces its own rows instead of adding copies.
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -22,6 +23,7 @@ from vitae.operators.flatten import flatten_rows
 from vitae.operators.keyed import RANGE_WIDTH
 from vitae.plans.backfill import backfill_counts, backfill_stored
 from vitae.session import checkpoint_dir, configure
+from vitae.sources.exports import imported_rows, read_csv
 from vitae.sources.store import BatchTable, BucketedTable
 
 OUTCOMES = T.StructType(
@@ -103,6 +105,18 @@ class ProfileStore:
         self.outcomes.write(sy.sync_outcomes(classified), batch_id)
         self.dead_letters.write(classified.filter(F.col("outcome") == sy.FAILED), batch_id)
 
+    def write_run(self, rows: DataFrame, name: str) -> int:
+        """Writes the whole table as the version of a named run, once however often it is tried."""
+        version = self.flat.version_tagged(name)
+        return self.flat.write(rows, tag=name) if version is None else version
+
+    def queue_rows(self, written: DataFrame, kind: str, run: str, version: int, now: dt.datetime) -> None:
+        """Queues one embedding job per row that a bulk write has written."""
+        numbered = written.select(
+            sy.KEY, F.lit(version).cast("bigint").alias("seq"), F.lit(now).cast("timestamp").alias("ts")
+        )
+        self.publish_jobs(qu.enqueue_vectorization(numbered, kind, run), f"{kind}-{run}")
+
     def publish_jobs(self, queue: DataFrame, batch_id: str) -> DataFrame:
         """Appends jobs not queued before, with their log lines and messages."""
         fresh = qu.new_jobs(queue, self.queue.read()).checkpoint(eager=True)
@@ -113,6 +127,23 @@ class ProfileStore:
         return fresh
 
 
+def run_name(run: str | None) -> str:
+    """The given name of a bulk write's run, or a new one."""
+    return run or uuid.uuid4().hex
+
+
+def merged_rows(current: DataFrame, new: DataFrame) -> DataFrame:
+    """The stored rows after ``new`` ones are written over or beside ``current`` ones.
+
+    A row keeps the position of the last change applied to its key, so an older
+    change can't undo it.  Tombstones and rows not written again are carried over.
+    """
+    carried = current.join(new.select(sy.KEY), sy.KEY, "left_anti")
+    positions = current.select(sy.KEY, F.col("_seq").alias("_position"))
+    placed = new.join(positions, sy.KEY, "left").withColumn("_seq", F.greatest("_seq", "_position"))
+    return carried.unionByName(placed.drop("_position"))
+
+
 def run_backfill(
     store: ProfileStore,
     src: DataFrame,
@@ -120,28 +151,47 @@ def run_backfill(
     with_labels: bool = False,
     replace: bool = False,
     seq: int = -1,
+    run: str | None = None,
+    queue_jobs: bool = True,
 ) -> int:
     """Backfills ``src`` into the store as one new complete version.
 
     ``replace`` starts from an empty table (a full refresh); readers see the
     old version until the new one is committed.  Failing documents go to the
-    quarantine table with their reason.
+    quarantine table with their reason.  Every written row queues one embedding job,
+    unless ``queue_jobs`` is false.  A retry under the same ``run`` name repeats nothing
+    that was already written.
     """
+    run = run_name(run)
     checkpoint_dir(store.spark)
     current = None if replace or not store.flat.exists() else store.stored()
     # The table and the quarantine both come from one parse of the source, kept in the shared folder.
     rows = flatten_rows(src).checkpoint(eager=True)
     new, rejects = backfill_stored(src, now, current, with_labels, seq, rows)
     if current is not None:
-        # Tombstones and rows the backfill does not bring are carried over.
-        carried = current.join(new.select(sy.KEY), sy.KEY, "left_anti")
-        # A row keeps the position of the last change applied to it, so an older change can't undo it.
-        positions = current.select(sy.KEY, F.col("_seq").alias("_position"))
-        new = new.join(positions, sy.KEY, "left").withColumn("_seq", F.greatest("_seq", "_position"))
-        new = carried.unionByName(new.drop("_position"))
-    version = store.flat.write(new)
-    store.quarantine.write(rejects, f"backfill-{version}")
-    store.reports.write(backfill_counts(src, store.read()), f"backfill-{version}")
+        new = merged_rows(current, new)
+    version = store.write_run(new, f"backfill-{run}")
+    store.quarantine.write(rejects, f"backfill-{run}")
+    store.reports.write(backfill_counts(src, store.read()), f"backfill-{run}")
+    if queue_jobs:
+        written = rows.filter(F.col("_eligible") & ~F.col("_failed")).select(sy.KEY).distinct()
+        store.queue_rows(written, qu.BACKFILL, run, version, now)
+    return version
+
+
+def run_import(store: ProfileStore, path: str, now: dt.datetime, run: str | None = None) -> int:
+    """Appends a CSV export to the store's table and queues one embedding job per row.
+
+    Fails before any write when the files hold an id twice or one the table already
+    has.  A retry under the same ``run`` name repeats nothing that was already written.
+    """
+    checkpoint_dir(store.spark)
+    run = run_name(run)
+    version = store.flat.version_tagged(f"import-{run}")
+    if version is None:
+        new = sy.as_stored(imported_rows(store.spark, path, store.read()))
+        version = store.write_run(merged_rows(store.stored(), new), f"import-{run}")
+    store.queue_rows(read_csv(store.spark, path).select(sy.KEY), qu.IMPORT, run, version, now)
     return version
 
 
@@ -218,7 +268,7 @@ def run_relabel(store: ProfileStore, requests: DataFrame, now: dt.datetime) -> i
     base = store.flat.latest()
     stored = store.flat.read(base, buckets=touched)
     live = stored.filter(~F.col("_deleted"))
-    relabeled = sy.relabel_profiles(live.select(schema.FLAT_COLUMNS + ["_seq"]), requests).checkpoint(eager=True)
+    relabeled = sy.relabel_profiles(live.drop("_deleted"), requests).checkpoint(eager=True)
     carried = stored.filter("_deleted").select(schema.STORED_COLUMNS)
     rows = relabeled.drop("_relabeled").withColumn("_deleted", F.lit(False))
     version = store.flat.write(
@@ -226,5 +276,5 @@ def run_relabel(store: ProfileStore, requests: DataFrame, now: dt.datetime) -> i
     )
     reached = relabeled.filter("_relabeled").join(wanted, sy.KEY)
     jobs = reached.select(sy.KEY, F.col("request_id").alias("seq"), F.lit(now).cast("timestamp").alias("ts"))
-    store.publish_jobs(qu.enqueue_vectorization(jobs, "relabel"), f"relabel-{version}")
+    store.publish_jobs(qu.enqueue_vectorization(jobs, qu.RELABEL), f"relabel-{version}")
     return version

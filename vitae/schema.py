@@ -78,9 +78,10 @@ FLAT_TEXT_COLUMNS = [
 ]
 PROFILE_COLUMNS = FLAT_TEXT_COLUMNS + ["search_text", "label"]
 FLAT_COLUMNS = PROFILE_COLUMNS + ["created_at", "last_updated"]
-# Bookkeeping kept in stored versions: the last applied change position and
-# delete tombstones, both hidden from readers.
-STORED_COLUMNS = FLAT_COLUMNS + ["_seq", "_deleted"]
+# Kept in stored versions and hidden from readers: how often each lexeme of search_text
+# occurs in the document, the last applied change position, and delete tombstones.
+LEXEME_COUNTS = "_lexeme_counts"
+STORED_COLUMNS = FLAT_COLUMNS + [LEXEME_COUNTS, "_seq", "_deleted"]
 
 FLAT = T.StructType(
     [T.StructField(c, T.StringType()) for c in FLAT_TEXT_COLUMNS]
@@ -94,12 +95,17 @@ FLAT = T.StructType(
 
 STORED = T.StructType(
     FLAT.fields
-    + [T.StructField("_seq", T.LongType()), T.StructField("_deleted", T.BooleanType())]
+    + [
+        T.StructField(LEXEME_COUNTS, T.ArrayType(T.IntegerType())),
+        T.StructField("_seq", T.LongType()),
+        T.StructField("_deleted", T.BooleanType()),
+    ]
 )
 
 QUEUE = T.StructType(
     [
         T.StructField("id", T.StringType()),
+        T.StructField("writer", T.StringType()),
         T.StructField("profile_id", T.StringType()),
         T.StructField("seq", T.LongType()),
         T.StructField("status", T.StringType()),

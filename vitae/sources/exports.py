@@ -62,6 +62,15 @@ def read_csv(spark: SparkSession, path: str) -> DataFrame:
 def import_csv(spark: SparkSession, path: str, target: DataFrame) -> DataFrame:
     """The target with a CSV export appended, search text recomputed.
 
+    Fails like ``imported_rows``.
+    """
+    imported = imported_rows(spark, path, target)
+    return target.select(schema.FLAT_COLUMNS).unionByName(imported.select(schema.FLAT_COLUMNS))
+
+
+def imported_rows(spark: SparkSession, path: str, target: DataFrame) -> DataFrame:
+    """The rows of a CSV export to be appended to the target, search text recomputed.
+
     The whole load fails, before anything is written, when the files hold an
     original_id twice or one the target already has.
     """
@@ -74,8 +83,7 @@ def import_csv(spark: SparkSession, path: str, target: DataFrame) -> DataFrame:
     )
     if clashes.limit(1).count():
         raise DuplicateKeyError("import holds an original_id twice or one the table already has")
-    imported = with_search_text(rows.select(*[c for c in CSV_COLUMNS if c not in ("created_at", "last_updated")], "created_at", "last_updated"))
-    return target.select(schema.FLAT_COLUMNS).unionByName(imported.select(schema.FLAT_COLUMNS))
+    return with_search_text(rows)
 
 
 def export_json(flat: DataFrame, path: str) -> int:
