@@ -40,6 +40,14 @@ def test_held_out_rows_are_told_apart(spark, score, spoil, column):
     assert right / len(held_out) > 0.97
 
 
+def test_toxic_texts_are_found_when_few_are_confirmed_and_none_is_called_harmless(spark):
+    docs, labels, bad = labelled(spark, insult, "toxic")
+    rows = score_toxicity(docs, labels.filter("toxic = 1 and doc_id % 32 < 16")).collect()
+    held_out = [r for r in rows if r.held_out and r.doc_id < 900]
+    right = sum((r.predicted == 1) == (r.doc_id in bad) for r in held_out)
+    assert right / len(held_out) > 0.9
+
+
 def test_toxic_rows_go_and_others_stay_as_they_are(spark):
     docs, labels, bad = labelled(spark, insult, "toxic")
     kept = without_toxic(docs, labels)

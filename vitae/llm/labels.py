@@ -1,4 +1,4 @@
-"""Which labelled documents a classifier may learn from."""
+"""Which documents a classifier may learn from."""
 
 from __future__ import annotations
 
@@ -28,3 +28,17 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, name: str, rows: int = S
     chosen = known.orderBy(F.xxhash64("doc_id"), "doc_id").limit(rows)
     # At most ``rows`` pairs of numbers, so they can travel to the documents.
     return docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
+
+
+def document_sample(docs: DataFrame, rows: int = SAMPLE_ROWS) -> DataFrame:
+    """``doc_id`` and ``text`` of at most ``rows`` documents that aren't held out, whatever their label.
+
+    The sample is a fixed random one: the documents whose hash is below a limit.  Rows that
+    are equal in id and text count as one document.
+    """
+    drawn = docs.select("doc_id", "text").filter(~is_held_out("doc_id"))
+    drawn = drawn.withColumn("draw", F.xxhash64("doc_id", "text"))
+    n = drawn.agg(F.approx_count_distinct("draw", 0.01)).first()[0]
+    if n > 0.9 * rows:  # a tenth below the bound, so that neither chance nor the estimate passes it
+        drawn = drawn.filter(F.col("draw") < int((0.9 * rows / n - 0.5) * 2**64))
+    return drawn.dropDuplicates(["draw"]).drop("draw")
