@@ -6,6 +6,7 @@ import numpy as np
 import pytest
 
 from tests.llm.samples import ODD_TEXTS, documents, prose
+from vitae.llm.labels import labelled_sample
 from vitae.llm.quality_classifier import isotonic, score_quality
 from vitae.llm.toxicity import score_toxicity, without_toxic
 
@@ -56,6 +57,12 @@ def test_toxic_rows_go_and_others_stay_as_they_are(spark):
     assert len(ids & bad) < 10 and len(ids) > 0.97 * (docs.count() - len(bad))
 
 
+def test_a_repeated_id_is_learned_once(spark):
+    docs = spark.createDataFrame([(1, "b"), (1, "a"), (1, "a"), (7, "c"), (8, None)] * 9, "doc_id long, text string")
+    labels = spark.createDataFrame([(1, 1), (7, 0), (8, 0)], "doc_id long, toxic int")
+    assert sorted(map(tuple, labelled_sample(docs, labels, "toxic").collect())) == [(1, "a", 1), (7, "c", 0), (8, None, 0)]
+
+
 @pytest.mark.parametrize("score", [score_toxicity, score_quality])
 def test_without_labels_or_documents(spark, score):
     none = spark.createDataFrame([], "doc_id long, toxic int, quality int")

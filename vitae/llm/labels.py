@@ -21,13 +21,15 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, name: str, rows: int = S
 
     ``name`` is the column of ``labels`` to learn.  The sample is a fixed random one: those
     ids whose hash is smallest.  Documents with conflicting labels take the larger one.
+    Of rows with the same id, the first in the order of texts stands for all.
     """
     known = labels.select("doc_id", F.col(name).cast("int").alias("label"))
     known = known.filter(F.col("doc_id").isNotNull() & F.col("label").isNotNull() & ~is_held_out("doc_id"))
     known = known.groupBy("doc_id").agg(F.max("label").alias("label"))
     chosen = known.orderBy(F.xxhash64("doc_id"), "doc_id").limit(rows)
     # At most ``rows`` pairs of numbers, so they can travel to the documents.
-    return docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
+    texts = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
+    return texts.groupBy("doc_id", "label").agg(F.min("text").alias("text")).select("doc_id", "text", "label")
 
 
 def document_sample(docs: DataFrame, rows: int = SAMPLE_ROWS) -> DataFrame:
