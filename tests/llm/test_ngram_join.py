@@ -79,3 +79,11 @@ def test_one_document_of_each_group_stays(spark):
     kept = without_near_copies(docs)
     assert kept.schema == docs.schema
     assert sorted(r.doc_id for r in kept.collect()) == [0, 1, *range(2, 42, 4), *range(42, 47)]
+
+
+def test_one_of_repeated_rows_stays(spark):
+    text, other = prose(1, 30), prose(2, 30)
+    rows = [(5, text), (5, text), (9, text), (9, text), *[(None, other)] * 20, (7, None), (7, None), (None, ""), (None, "")]
+    kept = without_near_copies(spark.createDataFrame(rows, "doc_id long, text string").repartition(4))
+    expected = [(5, text), (None, other), (7, None), (7, None), (None, ""), (None, "")]
+    assert sorted(map(str, map(tuple, kept.collect()))) == sorted(map(str, expected))

@@ -325,13 +325,22 @@ def link_documents(docs: DataFrame) -> DataFrame:
 
 
 def without_near_copies(docs: DataFrame) -> DataFrame:
-    """The rows of ``docs`` that come first in their component, all columns unchanged.
+    """One row of each component of ``docs``, the first by id, all columns unchanged.
 
-    Documents without words are in no component and stay.  So do rows that equal the
-    first one in id and text.
+    Of rows that are equal in id and text, any one stands for all.  Documents without words
+    are in no component and stay.
     """
-    others = grouped_documents(docs).filter("row != first_row").select(F.col("row").alias("other")).distinct()
-    return docs.join(others, row_key() == F.col("other"), "left_anti")
+    spark, folder = docs.sparkSession, work_dir(docs.sparkSession, "near-copies")
+    rows = grouped_documents(docs).filter("first_row is not null")
+    rows = rows.groupBy(F.col("row").alias("found"), F.expr("row = first_row").alias("is_first")).count()
+    rows.filter("not is_first or count > 1").write.parquet(folder)
+    rows = spark.read.parquet(folder)
+    kept = docs.join(rows, row_key() == F.col("found"), "left_anti")
+    repeated = rows.filter("is_first")
+    if repeated.isEmpty():  # as a rule; it saves a second pass over the texts
+        return kept
+    again = docs.join(repeated, row_key() == F.col("found"), "left_semi")
+    return kept.unionByName(again.dropDuplicates(["doc_id", "text"]))
 
 
 def document_components(spark: SparkSession, folder: str) -> DataFrame:
