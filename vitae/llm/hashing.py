@@ -84,11 +84,12 @@ class Words:
         return hashes
 
 
-def split_words(texts: pa.Array, fold: bool = True, letters_only: bool = False) -> Words:
+def split_words(texts: pa.Array, fold: bool = True, letters_only: bool = False, stops: bytes = b"") -> Words:
     """The words of each text; null texts have none.
 
     ``fold`` turns the letters A to Z into lower case.  ``letters_only`` also breaks
-    words at every ASCII character that isn't a letter; it needs ``fold``.
+    words at every ASCII character that isn't a letter; it needs ``fold``.  ``stops`` are
+    more ASCII characters that break words.
     """
     raw, offsets = text_bytes(texts)
     n = len(raw)
@@ -100,6 +101,8 @@ def split_words(texts: pa.Array, fold: bool = True, letters_only: bool = False)
         inside = ((data[:n] - np.uint8(97)) < 26) | (data[:n] > 127)
     else:
         inside = ((data[:n] - np.uint8(9)) > 4) & (data[:n] != 32)
+        for stop in stops:
+            inside &= data[:n] != stop
     first, last = inside.copy(), inside.copy()
     first[1:] &= ~inside[:-1]
     last[:-1] &= ~inside[1:]
