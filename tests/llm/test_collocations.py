@@ -49,7 +49,7 @@ def corpus():
     return rows
 
 
-@pytest.mark.parametrize("size, reported, mask", [(portions.SIZE, 2000, None), (4_000, 25, 0xFFF)])
+@pytest.mark.parametrize("size, reported, mask", [(portions.SIZE, 2000, None), (4_000, 25, 1 << 12)])
 def test_equals_a_plain_count(spark, monkeypatch, size, reported, mask):
     """The second run has many portions, a short report and fingerprints that collide."""
     monkeypatch.setattr(collocations, "REPORTED", reported)
@@ -59,7 +59,7 @@ def test_equals_a_plain_count(spark, monkeypatch, size, reported, mask):
 
         def weak(self, n, base):
             starts, prints = exact(self, n, base)
-            return starts, prints & np.uint64(mask) if base == collocations.BASES[0] else prints
+            return starts, prints % np.uint64(mask) if base == collocations.BASES[0] else prints
 
         monkeypatch.setattr(collocations.Phrases, "prints", weak)
     rows = corpus()

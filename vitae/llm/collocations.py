@@ -6,9 +6,9 @@ distinct fingerprints and keeps a pointer to one occurrence.  The shuffle adds t
 up, and only phrases that turn out frequent are read from their text.
 
 Within a portion, phrases with equal fingerprints are compared by their words.  Between
-portions, a second fingerprint tells different phrases apart: it chooses the bucket, so it
-counts for more the larger the corpus is.  A phrase that a third of all texts hold arrives
-once from each portion.
+portions, a second fingerprint tells different phrases apart.  It also chooses the bucket,
+so it counts for more the larger the corpus is.  A phrase that a third of all texts hold
+arrives once from each portion.
 """
 
 from __future__ import annotations
@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from vitae.llm.hashing import STEP, Words, mix, split_words, text_bytes
-from vitae.llm.portions import answer, one_task_each, packed_by, read_portion, write_portions
+from vitae.llm.portions import answer, one_task_each, packed_by, read_portion, unpacked, write_portions
 from vitae.session import work_dir
 
 STOPS = b".,;:!?"  #: end a phrase, as the line ends U+000A to U+000D do
@@ -36,8 +36,8 @@ SALTS = 64
 NO_LANGUAGE = "und"
 #: Odd numbers, so they have an inverse among the 64-bit numbers.
 BASES = (STEP, np.uint64(0xD6E8FEB86659FD93))
-#: What a portion reports of each phrase, beside its fingerprint.
-COLUMNS = {"prints": np.uint64, "checks": np.uint16, "counts": np.uint32, "places": np.uint32}
+#: What a portion reports of each phrase; the check is a part of a second fingerprint.
+COLUMNS = {"prints": np.uint64, "checks": np.uint16, "counts": np.uint32, "place_steps": np.uint32}
 
 
 @dataclass
@@ -116,34 +116,32 @@ def count_phrases(portions: DataFrame, buckets: int) -> DataFrame:
                 phrases = read_phrases(path)
                 for size in range(LONGEST + 1):
                     starts, prints = phrases.prints(size, BASES[0])
-                    _, others = phrases.prints(size, BASES[1])
-                    checks = others.astype(np.uint16)
                     order = np.argsort(prints, kind="stable")
                     new, spelled = changes([prints], order), phrases.spelled(starts, size)
                     if (changes(spelled, order) & ~new).any():  # different phrases collide
                         order = np.lexsort((*spelled, prints))
                         new = changes([prints, *spelled], order)
                     counts = np.diff(np.append(np.flatnonzero(new), len(order)))
-                    firsts = order[new]
-                    bucket = ((others[firsts] >> np.uint64(32)) * np.uint64(buckets)) >> np.uint64(32)
-                    values = {"prints": prints[firsts], "checks": checks[firsts], "counts": counts, "places": starts[firsts]}
-                    values = {name: v.astype(COLUMNS[name]) for name, v in values.items()}
-                    rows = packed_by("bucket", bucket.astype(np.int64), **values)
+                    place = np.argsort(order[new])
+                    firsts, counts = order[new][place], counts[place]
+                    others = phrases.prints(size, BASES[1])[1][firsts]
+                    bucket = (((others >> np.uint64(32)) * np.uint64(buckets)) >> np.uint64(32)).astype(np.int64)
+                    columns = prints[firsts], others, counts, starts[firsts]
+                    columns = {name: v.astype(COLUMNS[name]) for name, v in zip(COLUMNS, columns, strict=True)}
+                    rows = packed_by("bucket", bucket, **columns)
                     for name, value in (("size", size), ("portion", portion)):
                         rows = rows.append_column(name, pa.array(np.full(len(rows), value), "int64"))
-                    yield from rows.select(["bucket", "size", "portion", *COLUMNS]).to_batches()
+                    yield from rows.to_batches()
 
-    schema = "bucket long, size long, portion long, " + ", ".join(f"{name} binary" for name in COLUMNS)
+    schema = ", ".join(["bucket long", *(f"{name} binary" for name in COLUMNS), "size long", "portion long"])
     return one_task_each(portions).mapInArrow(run, schema)
 
 
 def frequent(table: pa.Table) -> pa.Table:
     """The frequent phrases of one size in a bucket, each with its number and one of its places."""
-    columns = {name: np.frombuffer(b"".join(table[name].to_pylist()), kind) for name, kind in COLUMNS.items()}
-    lengths = [len(v) // 4 for v in table["counts"].to_pylist()]
-    portion = np.repeat(table["portion"].to_numpy(), lengths)
+    columns = unpacked(table, COLUMNS)
     # Any portion may have to look the phrase up, not always the first.
-    turn = mix(columns["prints"] ^ mix(portion.astype(np.uint64)))
+    turn = mix(columns["prints"] ^ mix(columns["portion"].astype(np.uint64)))
     order = np.lexsort((turn, columns["checks"], columns["prints"]))
     starts = np.flatnonzero(changes([columns["prints"], columns["checks"]], order))
     totals = np.add.reduceat(columns["counts"][order].astype(np.int64), starts)
@@ -152,8 +150,8 @@ def frequent(table: pa.Table) -> pa.Table:
     chosen = order[starts[often]]
     return pa.table(
         {
-            "portion": portion[chosen],
-            "place": columns["places"][chosen].astype(np.int64),
+            "portion": columns["portion"][chosen],
+            "place": columns["place_steps"][chosen].astype(np.int64),
             "size": np.full(len(chosen), size),
             "n": totals[often],
         }

@@ -21,33 +21,28 @@ from pyspark.sql import functions as F
 from vitae.llm.hashing import small_batches
 from vitae.llm.token_files import open_folder
 
-SIZE = 1 << 24  #: bytes of text in a portion, about
+SIZE = 1 << 23  #: bytes of text in a portion, about
 
 
 def write_portions(docs: DataFrame, folder: str, size: int = SIZE) -> DataFrame:
-    """Writes ``docs``, which has a column ``text``, to files in ``folder``.
+    """Writes ``docs``, which has a column ``text``, to one file of each task in ``folder``.
 
-    Returns the list of files, ``portion`` (a number) and ``path``.  Files of lost or
-    repeated tasks aren't in the list.
+    Returns the list of portions, ``portion`` (a number) and ``path``, the file and the
+    number of the row group.  Files of lost or repeated tasks aren't in the list.
     """
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        task, done, held, n = TaskContext.get().partitionId(), 0, [], 0
-
-        def write() -> pa.RecordBatch:
-            path = f"{folder}/{task:06d}-{done:04d}-{uuid.uuid4().hex}.parquet"
-            store, name = open_folder(path)
-            pq.write_table(pa.Table.from_batches(held), name, filesystem=store, compression="zstd", use_dictionary=False)
-            return pa.RecordBatch.from_pydict({"portion": [(task << 24) + done], "path": [path]})
-
-        for batch in small_batches(batches, "text"):
-            held.append(batch)
-            n += batch["text"].nbytes
-            if n >= size:
-                yield write()
-                held, n, done = [], 0, done + 1
-        if held:
-            yield write()
+        task, path, groups = TaskContext.get().partitionId(), f"{folder}/{uuid.uuid4().hex}.parquet", 0
+        store, name = open_folder(path)
+        writer = None
+        for table in joined_batches(batches, size):
+            writer = writer or pq.ParquetWriter(name, table.schema, filesystem=store, compression="zstd", use_dictionary=False)
+            writer.write_table(table, row_group_size=len(table))
+            groups += 1
+        if writer:
+            writer.close()
+        numbers, paths = [(task << 24) + i for i in range(groups)], [f"{path}#{i}" for i in range(groups)]
+        yield pa.RecordBatch.from_arrays([pa.array(numbers, "int64"), pa.array(paths, "string")], ["portion", "path"])
 
     store, name = open_folder(folder)
     store.create_dir(name, recursive=True)
@@ -55,9 +50,24 @@ def write_portions(docs: DataFrame, folder: str, size: int = SIZE) -> DataFrame:
     return docs.sparkSession.read.parquet(f"{folder}/list")
 
 
+def joined_batches(batches: Iterable[pa.RecordBatch], size: int) -> Iterator[pa.Table]:
+    """The same rows in tables of about ``size`` bytes of text."""
+    held, n = [], 0
+    for batch in small_batches(batches, "text", size):
+        held.append(batch)
+        n += batch["text"].nbytes
+        if n >= size:
+            yield pa.Table.from_batches(held)
+            held, n = [], 0
+    if held:
+        yield pa.Table.from_batches(held)
+
+
 def read_portion(path: str) -> pa.Table:
+    path, _, group = path.rpartition("#")
     store, name = open_folder(path)
-    return pq.read_table(name, filesystem=store, partitioning=None).combine_chunks()
+    with store.open_input_file(name) as file:
+        return pq.ParquetFile(file).read_row_group(int(group)).combine_chunks()
 
 
 def one_task_each(portions: DataFrame) -> DataFrame:
@@ -81,11 +91,28 @@ def answer(portions: DataFrame, found: DataFrame, run: Callable[[str, pa.Table],
 
 
 def packed_by(name: str, key: np.ndarray, **columns: np.ndarray) -> pa.Table:
-    """Parallel arrays as one row for each value of ``key``, as bytes in their order."""
+    """Parallel arrays as one row for each value of ``key``, as bytes in their order.
+
+    Ascending columns are named ``..._steps`` and held as the steps between their values,
+    which compress well.
+    """
     order = np.argsort(key, kind="stable")
     keys, starts = np.unique(key[order], return_index=True)
     packed = {name: pa.array(keys, "int64")}
     for column, values in columns.items():
         parts = np.split(values[order], starts[1:]) if len(keys) else []
+        if column.endswith("_steps"):
+            parts = [np.diff(part, prepend=part.dtype.type(0)) for part in parts]
         packed[column] = pa.array([part.tobytes() for part in parts], "binary")
     return pa.table(packed)
+
+
+def unpacked(table: pa.Table, kinds: dict[str, type]) -> dict[str, np.ndarray]:
+    """The columns of ``packed_by`` from many rows, and ``portion``, that of each value."""
+    arrays = {}
+    for column, kind in kinds.items():
+        parts = [np.frombuffer(v, kind) for v in table[column].to_pylist()]
+        if column.endswith("_steps"):
+            parts = [part.cumsum(dtype=kind) for part in parts]
+        arrays[column] = np.concatenate([*parts, np.empty(0, kind)])
+    return arrays | {"portion": np.repeat(table["portion"].to_numpy(), [len(part) for part in parts])}

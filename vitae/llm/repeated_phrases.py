@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vitae.llm.hashing import STEP, Words, mix, split_words
-from vitae.llm.portions import answer, one_task_each, packed_by, read_portion, write_portions
+from vitae.llm.portions import answer, one_task_each, packed_by, read_portion, unpacked, write_portions
 from vitae.session import work_dir
 
 WIDTH = 13  #: words in a window
@@ -30,7 +30,9 @@ SEED = WIDTH // 2 + 1  #: words in a pattern; every window of a passage holds a
 BUCKET = 1_000_000  #: windows in a bucket, about
 OTHER_STEP = np.uint64(0xD6E8FEB86659FD93)
 NO_ID = np.iinfo(np.int64).max
-STEPS = {"places": np.uint32, "ids": np.int64}  #: ascending columns, which travel as steps since these compress well
+#: What a portion reports of each window; ``recurs`` tells that one of its own later documents has it too.
+COLUMNS = {"prints": np.uint64, "recurs": np.bool_, "place_steps": np.uint32, "id_steps": np.int64}
+DIGITS = 32  #: letters that spell the number of a word at each of its places
 
 
 def read_sorted(path: str) -> tuple[np.ndarray, pa.Array]:
@@ -41,16 +43,20 @@ def read_sorted(path: str) -> tuple[np.ndarray, pa.Array]:
     return ids[order], rows["text"].combine_chunks().take(pa.array(order))
 
 
-def windows(words: Words, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """First word, fingerprint and a second, independent fingerprint of each window."""
+def window_starts(words: Words) -> np.ndarray:
+    """The first word of each window."""
+    left = np.repeat(words.at[1:], np.diff(words.at)) - np.arange(len(words.starts))  # words up to the end of the text
+    return np.flatnonzero(left >= WIDTH)
+
+
+def window_prints(hashes: np.ndarray, starts: np.ndarray, step: np.uint64 = STEP) -> np.ndarray:
+    """The fingerprint of each window; different steps give independent ones."""
     n = max(len(hashes) - WIDTH + 1, 0)
-    first, second = np.zeros(n, np.uint64), np.zeros(n, np.uint64)
+    prints = np.zeros(n, np.uint64)
     for i in range(WIDTH):
-        first = first * STEP + hashes[i : i + n]
-        second = second * OTHER_STEP + hashes[i : i + n]
-    left = np.repeat(words.at[1:], np.diff(words.at)) - np.arange(len(hashes))  # words up to the end of the text
-    starts = np.flatnonzero(left[:n] >= WIDTH)
-    return starts, mix(first[starts]), mix(second[starts])
+        prints *= step
+        prints += hashes[i : i + n]
+    return mix(prints[starts])
 
 
 def report_windows(portions: DataFrame, buckets: int) -> DataFrame:
@@ -65,62 +71,75 @@ def report_windows(portions: DataFrame, buckets: int) -> DataFrame:
             for portion, path in zip(batch["portion"].to_pylist(), batch["path"].to_pylist(), strict=True):
                 ids, texts = read_sorted(path)
                 words = split_words(texts, fold=False)
-                starts, prints, others = windows(words, words.hashes())
+                hashes, starts = words.hashes(), window_starts(words)
+                prints = window_prints(hashes, starts)
                 order = np.argsort(prints, kind="stable")
                 new = np.ones(len(order), bool)
                 new[1:] = prints[order][1:] != prints[order][:-1]
-                firsts = order[new]
-                lasts = order[np.append(np.flatnonzero(new)[1:], len(order)) - 1] if len(order) else order
+                firsts, lasts = order[new], order[np.roll(new, -1)]
                 owner = ids[words.owners()[starts]]
                 recurs = owner[lasts] > owner[firsts]
                 place = np.argsort(firsts)
                 firsts, recurs = firsts[place], recurs[place]
-                bucket = ((others[firsts] >> np.uint64(32)) * np.uint64(buckets)) >> np.uint64(32)
-                columns = {"prints": prints[firsts], "recurs": recurs}
-                columns |= {"places": starts[firsts].astype(np.uint32), "ids": owner[firsts]}
-                rows = packed_by("bucket", bucket.astype(np.int64), **columns)
-                for name, kind in STEPS.items():
-                    steps = [np.diff(np.frombuffer(v, kind), prepend=kind(0)).tobytes() for v in rows[name].to_pylist()]
-                    rows = rows.drop([name]).append_column(name, pa.array(steps, "binary"))
+                others = window_prints(hashes, starts[firsts], OTHER_STEP)
+                bucket = (((others >> np.uint64(32)) * np.uint64(buckets)) >> np.uint64(32)).astype(np.int64)
+                columns = prints[firsts], recurs, starts[firsts].astype(np.uint32), owner[firsts]
+                rows = packed_by("bucket", bucket, **dict(zip(COLUMNS, columns, strict=True)))
                 rows = rows.append_column("portion", pa.array(np.full(len(rows), portion), "int64"))
-                yield from rows.select(["bucket", "portion", "prints", "recurs", *STEPS]).to_batches()
+                yield from rows.to_batches()
 
-    schema = "bucket long, portion long, prints binary, recurs binary, places binary, ids binary"
+    schema = ", ".join(["bucket long", *(f"{name} binary" for name in COLUMNS), "portion long"])
     return one_task_each(portions).mapInArrow(run, schema)
 
 
 def recurring(table: pa.Table) -> pa.Table:
     """Which windows of a bucket recur, by portion; ``earlier`` where a smaller id has them in another portion."""
-    parts = {name: [np.frombuffer(v, kind).cumsum(dtype=kind) for v in table[name].to_pylist()] for name, kind in STEPS.items()}
-    places, ids = np.concatenate(parts["places"]), np.concatenate(parts["ids"])
-    prints = np.frombuffer(b"".join(table["prints"].to_pylist()), np.uint64)
-    recurs = np.frombuffer(b"".join(table["recurs"].to_pylist()), bool)
-    portion = np.repeat(table["portion"].to_numpy(), [len(p) for p in parts["places"]])
+    columns = unpacked(table, COLUMNS)
+    prints, ids = columns["prints"], columns["id_steps"]
     order = np.lexsort((ids, prints))
     new = np.ones(len(order), bool)
     new[1:] = prints[order][1:] != prints[order][:-1]
     least = np.empty(len(order), np.int64)
     least[order] = np.repeat(ids[order][new], np.diff(np.append(np.flatnonzero(new), len(order))))
     earlier = least < ids
-    wanted = np.flatnonzero(earlier | recurs)
-    return packed_by("portion", portion[wanted], places=places[wanted], earlier=earlier[wanted])
+    wanted = np.flatnonzero(earlier | columns["recurs"])
+    return packed_by("portion", columns["portion"][wanted], places=columns["place_steps"][wanted], earlier=earlier[wanted])
+
+
+def spell(numbers: np.ndarray, places: int) -> str:
+    """Each number as ``places`` letters; no letter stands at two different places."""
+    letters = np.empty((len(numbers), places), np.uint8)
+    for i in range(places):
+        letters[:, i] = numbers // DIGITS**i % DIGITS + i * DIGITS
+    return letters.tobytes().decode("latin-1")
 
 
-def compile_passages(words: np.ndarray, places: np.ndarray) -> ahocorasick.Automaton:
-    """An automaton that knows the passages made up of the windows at ``places``.
+def find_passages(hashes: np.ndarray, places: np.ndarray) -> np.ndarray:
+    """The last word of each piece of a passage, wherever it occurs.
 
-    Its patterns are consecutive pieces of each passage, of so many words that any window
-    holds a whole piece.
+    The passages are made up of the windows that begin at ``places``.  They are cut into
+    consecutive pieces of so many words that every window holds a whole one, and an
+    automaton finds all pieces in one run over the words.  Words are spelled in few
+    letters, since the automaton looks through all letters that can follow.
     """
-    automaton = ahocorasick.Automaton(ahocorasick.STORE_LENGTH, ahocorasick.KEY_SEQUENCE)
     begins = np.flatnonzero(np.diff(places, prepend=-2) > 1)
-    ends = np.append(begins[1:], len(places)) - 1
-    for start, end in zip(places[begins].tolist(), (places[ends] + WIDTH).tolist(), strict=True):
-        passage = tuple(words[start:end].tolist())
-        for at in range(0, len(passage) - SEED + 1, SEED):
-            automaton.add_word(passage[at : at + SEED])
+    ends = places[np.append(begins[1:], len(places)) - 1] + WIDTH
+    inside = np.zeros(len(hashes) + 1, np.int64)
+    inside[places[begins]] += 1
+    np.add.at(inside, ends, -1)
+    known = np.unique(hashes[inside.cumsum()[:-1] > 0])
+    numbers = np.minimum(np.searchsorted(known, hashes), len(known) - 1)
+    numbers = np.where(known[numbers] == hashes, numbers + 1, 0)
+    letters = 1
+    while DIGITS**letters <= len(known):
+        letters += 1
+    text = spell(numbers, letters)
+    automaton = ahocorasick.Automaton(ahocorasick.STORE_LENGTH)
+    for start, end in zip(places[begins].tolist(), ends.tolist(), strict=True):
+        for at in range(start, end - SEED + 1, SEED):
+            automaton.add_word(text[at * letters : (at + SEED) * letters])
     automaton.make_automaton()
-    return automaton
+    return np.fromiter((end for end, _ in automaton.iter(text)), np.int64) // letters
 
 
 def repeated_words(words: Words, ids: np.ndarray, places: np.ndarray, earlier: np.ndarray) -> np.ndarray:
@@ -132,27 +151,23 @@ def repeated_words(words: Words, ids: np.ndarray, places: np.ndarray, earlier: n
     repeated = np.zeros(len(words.starts) + 1, np.int64)
     if not len(places):
         return repeated[:-1] > 0
-    hashes = words.hashes()
-    _, numbers = np.unique(hashes, return_inverse=True)
+    hashes, starts = words.hashes(), window_starts(words)
     order = np.argsort(places)
     places, earlier = places[order].astype(np.int64), earlier[order]
-    automaton = compile_passages(numbers, places)
-    ends = np.fromiter((end for end, _ in automaton.iter(tuple(numbers.tolist()))), np.int64)
+    ends = find_passages(hashes, places)
     # The windows around each piece that was found, then those of them that do recur.
     near = np.zeros(len(hashes) + 1, np.int64)
     np.add.at(near, np.maximum(ends - WIDTH + 1, 0), 1)
     np.add.at(near, ends - SEED + 2, -1)
-    starts, prints, _ = windows(words, hashes)
+    starts = starts[near.cumsum()[starts] > 0]
+    prints, known = window_prints(hashes, starts), window_prints(hashes, places)
+    order = np.argsort(known)
+    at = order[np.minimum(np.searchsorted(known, prints, sorter=order), len(known) - 1)]
+    starts, at = starts[known[at] == prints], at[known[at] == prints]
     owner = ids[words.owners()]
-    known = np.searchsorted(starts, places)
-    by_print = np.argsort(prints[known])
-    known_prints = prints[known][by_print]
-    found = np.flatnonzero(near.cumsum()[starts] > 0)
-    at = np.minimum(np.searchsorted(known_prints, prints[found]), len(known) - 1)
-    found, at = found[known_prints[at] == prints[found]], by_print[at[known_prints[at] == prints[found]]]
-    later = earlier[at] | (owner[starts[found]] > owner[places[at]])
-    np.add.at(repeated, starts[found[later]], 1)
-    np.add.at(repeated, starts[found[later]] + WIDTH, -1)
+    later = earlier[at] | (owner[starts] > owner[places[at]])
+    repeated[starts[later]] += 1
+    repeated[starts[later] + WIDTH] -= 1
     return repeated.cumsum()[:-1] > 0
 
 
