@@ -16,6 +16,7 @@ from __future__ import annotations
 import hashlib
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -40,6 +41,9 @@ BASES = (STEP, np.uint64(0xD6E8FEB86659FD93))
 COLUMNS = {"prints": np.uint64, "checks": np.uint16, "counts": np.uint32, "place_steps": np.uint32}
 
 
+PLACES = {"place_steps": np.uint32, "counts": np.int64}
+
+
 @dataclass
 class Phrases:
     """The words of a portion and what is needed to fingerprint any phrase in them."""
@@ -107,38 +111,43 @@ def read_phrases(path: str, fingerprints: bool = True) -> Phrases:
     return Phrases(words, piece, language, languages.dictionary.to_pylist(), hashes, prefixes)
 
 
-def count_phrases(portions: DataFrame, buckets: int) -> DataFrame:
-    """The distinct phrases of each portion with their number and one place, by size and bucket."""
+def count_phrases(phrases: Phrases, size: int, portion: int, buckets: int, frequent: np.ndarray | None = None) -> pa.Table:
+    """The distinct phrases of one size in a portion with their number and first place, by bucket.
 
-    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for portion, path in zip(batch["portion"].to_pylist(), batch["path"].to_pylist(), strict=True):
-                phrases = read_phrases(path)
-                for size in range(LONGEST + 1):
-                    starts, prints = phrases.prints(size, BASES[0])
-                    order = np.argsort(prints, kind="stable")
-                    new, spelled = changes([prints], order), phrases.spelled(starts, size)
-                    if (changes(spelled, order) & ~new).any():  # different phrases collide
-                        order = np.lexsort((*spelled, prints))
-                        new = changes([prints, *spelled], order)
-                    counts = np.diff(np.append(np.flatnonzero(new), len(order)))
-                    place = np.argsort(order[new])
-                    firsts, counts = order[new][place], counts[place]
-                    others = phrases.prints(size, BASES[1])[1][firsts]
-                    bucket = (((others >> np.uint64(32)) * np.uint64(buckets)) >> np.uint64(32)).astype(np.int64)
-                    columns = prints[firsts], others, counts, starts[firsts]
-                    columns = {name: v.astype(COLUMNS[name]) for name, v in zip(COLUMNS, columns, strict=True)}
-                    rows = packed_by("bucket", bucket, **columns)
-                    for name, value in (("size", size), ("portion", portion)):
-                        rows = rows.append_column(name, pa.array(np.full(len(rows), value), "int64"))
-                    yield from rows.to_batches()
-
-    schema = ", ".join(["bucket long", *(f"{name} binary" for name in COLUMNS), "size long", "portion long"])
-    return one_task_each(portions).mapInArrow(run, schema)
-
-
-def frequent(table: pa.Table) -> pa.Table:
-    """The frequent phrases of one size in a bucket, each with its number and one of its places."""
+    ``frequent`` are the places of those phrases with one word less that may be part of a
+    frequent one, each where the portion has it first.
+    """
+    starts, prints = phrases.prints(size, BASES[0])
+    others = phrases.prints(size, BASES[1])[1]
+    if frequent is not None:
+        parts, part_prints = phrases.prints(size - 1, BASES[0])
+        known = np.isin(part_prints, part_prints[np.searchsorted(parts, frequent)])
+        often = np.zeros(len(phrases.piece) + 1, bool)
+        often[parts[known]] = True
+        kept = often[starts] & often[starts + 1]
+        starts, prints, others = starts[kept], prints[kept], others[kept]
+    order = np.argsort(prints, kind="stable")
+    new, spelled = changes([prints], order), phrases.spelled(starts, size)
+    if (changes(spelled, order) & ~new).any():  # different phrases collide
+        order = np.lexsort((*spelled, prints))
+        new = changes([prints, *spelled], order)
+    counts = np.diff(np.append(np.flatnonzero(new), len(order)))
+    place = np.argsort(order[new])
+    firsts, counts = order[new][place], counts[place]
+    bucket = (((others[firsts] >> np.uint64(32)) * np.uint64(buckets)) >> np.uint64(32)).astype(np.int64)
+    columns = prints[firsts], others[firsts], counts, starts[firsts]
+    columns = {name: v.astype(COLUMNS[name]) for name, v in zip(COLUMNS, columns, strict=True)}
+    rows = packed_by("bucket", bucket, **columns)
+    for name, value in (("size", size), ("portion", portion)):
+        rows = rows.append_column(name, pa.array(np.full(len(rows), value), "int64"))
+    return rows
+
+
+def select_frequent(table: pa.Table) -> pa.Table:
+    """The places of the frequent phrases of one size in a bucket, by portion.
+
+    ``counts`` has the number of a phrase at one of its places and 0 at all others.
+    """
     columns = unpacked(table, COLUMNS)
     # Any portion may have to look the phrase up, not always the first.
     turn = mix(columns["prints"] ^ mix(columns["portion"].astype(np.uint64)))
@@ -147,15 +156,11 @@ def frequent(table: pa.Table) -> pa.Table:
     totals = np.add.reduceat(columns["counts"][order].astype(np.int64), starts)
     size = table["size"][0].as_py()
     often = (totals >= LEAST) | (size == 0)
-    chosen = order[starts[often]]
-    return pa.table(
-        {
-            "portion": columns["portion"][chosen],
-            "place": columns["place_steps"][chosen].astype(np.int64),
-            "size": np.full(len(chosen), size),
-            "n": totals[often],
-        }
-    )
+    counts = np.zeros(len(order), np.int64)
+    counts[order[starts]] = totals
+    found = np.sort(order[np.repeat(often, np.diff(np.append(starts, len(order))))])
+    rows = packed_by("portion", columns["portion"][found], place_steps=columns["place_steps"][found], counts=counts[found])
+    return rows.append_column("size", pa.array(np.full(len(rows), size), "int64"))
 
 
 def frequent_phrases(docs: DataFrame) -> DataFrame:
@@ -167,20 +172,49 @@ def frequent_phrases(docs: DataFrame) -> DataFrame:
     folder = work_dir(docs.sparkSession, "phrases")
     portions = write_portions(docs.select(language, "text"), folder)
     n_words = int((docs.agg(F.sum(F.length("text"))).first()[0] or 0) / 6)
-    counted = count_phrases(portions, max(64, 2 * n_words // BUCKET))
-    found = counted.groupBy("bucket", "size").applyInArrow(frequent, "portion long, place long, size long, n long")
+    buckets = max(64, 2 * n_words // BUCKET)
+    counted = ", ".join(["bucket long", *(f"{name} binary" for name in COLUMNS), "size long", "portion long"])
+
+    def count_short(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for portion, path in zip(batch["portion"].to_pylist(), batch["path"].to_pylist(), strict=True):
+                phrases = read_phrases(path)
+                for size in range(3):
+                    yield from count_phrases(phrases, size, portion, buckets).to_batches()
+
+    def keep_frequent(rows: DataFrame, name: str) -> DataFrame:
+        found = rows.groupBy("bucket", "size").applyInArrow(
+            select_frequent, "portion long, place_steps binary, counts binary, size long"
+        )
+        found.write.parquet(f"{folder}/{name}")
+        return docs.sparkSession.read.parquet(f"{folder}/{name}")
+
+    # A phrase can only be frequent if both phrases with one word less in it are.
+    levels = [keep_frequent(one_task_each(portions).mapInArrow(count_short, counted), "short")]
+    for size in range(3, LONGEST + 1):
+
+        def count_long(portion: int, path: str, rows: pa.Table, size: int = size) -> pa.Table:
+            frequent = unpacked(rows, PLACES)["place_steps"]
+            return count_phrases(read_phrases(path), size, portion, buckets, frequent)
+
+        shorter = levels[-1].filter(F.col("size") == size - 1)
+        levels.append(keep_frequent(answer(portions, shorter, count_long, counted), f"size-{size}"))
 
-    def spell(path: str, rows: pa.Table) -> pa.Table:
+    def spell(portion: int, path: str, rows: pa.Table) -> pa.Table:
         phrases = read_phrases(path, fingerprints=False)
         starts, ends = phrases.words.starts, phrases.words.starts + phrases.words.lengths
-        data, place, size = phrases.words.data.tobytes(), rows["place"].to_numpy(), rows["size"].to_numpy()
+        found = unpacked(rows, PLACES)
+        size = np.repeat(rows["size"].to_numpy(), [len(v) // 8 for v in rows["counts"].to_pylist()])
+        chosen = found["counts"] > 0
+        data, place, size, counts = phrases.words.data.tobytes(), found["place_steps"][chosen], size[chosen], found["counts"][chosen]
         texts = [
             b" ".join(data[starts[i] : ends[i]] for i in range(at, at + n)).decode()
             for at, n in zip(place.tolist(), size.tolist(), strict=True)
         ]
         languages = pa.array(phrases.languages, "string").take(pa.array(phrases.language[place]))
-        return pa.table({"lang": languages, "phrase": pa.array(texts, "string"), "size": size, "n": rows["n"]})
+        return pa.table({"lang": languages, "phrase": pa.array(texts, "string"), "size": size, "n": counts})
 
+    found = reduce(DataFrame.union, levels)
     answer(portions, found, spell, "lang string, phrase string, size long, n long").write.parquet(f"{folder}/frequent")
     return docs.sparkSession.read.parquet(f"{folder}/frequent")
 

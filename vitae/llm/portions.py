@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from vitae.llm.hashing import small_batches
 from vitae.llm.token_files import open_folder
 
-SIZE = 1 << 23  #: bytes of text in a portion, about
+SIZE = 1 << 22  #: bytes of text in a portion, about
 
 
 def write_portions(docs: DataFrame, folder: str, size: int = SIZE) -> DataFrame:
@@ -75,8 +75,8 @@ def one_task_each(portions: DataFrame) -> DataFrame:
     return portions.repartition(max(1, portions.count()))
 
 
-def answer(portions: DataFrame, found: DataFrame, run: Callable[[str, pa.Table], pa.Table], schema: str) -> DataFrame:
-    """Applies ``run`` to the path of every portion and the rows of ``found`` with its number."""
+def answer(portions: DataFrame, found: DataFrame, run: Callable[[int, str, pa.Table], pa.Table], schema: str) -> DataFrame:
+    """Applies ``run`` to the number and path of every portion and the rows of ``found`` with its number."""
     columns = [name for name in found.columns if name != "portion"]
     blank = [F.lit(None).cast(found.schema[name].dataType).alias(name) for name in columns]
     rows = found.select("portion", F.lit(None).cast("string").alias("path"), *columns)
@@ -84,8 +84,8 @@ def answer(portions: DataFrame, found: DataFrame, run: Callable[[str, pa.Table],
 
     def grouped(table: pa.Table) -> pa.Table:
         is_file = pa.compute.is_valid(table["path"])
-        path = table.filter(is_file)["path"][0].as_py()
-        return run(path, table.filter(pa.compute.invert(is_file)))
+        file = table.filter(is_file)
+        return run(file["portion"][0].as_py(), file["path"][0].as_py(), table.filter(pa.compute.invert(is_file)))
 
     return rows.repartition(max(1, 2 * portions.count()), "portion").groupBy("portion").applyInArrow(grouped, schema)
 

@@ -202,7 +202,7 @@ def without_repeats(docs: DataFrame) -> DataFrame:
         recurring, "portion long, places binary, earlier binary"
     )
 
-    def remove(path: str, windows: pa.Table) -> pa.Table:
+    def remove(portion: int, path: str, windows: pa.Table) -> pa.Table:
         ids, texts = read_sorted(path)
         words = split_words(texts, fold=False)
         places = np.frombuffer(b"".join(windows["places"].to_pylist()), np.uint32)
