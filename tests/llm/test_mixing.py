@@ -41,13 +41,15 @@ def test_sources_come_near_their_targets(spark):
         size[r.source] = size.get(r.source, 0) + r.size
         taken[r.source] = taken.get(r.source, 0) + r.taken
         target[r.source] = r.target
-        assert 0 <= r.taken <= 2 * r.size and r.taken == sum(c.words for c in r.copies)
+        assert r.taken in (0, r.size, 2 * r.size) and r.taken == sum(c.words for c in r.copies)
     want = expected_targets(size)
     for s, t in want.items():
         assert abs(target[s] - t) < 1e-6 * t + 1e-6
-        assert abs(taken[s] - t) <= 2 * mixing.BLOCK
-    texts = {r.doc_id: r.text for r in docs.collect()}
-    assert all(r.source_size == size[r.source] and r.size == len(WORD.findall(texts[r.doc_id] or "")) for r in rows)
+        longest = max(r.size for r in rows if r.source == s)
+        assert abs(taken[s] - t) <= 2 * mixing.BLOCK + longest / 2
+    sizes = sorted((r.doc_id or -1, len(WORD.findall(r.text or ""))) for r in docs.collect())
+    assert sorted((r.doc_id or -1, r.size) for r in rows) == sizes
+    assert all(r.source_size == size[r.source] for r in rows)
     again = mixing.plan_mix(docs.repartition(3)).collect()
     assert sorted(map(repr, again)) == sorted(map(repr, rows))
 
@@ -76,6 +78,16 @@ def test_the_mix_holds_what_the_plan_takes(spark):
     assert taken == {s: n for s, n in want.items() if n}
 
 
+def test_repeated_rows_are_taken_as_planned(spark, monkeypatch):
+    monkeypatch.setattr(mixing, "REPEATED", 7)
+    rows = [(1, "two words", "b")] * 300 + [(100 + i, prose(i, 50), "a") for i in range(40)] + [(2, "one more", "c")] * 11
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string").repartition(4)
+    want = {r.doc_id: r.n for r in mixing.plan_mix(docs).groupBy("doc_id").agg(F.sum(F.size("copies")).alias("n")).collect()}
+    got = {r.doc_id: r["count"] for r in mixing.mix(docs).groupBy("doc_id").count().collect()}
+    assert got == {i: n for i, n in want.items() if n}
+    assert 300 < got[1] < 600
+
+
 def test_no_documents_and_no_words(spark):
     docs = corpus(spark)
     assert mixing.plan_mix(docs.limit(0)).count() == mixing.mix(docs.limit(0)).count() == 0

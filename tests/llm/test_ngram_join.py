@@ -1,6 +1,7 @@
 import random
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.llm.samples import ODD_TEXTS, documents, prose
 from vitae.llm import ngram_join
@@ -75,7 +76,7 @@ def test_null_and_repeated_ids_and_no_rows(spark):
 
 def test_one_document_of_each_group_stays(spark):
     texts = [None, "", *[edited(prose(i // 4, 80), 1, i) for i in range(40)], *[prose(100 + i, 50) for i in range(5)]]
-    docs = documents(spark, texts)
+    docs = documents(spark, texts).withColumn("found", F.lit(1)).withColumn("row", F.lit(2))
     kept = without_near_copies(docs)
     assert kept.schema == docs.schema
     assert sorted(r.doc_id for r in kept.collect()) == [0, 1, *range(2, 42, 4), *range(42, 47)]

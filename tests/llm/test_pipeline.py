@@ -32,3 +32,11 @@ def test_each_stage_drops_what_it_should(spark):
     assert kept[3] <= kept[2]
     n = docs.count()
     assert corpus_pipeline.run(spark, folder).count() == n
+
+
+def test_an_empty_corpus_gives_no_rows(spark):
+    folder = work_dir(spark, "empty-corpus")
+    documents(spark, []).write.parquet(f"{folder}/documents.parquet")
+    spark.createDataFrame([], "doc_id long, toxic int").write.parquet(f"{folder}/labels.parquet")
+    spark.createDataFrame([], "item_id long, text string").write.parquet(f"{folder}/benchmark.parquet")
+    assert corpus_pipeline.run(spark, folder).count() == 0

@@ -25,6 +25,7 @@ BUDGET = 1.5  #: words of the mix for each word of the corpus
 REPEATS = 2  #: how often the mix may take a document
 BLOCK = 16  #: words
 SHARDS = 16
+REPEATED = 10_000  #: copies of one row that are made at once
 WORD = r"[^\x20\x09-\x0D]+"
 
 
@@ -88,9 +89,10 @@ def plan_mix(docs: DataFrame, seed: int = 1) -> DataFrame:
 
     Returns ``doc_id``, ``size`` (words), ``source``, ``source_size``, ``target`` and
     ``taken`` (words, repeats counted) of each row, ``copies`` with the shard and words of
-    each time it is taken, and ``draw``, its random number.  Only the last document of a
-    source's last block may be taken in part.  Rows without a source count as one source,
-    the last.  Null and empty texts have no words and are never taken.
+    each time it is taken, and ``draw``, its random number.  Documents are taken whole: the
+    last one of a source if at least half of it is wanted.  Rows without a source count as
+    one source, the last.  Null and empty texts have no words and are never taken.  Repeated
+    rows are documents like others.  No documents give no rows.
     """
     spark = docs.sparkSession
     folder = work_dir(spark, "mix")
@@ -114,7 +116,7 @@ def plan_mix(docs: DataFrame, seed: int = 1) -> DataFrame:
 
     def copy(time: Column) -> Column:
         start = F.col("before") - F.col("begins") + time * F.col("source_size")
-        words = F.greatest(F.least(F.col("size"), F.col("words") - start), F.lit(0))
+        words = F.when(2 * (F.col("words") - start) >= F.col("size"), F.col("size")).otherwise(0)
         shard = F.get(F.filter("quotas", lambda q: q["blocks"] * BLOCK > start), 0)["shard"]
         return F.struct(shard.alias("shard"), words.alias("words"))
 
@@ -126,44 +128,46 @@ def plan_mix(docs: DataFrame, seed: int = 1) -> DataFrame:
     )
 
 
-def first_words(text: Column, n: Column) -> Column:
-    """The text up to the end of its ``n``-th word and the white space after it."""
-    parts = F.split(text, r"(?<=[\x20\x09-\x0D])(?=[^\x20\x09-\x0D])")
-    leading = F.when(text.rlike(r"^[\x20\x09-\x0D]"), 1).otherwise(0)
-    return F.array_join(F.slice(parts, 1, (n + leading).cast("int")), "")
-
-
 def mix(docs: DataFrame, seed: int = 1) -> DataFrame:
-    """The rows of ``docs`` as the mix takes them: some twice, some never, one of a source in part.
+    """The rows of ``docs`` as the mix takes them: some twice, some once, some never.
 
-    All columns stay as they are, but for the text of a document taken in part.
+    All columns stay as they are.  Of rows that are equal in id, source and text, as many are
+    taken as ``plan_mix`` says, but any of them may stand for the others.  Null and empty
+    texts are never taken, and no documents give no rows.
     """
-    plan = plan_mix(docs, seed)
-    # A source takes all documents up to one random number once more than those after it.
-    partial = F.exists("copies", lambda c: c["words"] < F.col("size"))
-    whole = F.size(F.filter("copies", lambda c: c["words"] == F.col("size")))
-    part = F.get(F.filter("copies", lambda c: c["words"] < F.col("size")), 0)["words"]
-    cuts = plan.filter("size > 0").groupBy("source").agg(
-        F.max(whole).alias("most"),
-        F.min(whole).alias("least"),
-        F.max(F.when(whole > 0, F.struct(whole.alias("n"), F.col("draw")))).alias("last"),
-        F.max(F.when(partial, F.struct("draw", part.alias("words")))).alias("part"),
+    spark, folder = docs.sparkSession, work_dir(docs.sparkSession, "mix-cuts")
+    taken = plan_mix(docs, seed).filter("size > 0").groupBy("source", "draw").agg(
+        F.count("*").alias("rows"), F.sum(F.size("copies")).alias("copies")
+    )
+    # In the order of draws, a source takes all documents equally often up to one, and the others once less.
+    # Only equal rows around that place may have to share their copies.
+    each = F.floor(F.col("copies") / F.col("rows"))
+    shared = each * F.col("rows") != F.col("copies")
+    cuts = taken.groupBy("source").agg(
+        F.max(F.when(~shared, each)).alias("most"),
+        F.min(F.when(~shared, each)).alias("least"),
+        F.max(F.when(~shared, F.struct(each.alias("n"), "draw")))["draw"].alias("last"),
+        F.max(F.when(shared, F.struct("draw", "copies"))).alias("shared"),
     )
-    folder = work_dir(docs.sparkSession, "mix-cuts")
     cuts.write.parquet(folder)
-    cuts = docs.sparkSession.read.parquet(folder)
+    cuts = spark.read.parquet(folder)
 
     draw = F.xxhash64(F.lit(seed), docs["doc_id"], F.xxhash64(docs["text"]))
-    copies = F.when(draw <= cuts["last"]["draw"], cuts["most"]).otherwise(cuts["least"])
-    words = F.when(draw == cuts["part"]["draw"], cuts["part"]["words"])
-    texts = F.concat(
-        F.array_repeat(docs["text"], copies.cast("int")),
-        F.when(words > 0, F.array(first_words(docs["text"], words))).otherwise(F.array().cast("array<string>")),
-    )
+    is_shared = F.coalesce(draw == cuts["shared"]["draw"], F.lit(False))
     has_words = F.coalesce(docs["text"].rlike(WORD), F.lit(False))
     joined = docs.join(cuts, docs["source"].eqNullSafe(cuts["source"])).filter(has_words)
-    columns = [F.explode(texts).alias("text") if name == "text" else docs[name] for name in docs.columns]
-    return joined.select(*columns)
+    copies = F.when(draw <= cuts["last"], cuts["most"]).otherwise(cuts["least"])
+    texts = F.explode(F.array_repeat(docs["text"], copies.cast("int"))).alias("text")
+    mixed = joined.filter(~is_shared).select(*[texts if name == "text" else docs[name] for name in docs.columns])
+    if cuts.filter("shared is not null").isEmpty():  # as a rule; it saves a second pass over the texts
+        return mixed
+    # One of the equal rows is repeated for all of them, in blocks since it may be very often.
+    rows = joined.filter(is_shared).select(F.struct(*[docs[name] for name in docs.columns]).alias("row"), cuts["shared"].alias("shared"))
+    one = rows.groupBy("shared").agg(F.first("row").alias("row")).withColumn("left", F.col("shared.copies"))
+    blocks = one.withColumn("block", F.explode(F.sequence(F.lit(0).cast("long"), F.floor((F.col("left") - 1) / REPEATED))))
+    size = F.least(F.col("left") - F.col("block") * REPEATED, F.lit(REPEATED))
+    again = blocks.withColumn("copy", F.explode(F.sequence(F.lit(1).cast("long"), size)))
+    return mixed.unionByName(again.select("row.*"))
 
 
 def document_mix(spark: SparkSession, folder: str) -> DataFrame:

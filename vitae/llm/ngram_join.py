@@ -108,10 +108,10 @@ def shared_first_ngrams(docs: DataFrame, common: np.ndarray, buckets: int) -> Da
             owners = np.repeat(np.array(list(named), np.int64), [len(s) for s in named.values()])
             bucket = ((ngrams >> np.uint64(32)) * np.uint64(buckets)) >> np.uint64(32)
             order = np.argsort(bucket, kind="stable")
-            cuts = np.searchsorted(bucket[order], np.arange(1, buckets, dtype=np.uint64))
-            columns = {"bucket": pa.array(np.arange(buckets), "int32")}
+            filled, starts = np.unique(bucket[order], return_index=True)
+            columns = {"bucket": pa.array(filled.astype(np.int64), "int64")}
             for name, values in (("ngrams", ngrams), ("sets", owners)):
-                columns[name] = pa.array([part.tobytes() for part in np.split(values[order], cuts)], "binary")
+                columns[name] = pa.array([part.tobytes() for part in np.split(values[order], starts[1:])], "binary")
             yield pa.RecordBatch.from_pydict(columns)
 
     def meet(table: pa.Table) -> pa.Table:
@@ -137,7 +137,7 @@ def shared_first_ngrams(docs: DataFrame, common: np.ndarray, buckets: int) -> Da
         shared = np.repeat([p[2] for p in pairs], [len(p[0]) for p in pairs])
         return pa.table({"a": a, "b": b, "shared": pa.array(shared, "int64")})
 
-    dealt = docs.select("text").mapInArrow(deal, "bucket int, ngrams binary, sets binary")
+    dealt = docs.select("text").mapInArrow(deal, "bucket long, ngrams binary, sets binary")
     return dealt.groupBy("bucket").applyInArrow(meet, "a long, b long, shared long")
 
 
@@ -334,12 +334,13 @@ def without_near_copies(docs: DataFrame) -> DataFrame:
     rows = grouped_documents(docs).filter("first_row is not null")
     rows = rows.groupBy(F.col("row").alias("found"), F.expr("row = first_row").alias("is_first")).count()
     rows.filter("not is_first or count > 1").write.parquet(folder)
-    rows = spark.read.parquet(folder)
-    kept = docs.join(rows, row_key() == F.col("found"), "left_anti")
+    # The same join at every size: the number of copies grows with the corpus.
+    rows = spark.read.parquet(folder).hint("merge")
+    kept = docs.join(rows, row_key() == rows["found"], "left_anti")
     repeated = rows.filter("is_first")
     if repeated.isEmpty():  # as a rule; it saves a second pass over the texts
         return kept
-    again = docs.join(repeated, row_key() == F.col("found"), "left_semi")
+    again = docs.join(repeated, row_key() == repeated["found"], "left_semi")
     return kept.unionByName(again.dropDuplicates(["doc_id", "text"]))
 
 
