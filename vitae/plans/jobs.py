@@ -414,6 +414,37 @@ def vectorization_requests_job(spark: SparkSession, folder: str) -> DataFrame:
     return _queued(spark, folder).outbox.read()
 
 
+def vectorize_queued_profiles_job(spark: SparkSession, folder: str) -> DataFrame:
+    """The embedding of every profile that the change log queued, and how many jobs it served."""
+    from vitae.plans.vectorize import DONE, embedding_table, job_status, run_vectorization
+
+    store = applied_store(spark, folder, "vectorize")
+    run_vectorization(store, REPORT_TIME)
+    served = job_status(store).filter(F.col("status") == DONE).groupBy(F.col("profile_id").alias(sy.KEY)).count()
+    return embedding_table(store).read().join(served.withColumnRenamed("count", "jobs"), sy.KEY)
+
+
+def nearest_profiles_job(spark: SparkSession, folder: str) -> DataFrame:
+    """The profiles nearest to each logged free-text search."""
+    from vitae.operators.embeddings import nearest_profiles, profile_embeddings
+
+    stored = flat_store(spark, folder, "nearest").stored().filter(~F.col("_deleted"))
+    requests = read_table(spark, folder, "search_requests").filter(F.col("kind") == "text")
+    return nearest_profiles(profile_embeddings(stored), requests)
+
+
+def refresh_search_postings_job(spark: SparkSession, folder: str) -> DataFrame:
+    """The postings that the change log adds to and removes from the stored ones."""
+    from vitae.plans.postings import PostingsIndex
+    from vitae.plans.sync import run_change_batch
+
+    store = flat_store(spark, folder, "postings")
+    index = PostingsIndex(store)
+    index.refresh()
+    run_change_batch(store, changes(spark, folder))
+    return index.refresh()
+
+
 # -- snapshots, exports and streams --------------------------------------------
 
 SNAPSHOT_TIME = dt.datetime(2025, 1, 1, tzinfo=UTC)

@@ -119,7 +119,13 @@ class ProfileStore:
 
     def publish_jobs(self, queue: DataFrame, batch_id: str) -> DataFrame:
         """Appends jobs not queued before, with their log lines and messages."""
-        fresh = qu.new_jobs(queue, self.queue.read()).checkpoint(eager=True)
+        queue = queue.checkpoint(eager=True)
+        # Equal jobs have equal positions, so only that part of the queue is read.
+        span = queue.agg(F.min("seq").alias("first"), F.max("seq").alias("last")).first()
+        fresh = queue
+        if span["first"] is not None:
+            known = self.queue.read().filter(F.col("seq").between(span["first"], span["last"]))
+            fresh = qu.new_jobs(queue, known).checkpoint(eager=True)
         # The queue comes last: a retry takes jobs as new until all three are written.
         self.queue_log.write(qu.vectorization_log(fresh), batch_id)
         self.outbox.write(qu.vectorization_requests(fresh), batch_id)
@@ -250,10 +256,8 @@ def run_change_batch(
     batch = batch_id if batch_id is not None else f"v{version}"
     store.record_outcomes(classified, batch)
     written = applied.filter(F.col("outcome") == sy.SYNCED).select(sy.KEY, "seq", "ts")
-    queue = qu.enqueue_vectorization(written)
-    store.queue.write(queue, batch)
-    store.queue_log.write(qu.vectorization_log(queue), batch)
-    store.outbox.write(qu.vectorization_requests(queue), batch)
+    # After a restore, a replayed log applies changes again whose jobs are queued already.
+    store.publish_jobs(qu.enqueue_vectorization(written), batch)
     return version, applied
 
 

@@ -121,11 +121,23 @@ class BatchTable:
             if s.isDirectory() and s.getPath().getName().startswith("batch=")
         ]
 
+    def _committed(self, batch_id: int | str) -> list[str]:
+        name = f"batch={batch_id}"
+        return [f for f, ok in self._folders() if ok and (f == name or f.startswith(name + "~"))]
+
+    def holds(self, batch_id: int | str) -> bool:
+        """Whether the batch has been written."""
+        return bool(self._committed(batch_id))
+
+    def read_batch(self, batch_id: int | str) -> DataFrame:
+        """The rows of one written batch."""
+        return self.spark.read.schema(self.schema).parquet(f"{self.root}/{self._committed(batch_id)[0]}")
+
     def write(self, df: DataFrame, batch_id: int | str) -> None:
+        if self.holds(batch_id):
+            return
         name = f"batch={batch_id}"
         folders = dict(self._folders())
-        if any(ok and (f == name or f.startswith(name + "~")) for f, ok in folders.items()):
-            return
         attempt = 0
         while (name if attempt == 0 else f"{name}~{attempt}") in folders:
             attempt += 1
@@ -245,6 +257,12 @@ class BucketedTable:
 
         return F.pmod(F.xxhash64(key), F.lit(self.buckets)).cast("int")
 
+    def changed_buckets(self, base: int | None, version: int) -> list[int]:
+        """The buckets that differ between two versions; all of ``version`` without a base."""
+        old = self._manifest_of(base)["parts"] if base is not None else {}
+        new = self._manifest_of(version)["parts"]
+        return sorted(int(b) for b in {*old, *new} if old.get(b) != new.get(b))
+
     # -- reading -----------------------------------------------------------------
 
     def read(self, version: int | None = None, buckets: list[int] | None = None) -> DataFrame:
