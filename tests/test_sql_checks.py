@@ -46,6 +46,8 @@ CHECKS = [
     ("top_companies", rp.TOP_COMPANIES_SQL, False),
     ("top_locations", rp.TOP_LOCATIONS_SQL, False),
     ("completeness_pct", rp.COMPLETENESS_PCT_SQL, False),
+    ("related_skills", rp.RELATED_SKILLS_SQL, False),
+    ("experience_months", ca.EXPERIENCE_MONTHS_SQL, False),
     ("completeness_counts", rp.COMPLETENESS_COUNTS_SQL, False),
     ("backfill_report", rp.BACKFILL_REPORT_SQL, False),
     ("label_status", rp.LABEL_STATUS_SQL, False),

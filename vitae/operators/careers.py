@@ -78,6 +78,41 @@ def company_moves(flat: DataFrame) -> DataFrame:
     )
 
 
+def experience_months(flat: DataFrame, as_of: str) -> DataFrame:
+    """``months_worked`` and ``first_month`` of each flat row: calendar months that any of its jobs covers.
+
+    Current jobs last until the month ``as_of``, and no job counts beyond it.  Jobs without a
+    start or end month, or that end before they start, are left out.  Overlapping jobs are
+    merged inside the row.
+    """
+
+    def number(month: Column) -> Column:
+        return F.substring(month, 1, 4).cast("int") * 12 + F.substring(month, 6, 2).cast("int") - 1
+
+    last = int(as_of[:4]) * 12 + int(as_of[5:7]) - 1
+
+    def span(item: Column, pos: Column) -> Column:
+        job = classify_item(item, pos)
+        start = F.when(job["nested"], txt(item, "$.duration.start_date['$date']")).otherwise(txt(item, "$.start_date"))
+        end = F.when(job["nested"], txt(item, "$.duration.end_date['$date']")).otherwise(txt(item, "$.end_date"))
+        end = F.when(job["is_current"], F.lit(last)).when(end.rlike(MONTH), number(end))
+        return F.struct(F.when(start.rlike(MONTH), number(start)).alias("start"), end.alias("end"))
+
+    spans = F.filter(F.transform(work_items(F.col(DOC)), span), lambda s: (s["start"] <= s["end"]) & (s["start"] <= last))
+    sorted_spans = F.array_sort(F.transform(spans, lambda s: F.struct(s["start"].alias("start"), F.least(s["end"], F.lit(last)).alias("end"))))
+    rows = _documents(flat).select(KEY, sorted_spans.alias("spans"))
+
+    def cover(done: Column, job: Column) -> Column:
+        new = F.greatest(job["end"] - F.greatest(job["start"] - 1, done["until"]), F.lit(0))
+        return F.struct((done["months"] + new).alias("months"), F.greatest(done["until"], job["end"]).alias("until"))
+
+    nothing = F.struct(F.lit(0).alias("months"), F.lit(-1).alias("until"))
+    months = F.aggregate("spans", nothing, cover, lambda done: done["months"])
+    first = F.get("spans", 0)["start"]
+    text = F.format_string("%04d-%02d", F.floor(first / 12).cast("int"), first % 12 + 1)
+    return rows.select(KEY, F.coalesce(months, F.lit(0)).cast("bigint").alias("months_worked"), F.when(first.isNotNull(), text).alias("first_month"))
+
+
 # DuckDB SQL over the flat-table chain of ``flatten.flat_sql`` stating the same results.
 
 _AS_TEXT = """CASE WHEN json_type(entry, '{0}') = 'ARRAY' THEN
@@ -127,3 +162,22 @@ COMPANY_MOVES_SQL = """, f_work AS (
 )
 SELECT from_company, to_company, count(*) AS moves, count(DISTINCT original_id) AS profiles
 FROM f_steps WHERE from_company <> to_company GROUP BY ALL"""
+EXPERIENCE_MONTHS_SQL = COMPANY_MOVES_SQL[: COMPANY_MOVES_SQL.index(", f_dated")] + """, f_spans AS (
+    SELECT original_id,
+           CASE WHEN json_type(item, '$.duration') IS NOT NULL THEN json_extract_string(item, '$.duration.start_date."$date"')
+                ELSE json_extract_string(item, '$.start_date') END AS start,
+           CASE WHEN j.is_current THEN '2024-12'
+                WHEN json_type(item, '$.duration') IS NOT NULL THEN json_extract_string(item, '$.duration.end_date."$date"')
+                ELSE json_extract_string(item, '$.end_date') END AS stop
+    FROM (SELECT w.original_id, w.item, r.jobs[w.pos] AS j
+          FROM f_work_items w JOIN (SELECT original_id, profile, any_value(jobs) AS jobs FROM f_rated GROUP BY ALL) r
+          ON r.original_id = w.original_id JOIN f_flat f ON f.original_id = w.original_id AND f.full_jsonb = r.profile)
+), f_months AS (
+    SELECT DISTINCT original_id, unnest(range(12 * start[1:4]::INT + start[6:7]::INT,
+                                              least(12 * stop[1:4]::INT + stop[6:7]::INT, 12 * 2024 + 12) + 1)) AS month
+    FROM f_spans
+    WHERE regexp_matches(start, '^[0-9]{4}-(0[1-9]|1[0-2])') AND regexp_matches(stop, '^[0-9]{4}-(0[1-9]|1[0-2])')
+)
+SELECT f.original_id, count(m.month) AS months_worked,
+       CASE WHEN count(m.month) > 0 THEN printf('%04d-%02d', (min(m.month) - 1) // 12, (min(m.month) - 1) % 12 + 1) END AS first_month
+FROM f_flat f LEFT JOIN f_months m ON m.original_id = f.original_id GROUP BY f.original_id"""

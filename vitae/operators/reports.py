@@ -221,6 +221,62 @@ def completeness_counts(flat: DataFrame) -> DataFrame:
     )
 
 
+#: Reports that count a fixed set of columns, and these columns.
+COUNTED_COLUMNS = [
+    *[("completeness_counts", c) for c in ("total_profiles", "with_names", "with_companies", "with_skills")],
+    *[("completeness_pct", f"pct_with_{c}") for c in ("name", "title", "location", "about_me", "linkedin", "skills")],
+]
+
+
+def report_values(flat: DataFrame) -> DataFrame:
+    """``report`` and ``value`` for everything that a report counts a flat row for.
+
+    Counting the rows of the result gives the frequencies of ``top_skills``, ``top_companies``
+    and ``top_locations`` for all values, and the counts behind the completeness reports.
+    """
+    held = {
+        "total_profiles": F.lit(True),
+        "with_names": F.col("full_name").isNotNull(),
+        "with_companies": F.col("current_company").isNotNull(),
+        "with_skills": _has_text("skills"),
+        "pct_with_name": F.col("full_name").isNotNull(),
+        "pct_with_title": F.col("current_title").isNotNull(),
+        "pct_with_location": F.col("location").isNotNull(),
+        "pct_with_about_me": F.col("about_me").isNotNull(),
+        "pct_with_linkedin": F.col("linkedin").isNotNull(),
+        "pct_with_skills": _has_text("skills"),
+    }
+
+    def counted(report: str, value: Column) -> Column:
+        return F.struct(F.lit(report).alias("report"), value.alias("value"))
+
+    single = [counted(report, F.when(held[column], F.lit(column))) for report, column in COUNTED_COLUMNS]
+    single += [
+        counted("top_companies", F.when(_has_text("current_company"), F.col("current_company"))),
+        counted("top_locations", F.when(_has_text("location"), F.col("location"))),
+    ]
+    pieces = F.transform(F.split("skills", ","), lambda piece: counted("top_skills", F.nullif(F.trim(piece), F.lit(""))))
+    values = F.concat(F.array(*single), F.coalesce(pieces, F.array().cast("array<struct<report string, value string>>")))
+    return flat.select(F.explode(values).alias("v")).select("v.report", "v.value").filter(F.col("value").isNotNull())
+
+
+def related_skills(flat: DataFrame) -> DataFrame:
+    """How many profiles list two skills together, and each of them at all.
+
+    A skill that a profile repeats counts once.  Pairs are formed inside a row and counted
+    before the shuffle.
+    """
+    pieces = F.transform(F.split("skills", ","), lambda piece: F.trim(piece))
+    listed = flat.select(F.array_sort(F.array_distinct(F.filter(pieces, lambda piece: piece != ""))).alias("skills"))
+    single = listed.select(F.explode("skills").alias("skill")).groupBy("skill").agg(F.count(F.lit(1)).alias("n"))
+    pairs = listed.select("skills", F.posexplode("skills").alias("pos", "skill_a"))
+    pairs = pairs.select("skill_a", F.explode(F.slice("skills", F.col("pos") + 2, F.size("skills"))).alias("skill_b"))
+    counts = pairs.groupBy("skill_a", "skill_b").agg(F.count(F.lit(1)).alias("profiles"))
+    for side in ("a", "b"):
+        counts = counts.join(single.select(F.col("skill").alias(f"skill_{side}"), F.col("n").alias(f"profiles_{side}")), f"skill_{side}")
+    return counts.select("skill_a", "skill_b", "profiles", "profiles_a", "profiles_b")
+
+
 def label_status(flat: DataFrame) -> DataFrame:
     """Every row with 'No Label' or 'Has Label: <label>', in id order."""
     status = F.when(F.col("label").isNull(), "No Label").otherwise(F.concat(F.lit("Has Label: "), F.col("label")))
@@ -360,6 +416,15 @@ TOP_SKILLS_SQL = """SELECT skill, CAST(count(*) AS BIGINT) AS frequency
 FROM (SELECT trim(unnest(string_split(skills, ','))) AS skill FROM f_flat WHERE skills IS NOT NULL AND skills <> '')
 WHERE skill <> ''
 GROUP BY skill ORDER BY frequency DESC, skill LIMIT 20"""
+RELATED_SKILLS_SQL = """, f_skills AS (
+    SELECT DISTINCT original_id, skill
+    FROM (SELECT original_id, trim(unnest(string_split(skills, ','))) AS skill FROM f_flat WHERE skills <> '')
+    WHERE skill <> ''
+), f_skill_counts AS (SELECT skill, count(*) AS n FROM f_skills GROUP BY skill)
+SELECT a.skill AS skill_a, b.skill AS skill_b, count(*) AS profiles, any_value(x.n) AS profiles_a, any_value(y.n) AS profiles_b
+FROM f_skills a JOIN f_skills b ON a.original_id = b.original_id AND a.skill < b.skill
+JOIN f_skill_counts x ON x.skill = a.skill JOIN f_skill_counts y ON y.skill = b.skill
+GROUP BY a.skill, b.skill"""
 TOP_COMPANIES_SQL = """SELECT current_company, CAST(count(*) AS BIGINT) AS employee_count
 FROM f_flat WHERE current_company IS NOT NULL AND current_company <> ''
 GROUP BY current_company ORDER BY employee_count DESC, current_company LIMIT 20"""

@@ -117,6 +117,20 @@ def company_moves_job(spark: SparkSession, folder: str) -> DataFrame:
     return ca.company_moves(flat_table(spark, folder))
 
 
+def experience_months_job(spark: SparkSession, folder: str, as_of: str = "2024-12") -> DataFrame:
+    return ca.experience_months(flat_table(spark, folder), as_of)
+
+
+def related_skills_job(spark: SparkSession, folder: str) -> DataFrame:
+    return rp.related_skills(flat_table(spark, folder))
+
+
+def same_person_profiles_job(spark: SparkSession, folder: str) -> DataFrame:
+    from vitae.operators.persons import same_person_profiles
+
+    return same_person_profiles(flat_store(spark, folder, "persons").read())
+
+
 def scan_profiles_job(spark: SparkSession, folder: str) -> DataFrame:
     return scan_profiles(source(spark, folder))
 
@@ -445,6 +459,32 @@ def refresh_search_postings_job(spark: SparkSession, folder: str) -> DataFrame:
     return index.refresh()
 
 
+def saved_search_digest_job(spark: SparkSession, folder: str) -> DataFrame:
+    """The profiles that match each logged search only since the change log was applied."""
+    from vitae.plans.batch_search import new_matches
+    from vitae.plans.sync import run_change_batch
+
+    store = flat_store(spark, folder, "digest")
+    before = store.read()
+    run_change_batch(store, changes(spark, folder))
+    return new_matches(before, store.read(), read_table(spark, folder, "search_requests"))
+
+
+def refresh_report_counts_job(spark: SparkSession, folder: str) -> DataFrame:
+    """The counts behind the reports before and after the change log is streamed into the table."""
+    from vitae.plans.report_counts import ReportCounts, compared_counts
+    from vitae.session import work_dir
+    from vitae.streaming.sync_stream import sync_change_stream
+
+    store = flat_store(spark, folder, "counts")
+    counts = ReportCounts(store)
+    counts.refresh()
+    before = counts.read().checkpoint(eager=True)
+    log = stream_path(folder, "profile_changes")
+    sync_change_stream(spark, log, store, work_dir(spark, "checkpoint"), followers=[counts]).awaitTermination()
+    return compared_counts(before, counts.read())
+
+
 # -- snapshots, exports and streams --------------------------------------------
 
 SNAPSHOT_TIME = dt.datetime(2025, 1, 1, tzinfo=UTC)

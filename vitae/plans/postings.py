@@ -1,9 +1,4 @@
-"""Stored search postings that follow the flat table.
-
-The first refresh writes all postings of the table.  Each later one compares the two table
-versions it lies between, and appends only the postings that were added or removed, so
-writes are as small as the changes.  Readers add both up.
-"""
+"""Stored search postings that follow the flat table."""
 
 from __future__ import annotations
 
@@ -14,14 +9,10 @@ from pyspark.sql import types as T
 from vitae.functions.text import with_lexemes
 from vitae.operators.search import DOCUMENT, SKILLS
 from vitae.operators.sync import KEY
-from vitae.plans.sync import ProfileStore
-from vitae.session import checkpoint_dir
-from vitae.sources.store import BatchTable
+from vitae.plans.follow import Follower
 
 ADDED, REMOVED = "added", "removed"
 POSTING = ["field", "lexeme", KEY]
-CHANGES = T.StructType([T.StructField(c, T.StringType()) for c in [*POSTING, "change"]])
-REFRESHES = T.StructType([T.StructField("base", T.LongType()), T.StructField("version", T.LongType())])
 
 
 def changed_postings(before: DataFrame, after: DataFrame) -> DataFrame:
@@ -51,43 +42,15 @@ def changed_postings(before: DataFrame, after: DataFrame) -> DataFrame:
     return parts.select("field", F.explode("lexemes").alias("lexeme"), KEY, "change")
 
 
-class PostingsIndex:
+class PostingsIndex(Follower):
     """The postings of a store's flat table, as of its last refresh."""
 
-    def __init__(self, store: ProfileStore):
-        self.store = store
-        self.changes = BatchTable(store.spark, f"{store.root}/postings", CHANGES)
-        self.refreshes = BatchTable(store.spark, f"{store.root}/posting_refreshes", REFRESHES)
-
-    def version(self) -> int:
-        """The table version that the postings stand for; 0 before the first refresh."""
-        steps = {r["base"]: r["version"] for r in self.refreshes.read().collect()}
-        version = 0
-        while version in steps and self.changes.holds(f"after-{version}"):
-            version = steps[version]
-        return version
-
-    def refresh(self) -> DataFrame:
-        """Brings the postings up to date; returns those that it added or removed.
-
-        A retry after a failure goes on from the same table version to the same one.
-        """
-        flat, base = self.store.flat, self.version()
-        checkpoint_dir(self.store.spark)
-        if flat.latest() in (None, base):
-            return self.store.spark.createDataFrame([], CHANGES)
-        entry = self.store.spark.createDataFrame([(base, flat.latest())], REFRESHES)
-        self.refreshes.write(entry, f"after-{base}")
-        version = self.refreshes.read().filter(F.col("base") == base).first()["version"]
-        touched = flat.changed_buckets(base or None, version)
-        old = flat.read(base, buckets=touched) if base else flat.read(version, buckets=[])
-        new = flat.read(version, buckets=touched)
-        live = ~F.col("_deleted")
-        found = changed_postings(old.filter(live), new.filter(live))
-        # Clustered by lexeme, so that a lookup skips most of each file.
-        clustered = found.repartitionByRange(*POSTING).sortWithinPartitions(*POSTING)
-        self.changes.write(clustered, f"after-{base}")
-        return self.changes.read_batch(f"after-{base}")
+    name = "postings"
+    schema = T.StructType([T.StructField(c, T.StringType()) for c in [*POSTING, "change"]])
+
+    def difference(self, old: DataFrame, new: DataFrame) -> DataFrame:
+        """The changed postings, clustered by lexeme so that a lookup skips most of each file."""
+        return changed_postings(old, new).repartitionByRange(*POSTING).sortWithinPartitions(*POSTING)
 
     def lookup(self, field: str, terms: list[str]) -> DataFrame:
         """Ids whose ``field`` holds every one of ``terms``, as ``search_profiles`` and ``search_skills`` find them."""

@@ -12,11 +12,13 @@ a log replayed from a new one, or a second log, is applied like any other.
 from __future__ import annotations
 
 import json
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from vitae import schema
+from vitae.plans.follow import Follower
 from vitae.plans.sync import ProfileStore, run_change_batch
 from vitae.session import configure
 
@@ -43,12 +45,18 @@ def sync_change_stream(
     max_files_per_trigger: int | None = None,
     available_now: bool = True,
     processing_time: str | None = None,
+    followers: Sequence[Follower] = (),
 ) -> StreamingQuery:
-    """Starts the sync of ``store`` from the change files under ``changes_path``."""
+    """Starts the sync of ``store`` from the change files under ``changes_path``.
+
+    ``followers`` are tables derived from the flat table, refreshed after every batch.
+    """
     stream = read_change_stream(spark, changes_path, max_files_per_trigger)
 
     def apply_batch(batch: DataFrame, batch_id: int) -> None:
         run_change_batch(store, batch, batch_id=f"{stream_id(spark, checkpoint)}-{batch_id}")
+        for follower in followers:
+            follower.refresh()
 
     writer = stream.writeStream.foreachBatch(apply_batch).option("checkpointLocation", checkpoint)
     if processing_time:
