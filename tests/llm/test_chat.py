@@ -4,6 +4,7 @@ import hashlib
 import json
 
 import pytest
+from pyspark.sql import functions as F
 
 from vitae.llm import chat
 
@@ -50,6 +51,15 @@ def test_every_text_and_role_is_read_back(spark):
 
 
 def test_empty_and_missing_chats(spark):
-    rows = chat.chat_digests(records(spark, [{"messages": []}, None])).collect()
-    assert [r.formatted_chars for r in rows] == [0, 0]
+    rows = chat.chat_digests(records(spark, [{"messages": []}, None, "{not json"])).collect()
+    assert [(r.n_turns, r.formatted_chars) for r in rows] == [(0, 0), (None, None), (None, None)]
     assert chat.chat_digests(records(spark, [None]).limit(0)).count() == 0
+
+
+def test_a_record_too_large_for_one_variant(spark):
+    message = F.concat(F.lit('{"role":"user","content":"'), F.repeat(F.lit("x"), F.lit(3_500_000)), F.lit('"}'))
+    record = F.concat(F.lit('{"messages":['), F.array_join(F.array_repeat(message, 40), ","), F.lit("]}"))
+    large = spark.range(1).select(F.col("id").alias("conv_id"), record.alias("record"))
+    assert large.select(F.try_parse_json("record").isNull()).first()[0]
+    row = chat.canonical_turns(large).select(F.size("turns").alias("n"), F.char_length(F.col("turns")[39]["text"]).alias("last")).first()
+    assert (row.n, row.last) == (40, 3_500_000)

@@ -46,7 +46,14 @@ def _fields(**roles: str) -> str:
     return f"array({', '.join(read.format(role, path) for role, path in roles.items())})"
 
 
+def _no_turns(path: str) -> str:
+    """SQL for an empty list of turns; a list of anything but objects isn't read."""
+    return f"if(try_variant_get(doc, '$.{path}[0]', 'variant') is null, array(), null)"
+
+
 LAYOUTS = (
+    Layout("messages", _no_turns("messages")),
+    Layout("conversations", _no_turns("conversations")),
     Layout("messages[].content, messages[].role", _listed("messages", "role", "content")),
     Layout("conversations[].from, conversations[].value", _listed("conversations", "from", "value")),
     Layout("prompt, response", _fields(user="prompt", assistant="response")),
@@ -62,6 +69,14 @@ LAYOUTS = (
 )
 
 
+#: SQL for the turns of a record that is read without a variant.
+LARGE_TURNS = """coalesce(
+    transform(from_json(record, 'messages array<struct<role string, content string>>').messages,
+              x -> struct(coalesce(x.role, '') as role, coalesce(x.content, '') as text)),
+    transform(from_json(record, 'conversations array<struct<`from` string, value string>>').conversations,
+              x -> struct(coalesce(x.`from`, '') as role, coalesce(x.value, '') as text)))"""
+
+
 def field_paths(doc: Column) -> Column:
     """The sorted field paths of a variant, two levels deep, with ``[]`` for the objects of a list."""
     fields = F.map_keys(F.try_variant_get(doc, "$", "map<string,variant>"))
@@ -81,11 +96,12 @@ def canonical_turns(records: DataFrame) -> DataFrame:
     """``conv_id`` and ``turns`` (role, text) of each of ``records`` (conv_id, record as JSON text).
 
     Also returns ``layout``, the hash of the record's field paths.  Records of a layout
-    that isn't declared, and those that aren't JSON, have null turns.
+    that isn't declared, and those that aren't JSON, have null turns.  A record too large for
+    one variant is read message by message; its layout is null.
     """
-    parsed = records.select("conv_id", F.try_parse_json("record").alias("doc"))
-    known = parsed.withColumn("layout", F.xxhash64(field_paths(F.col("doc"))))
-    turns = F.lit(None).cast(TURNS)
+    parsed = records.select("conv_id", "record", F.try_parse_json("record").alias("doc"))
+    known = parsed.withColumn("layout", F.when(F.col("doc").isNotNull(), F.xxhash64(field_paths(F.col("doc")))))
+    turns = F.when(F.col("doc").isNull(), F.expr(LARGE_TURNS))
     for layout in LAYOUTS:
         turns = F.when(F.col("layout") == F.xxhash64(F.lit(layout.paths)), F.expr(layout.turns)).otherwise(turns)
     return known.select("conv_id", "layout", turns.cast(TURNS).alias("turns"))
@@ -107,7 +123,7 @@ def format_chats(chats: DataFrame) -> DataFrame:
     """Adds the training text ``formatted`` and its ``loss_spans`` to ``chats`` (conv_id, turns).
 
     Each span is the first character of an assistant's escaped text, counted from 1, and
-    its length.  A chat without turns gives an empty text.
+    its length.  A chat without turns gives an empty text, one that couldn't be read a null.
     """
 
     def written(turn: Column) -> Column:
@@ -115,7 +131,7 @@ def format_chats(chats: DataFrame) -> DataFrame:
         return F.struct(head.alias("head"), escape(turn["text"]).alias("body"), turn["role"].alias("role"))
 
     end = F.lit("</turn>\n")
-    parts = F.transform(F.coalesce("turns", F.array().cast(TURNS)), written)
+    parts = F.transform("turns", written)
     formatted = F.array_join(F.transform("parts", lambda p: F.concat(p["head"], p["body"], end)), "")
 
     def add_span(done: Column, part: Column) -> Column:
