@@ -3,11 +3,17 @@
 from __future__ import annotations
 
 import json
+from decimal import Decimal
 
 import pytest
+from pyspark.sql import functions as F
 
 from vitae.operators import flatten as fl
+from vitae.operators.reports import search_text_coverage
+from vitae.plans import jobs
+from vitae.plans.validation import validation_summary
 from vitae.schema import SOURCE
+from vitae.session import work_dir
 
 
 def flat_of(spark, documents, ids=None):
@@ -140,3 +146,54 @@ def test_flatten_plan_has_no_exchange_and_no_python(spark):
     src = spark.createDataFrame([("p", "{}", None)], SOURCE)
     plan = fl.flat_projection(fl.flatten_rows(src))._jdf.queryExecution().executedPlan().toString()
     assert "Exchange" not in plan and "ArrowEvalPython" not in plan and "BatchEvalPython" not in plan
+
+
+def test_numbers_in_search_text_have_their_shortest_form(spark):
+    row = one(spark, '{"a": 1e10, "b": 2.50, "c": 100.0, "d": -3e-7, "name": "costs 1.0E5, or \\"7.0\\" of 8.05"}')
+    numbers = [x for x in row["search_text"] if x[0].isdigit()]
+    assert numbers == sorted(["1e10", "2.5", "100", "3e", "7", "1.0e5", "7.0", "8.05"])
+
+
+def test_work_history_lists_the_items_of_the_first_work_list(spark):
+    rows = [
+        ("a", '{"workexp": [{"company": "X"}, null, "text", {}], "work_experience": [{"company": "hidden"}]}', None),
+        ("b", '{"work_experience": [{"title": "T", "n": 1}]}', None),
+        ("c", '{"workexp": null, "work_experience": [1]}', None),
+        ("d", '{"workexp": {"company": "no list"}}', None),
+        ("e", "{}", None),
+        (None, '{"workexp": [1]}', None),
+    ]
+    got = {(r.original_id, r.pos): json.loads(r.job) for r in fl.work_history(spark.createDataFrame(rows, SOURCE)).collect()}
+    legacy = {("b", 0): {"title": "T", "n": 1}, ("c", 0): 1}
+    assert {k: v for k, v in got.items() if k[0] != "c"} == {
+        ("a", 0): {"company": "X"}, ("a", 1): None, ("a", 2): "text", ("a", 3): {}, ("b", 0): legacy["b", 0]
+    }
+    assert not [k for k in got if k[0] == "c"]  # a null list hides the other one
+
+
+def test_one_profile_is_flattened_by_its_id_alone(spark):
+    folder = work_dir(spark, "one")
+    rows = [
+        ("a", '{"name": "second"}', "y"), ("a", '{"name": "first"}', "x"), ("a", "{}", None), ("b", '{"name": "b"}', None),
+        (None, '{"id": "c", "name": "by document"}', None),
+    ]
+    spark.createDataFrame(rows, SOURCE).write.parquet(f"{folder}/profile_source.parquet")
+    for key, want in (("a", [("first", "x")]), ("c", [("by document", None)]), ("none", [])):
+        assert [(r.full_name, r.label) for r in jobs.flatten_one_job(spark, folder, key).collect()] == want
+
+
+def test_reports_on_search_text_and_the_whole_table(spark):
+    rows = [
+        ("a", '{"name": "A", "linkedin": "l", "skills": ["s"], "current_company": "C"}', None),
+        ("b", '{"headline": "no name"}', None), ("c", "{}", None), ("d", "not json", None), ("e", None, None),
+    ]
+    source = spark.createDataFrame(rows, SOURCE)
+    flat = fl.flatten_profiles(source).withColumn("search_text", F.expr("if(original_id = 'b', null, search_text)"))
+    assert tuple(search_text_coverage(flat).first())[1:] == (2, 1, 1)
+    got = validation_summary(source, flat).first().asDict()
+    want = {
+        "source_count": 4, "target_count": 2, "difference": 2, "missing_count": 1, "missing_name_count": 1,
+        "with_current_company": 1, "duplicates": 0, "profiles_with_skills": 1, "percentage_with_skills": Decimal("50.00"),
+        "profiles_without_search_text": 1, "pct_with_name": Decimal("50.00"), "pct_with_linkedin": Decimal("50.00"),
+    }
+    assert {k: got[k] for k in want} == want

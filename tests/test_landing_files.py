@@ -5,8 +5,11 @@ from __future__ import annotations
 import datetime as dt
 import json
 
+import pytest
 from pyspark.sql import functions as F
 
+from tests.conftest import data_folder
+from vitae.plans import jobs
 from vitae.plans.ingest import ingest_files
 from vitae.plans.sync import ProfileStore, run_backfill
 from vitae.schema import SOURCE
@@ -75,3 +78,32 @@ def test_landed_profiles_replace_flat_rows_once(spark):
         assert sorted(r.profile_id for r in store.queue.read().collect()) == ["a", "b"]
         assert tables.rows.read().count() == 6
         assert tables.rejected.read().count() == 1
+
+
+def test_a_second_load_under_the_same_name_takes_the_other_files(spark):
+    store, tables = ProfileStore(spark, work_dir(spark, "store"), buckets=2), FileLoadTables(spark, work_dir(spark, "files"))
+    landed = files(spark, '[{"id": "a"}]', '[{"id": "b"}]')
+    for path in ("f0", "f1"):
+        ingest_files(store, tables, landed.filter(F.col("path") == path), "load", NOW)
+    assert sorted(r.original_id for r in store.read().collect()) == ["a", "b"]
+    assert sorted(r.profile_id for r in store.queue.read().collect()) == ["a", "b"]
+    assert tables.rows.read().count() == 2
+
+
+@pytest.mark.parametrize("name", ["sf0.001", "odd"])
+def test_a_full_refresh_keeps_what_files_have_brought(spark, name):
+    def rows(flat):
+        return {r.original_id: r.asDict() | {"full_jsonb": None} for r in flat.collect()}
+
+    folder = data_folder(name)
+    kept = rows(jobs.refresh_with_landed_files_job(spark, folder))
+    assert kept == rows(jobs.ingest_profile_files_job(spark, folder))
+    assert len(kept) > jobs.flat_table(spark, folder).count()
+
+
+def test_a_file_row_that_fails_leaves_the_source_row(spark):
+    source = spark.createDataFrame([(None, '{"id": "a", "name": "old"}', "x"), (None, None, None)], SOURCE)
+    tables = FileLoadTables(spark, work_dir(spark, "files"))
+    unreadable = '{"id": "a", "workexp": [{"duration": {"to_present": "perhaps"}}]}'
+    tables.write(files(spark, f"[{unreadable}, {{}}]"), "load")
+    assert sorted(map(tuple, tables.source(source).collect()), key=str) == sorted(map(tuple, source.collect()), key=str)

@@ -4,9 +4,12 @@ from __future__ import annotations
 
 import re
 
+from pyspark.sql import functions as F
+
 from tests.conftest import data_folder
 from vitae.operators import sync as sy
 from vitae.plans import jobs
+from vitae.plans.batch_search import first_matches
 
 
 def executed(df) -> str:
@@ -36,3 +39,12 @@ def test_dedupe_and_top_skills_aggregate_on_the_map_side(spark):
 def test_reports_do_not_read_search_lexemes(spark):
     plan = executed(jobs.completeness_pct_job(spark, data_folder("sf0.001")))
     assert "ArrowEvalPython" not in plan
+
+
+def test_row_limits_apply_before_matches_are_shuffled(spark):
+    matches = spark.range(50_000).select((F.col("id") % 2).alias("request_id"), F.col("id").cast("string").alias("original_id"))
+    requests = spark.createDataFrame([(0, 10), (0, 4), (1, None), (2, 5)], "request_id long, max_rows int")
+    first = first_matches(matches, requests)
+    assert re.search(r"WindowGroupLimit .*Partial", executed(first))
+    kept = {r["request_id"]: r["count"] for r in first.groupBy("request_id").count().collect()}
+    assert kept == {0: 10, 1: 25_000}

@@ -8,11 +8,14 @@ import time
 from pyspark.sql import functions as F
 
 from tests.conftest import data_folder
+from vitae.operators.queue import enqueue_vectorization, vectorization_requests
 from vitae.plans import jobs
-from vitae.plans.sync import ProfileStore, run_backfill
+from vitae.plans.sync import OUTBOX, ProfileStore, run_backfill
 from vitae.session import work_dir
+from vitae.sources.store import BatchTable
 from vitae.streaming.file_stream import FileLoadTables, stream_profile_files
-from vitae.streaming.sync_stream import outbox_stream, sync_change_stream
+from vitae.streaming.outbox import deliver_requests
+from vitae.streaming.sync_stream import sync_change_stream
 
 START = dt.datetime(2023, 1, 1, tzinfo=dt.timezone.utc)
 
@@ -70,23 +73,30 @@ def test_retried_batch_replaces_its_own_outputs(spark):
     assert sorted(map(tuple, store.queue.read().collect())) == queue
 
 
-def test_outbox_is_readable_as_a_stream(spark):
-    folder = data_folder("sf0.001")
+def test_a_consumer_gets_every_request_once_and_nothing_of_failed_attempts(spark):
+    # Keys, requests and the failed attempt are made up for the test.
     store = ProfileStore(spark, work_dir(spark, "outbox"))
-    run_backfill(store, jobs.source(spark, folder), START, with_labels=True)
-    from vitae.plans.sync import run_change_batch
+    received = BatchTable(spark, work_dir(spark, "received"), OUTBOX)
+    checkpoint = work_dir(spark, "outbox-checkpoint")
+
+    def written(*rows):
+        frame = spark.createDataFrame([(key, seq, START) for key, seq in rows], "original_id string, seq long, ts timestamp")
+        return enqueue_vectorization(frame)
+
+    def deliver():
+        deliver_requests(spark, store, checkpoint, received.write).awaitTermination()
+        return sorted((r.profile_id, r.seq) for r in received.read().collect())
 
-    run_change_batch(store, jobs.changes(spark, folder), batch_id="0")
-    query = (
-        outbox_stream(spark, store)
-        .writeStream.format("memory")
-        .queryName("outbox_probe")
-        .option("checkpointLocation", work_dir(spark, "outbox-checkpoint"))
-        .trigger(availableNow=True)
-        .start()
-    )
-    query.awaitTermination()
-    assert spark.table("outbox_probe").count() == store.outbox.read().count() > 0
+    assert deliver() == []
+    failed = f"{store.outbox.root}/batch=one"
+    vectorization_requests(written(("a", 1))).coalesce(1).write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false").parquet(failed)
+    assert store.outbox.read().count() == 0
+    store.publish_jobs(written(("a", 1), ("b", 2)), "one")
+    assert deliver() == [("a", 1), ("b", 2)]
+    store.publish_jobs(written(("a", 1), ("b", 2)), "one")
+    store.publish_jobs(written(("b", 2), ("c", 3)), "two")
+    assert deliver() == [("a", 1), ("b", 2), ("c", 3)]
+    assert deliver() == [("a", 1), ("b", 2), ("c", 3)]
 
 
 def test_file_stream_loads_each_file_once(spark):
@@ -99,6 +109,6 @@ def test_file_stream_loads_each_file_once(spark):
     checkpoint = work_dir(spark, "files")
     for _ in range(3):
         stream_profile_files(spark, landing, tables, checkpoint, max_files_per_trigger=1).awaitTermination()
-    got = sorted(map(tuple, tables.rows.read().collect()))
+    got = sorted(map(tuple, tables.rows.read().drop("modified_at").collect()))
     want = sorted(map(tuple, jobs.load_profile_files_job(spark, folder).collect()))
     assert got == want

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from vitae import schema
 from vitae.operators import sync as sy
 from vitae.plans.backfill import backfill
-from vitae.plans.sync import ProfileStore, run_backfill, run_relabel
+from vitae.plans.sync import ProfileStore, run_backfill, run_change_batch, run_relabel
 from vitae.session import work_dir
 
 NOW = dt.datetime(2023, 1, 1, tzinfo=dt.timezone.utc)
@@ -86,3 +86,15 @@ def test_delete_of_missing_row_does_nothing(spark):
     deletes = spark.createDataFrame([("DELETE", "zzz"), ("DELETE", None), ("UPDATE", "a")], "op string, original_id string")
     assert [r[0] for r in sy.delete_profiles(target, deletes).collect()] == ["a"]
     assert sy.delete_profiles(target, deletes.withColumn("original_id", F.lit("a"))).count() == 0
+
+
+def test_failed_changes_are_kept_whole_as_dead_letters(spark):
+    rows = [
+        (1, None, "INSERT", "a", '{"name": "a"}', "x"), (2, None, "UPDATE", "a", "not json", "y"),
+        (3, None, "DELETE", "b", "not json", None), (4, None, "INSERT", None, "[]", None), (5, None, "INSERT", "c", "{}", None),
+    ]
+    store = ProfileStore(spark, work_dir(spark, "dead-letters"))
+    run_change_batch(store, spark.createDataFrame(rows, schema.CHANGES), batch_id="1")
+    assert [tuple(r) for r in store.dead_letters.read().collect()] == [(*rows[1], "document is not one valid JSON value")]
+    outcomes = {r.seq: r.outcome for r in store.outcomes.read().collect()}
+    assert outcomes == {1: "synced", 2: "failed", 3: "deleted", 4: "no_id", 5: "empty"}

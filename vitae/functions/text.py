@@ -37,6 +37,9 @@ STOP_WORDS = (
 # for a character that is not part of any token.
 _JSON_ESCAPE = "\\\\(?:u[0-9A-Fa-f]{4}|.)"
 
+# A string, which is kept as it is, or the empty fraction of a number: 1.0E10 is 1E10.
+_STRING_OR_FRACTION = r'("[^"\\]*+(?:\\.[^"\\]*+)*+")|\.0(?![0-9])'
+
 
 ANALYSIS = T.StructType(
     [
@@ -82,11 +85,11 @@ def with_lexemes(df: DataFrame, text: Column, out: str, counts: str | None = Non
 def document_text(text: Column) -> Column:
     """The searchable text of a JSON document: its keys, strings and literals.
 
-    The parsed document is rendered compactly and its escapes are blanked, so
-    every key and string value is read with escapes decoded.  Text that does
-    not parse is read as it is.
+    The parsed document is rendered compactly, with numbers in their shortest form, and
+    its escapes are blanked, so every key and string value is read with escapes decoded.
+    Text that does not parse is read as it is.
     """
-    rendered = F.to_json(parse_document(text))
+    rendered = F.regexp_replace(F.to_json(parse_document(text)), _STRING_OR_FRACTION, "$1")
     return F.regexp_replace(F.coalesce(rendered, text, F.lit("")), _JSON_ESCAPE, " ")
 
 

@@ -29,6 +29,11 @@ CATALOG = T.StructType(
 )
 
 
+CLEANUPS = T.StructType(
+    [T.StructField("day", T.DateType()), T.StructField("dropped", T.LongType()), T.StructField("message", T.StringType())]
+)
+
+
 class SnapshotError(RuntimeError):
     """A snapshot name is unknown or already taken."""
 
@@ -47,6 +52,7 @@ class SnapshotStore:
         self.root = root.rstrip("/")
         self.data = f"{self.root}/data"
         self.catalog = VersionedTable(spark, f"{self.root}/catalog", CATALOG)
+        self.cleanups = VersionedTable(spark, f"{self.root}/cleanups", CLEANUPS)
 
     def entries(self) -> DataFrame:
         return self.catalog.read()
@@ -126,14 +132,19 @@ def expiry_plan(catalog: DataFrame, today: dt.date, days_to_keep: int = 30) -> D
 
 
 def expire_snapshots(store: SnapshotStore, today: dt.date, days_to_keep: int = 30) -> tuple[DataFrame, str]:
-    """Drops expired snapshots from the catalog; returns the plan and a message."""
+    """Drops expired snapshots from the catalog; returns the plan and a message.
+
+    The message is also kept in the table of cleanups.
+    """
     plan = expiry_plan(store.entries(), today, days_to_keep).checkpoint(eager=True)
     dropped = plan.filter(F.col("action") == "dropped")
     n = dropped.count()
     if n:
         kept = store.entries().join(dropped.select("snapshot_name"), "snapshot_name", "left_anti")
         store.catalog.write(kept)
-    return plan, f"Cleanup completed: {n} old backup tables dropped"
+    message = f"Cleanup completed: {n} old backup tables dropped"
+    store.cleanups.append(store.spark.createDataFrame([(today, n, message)], CLEANUPS))
+    return plan, message
 
 
 def with_label_column(df: DataFrame) -> DataFrame:

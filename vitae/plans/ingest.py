@@ -18,7 +18,7 @@ from vitae.operators import sync as sy
 from vitae.operators.flatten import with_search_text
 from vitae.plans.sync import ProfileStore
 from vitae.session import checkpoint_dir
-from vitae.sources.profile_files import load_profile_files
+from vitae.sources.profile_files import as_changes, load_profile_files
 from vitae.streaming.file_stream import FileLoadTables
 
 
@@ -33,16 +33,10 @@ def ingest_files(store: ProfileStore, tables: FileLoadTables, files: DataFrame,
     checkpoint_dir(store.spark)
     taken = tables.rows.read().select("path").unionByName(tables.rejected.read().select("path")).distinct()
     fresh = files.join(taken, "path", "left_anti").checkpoint(eager=True)
-    loaded = load_profile_files(fresh).join(fresh.select("path", "modified_at"), "path")
-    writes = loaded.select(
-        F.struct("modified_at", "path", "pos").alias("seq"),
-        F.col("modified_at").alias("ts"),
-        F.lit("INSERT").alias("op"),
-        "id",
-        "profile",
-        "label",
-    )
-    classified = sy.classify_changes(writes).checkpoint(eager=True)
+    # A name may come again with other files, so the files are part of the batch's name.
+    names = fresh.agg(F.hex(F.bit_xor(F.xxhash64("path")))).first()[0]
+    batch_id = f"{batch_id}-{names}"
+    classified = sy.classify_changes(as_changes(load_profile_files(fresh))).checkpoint(eager=True)
     latest = with_search_text(sy.latest_synced(classified)).checkpoint(eager=True)
     touched = sorted(r[0] for r in latest.select(store.flat.bucket_of(F.col(sy.KEY))).distinct().collect())
     if touched:

@@ -565,11 +565,11 @@ def load_profile_files_job(spark: SparkSession, folder: str) -> DataFrame:
 
     tables = FileLoadTables(spark, work_dir(spark, "files"))
     tables.write(read_table(spark, folder, "profile_files"), "load")
-    return tables.rows.read()
+    return tables.rows.read().drop("modified_at")
 
 
-def ingest_profile_files_job(spark: SparkSession, folder: str) -> DataFrame:
-    """The flat table after the folder's landing files are loaded into it."""
+def _ingested(spark: SparkSession, folder: str):
+    """A store with the folder's landing files loaded into it, and the tables of loaded rows."""
     from vitae.plans.ingest import ingest_files
     from vitae.session import work_dir
     from vitae.streaming.file_stream import FileLoadTables
@@ -577,6 +577,20 @@ def ingest_profile_files_job(spark: SparkSession, folder: str) -> DataFrame:
     store = flat_store(spark, folder, "ingest")
     tables = FileLoadTables(spark, work_dir(spark, "files"))
     ingest_files(store, tables, read_table(spark, folder, "profile_files"), "load", REPORT_TIME)
+    return store, tables
+
+
+def ingest_profile_files_job(spark: SparkSession, folder: str) -> DataFrame:
+    """The flat table after the folder's landing files are loaded into it."""
+    return _ingested(spark, folder)[0].read().select(sy.PROFILE_COLUMNS)
+
+
+def refresh_with_landed_files_job(spark: SparkSession, folder: str) -> DataFrame:
+    """The flat table rebuilt from scratch after files have landed: it keeps their profiles."""
+    from vitae.plans.sync import run_backfill
+
+    store, tables = _ingested(spark, folder)
+    run_backfill(store, tables.source(source(spark, folder)), BACKFILL_TIME, with_labels=True, replace=True)
     return store.read().select(sy.PROFILE_COLUMNS)
 
 
@@ -610,7 +624,16 @@ def sync_second_log_job(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def stream_vectorization_outbox_job(spark: SparkSession, folder: str) -> DataFrame:
-    return _stream_sync(spark, folder, "outbox").outbox.read()
+    """What a consumer of the outbox receives while the change log is streamed into the table."""
+    from vitae.plans.sync import OUTBOX
+    from vitae.session import work_dir
+    from vitae.sources.store import BatchTable
+    from vitae.streaming.outbox import deliver_requests
+
+    store = _stream_sync(spark, folder, "outbox")
+    received = BatchTable(spark, work_dir(spark, "received"), OUTBOX)
+    deliver_requests(spark, store, work_dir(spark, "checkpoint"), received.write).awaitTermination()
+    return received.read()
 
 
 def data_validation_suite_job(spark: SparkSession, folder: str) -> DataFrame:

@@ -130,6 +130,7 @@ class ProfileStore:
         self.queue_log.write(qu.vectorization_log(fresh), batch_id)
         self.outbox.write(qu.vectorization_requests(fresh), batch_id)
         self.queue.write(fresh, batch_id)
+        self.outbox.announce(batch_id)
         return fresh
 
 

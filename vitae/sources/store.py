@@ -9,6 +9,8 @@ cannot observe half done.  Old versions are never removed by this library.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
@@ -144,8 +146,37 @@ class BatchTable:
         target = name if attempt == 0 else f"{name}~{attempt}"
         df.select([f.name for f in self.schema.fields]).write.mode("errorifexists").parquet(f"{self.root}/{target}")
 
-    def read(self) -> DataFrame:
-        paths = [f"{self.root}/{f}" for f, ok in sorted(self._folders()) if ok]
+    @property
+    def commits(self) -> str:
+        """The folder with one small file for each announced batch; it names the batch's folder."""
+        return f"{self.root}-commits"
+
+    def prepare_commits(self) -> None:
+        """Makes the folder of commits, so that a stream can start before the first batch."""
+        path = self.spark.sparkContext._jvm.org.apache.hadoop.fs.Path(self.commits)
+        path.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()).mkdirs(path)
+
+    def announce(self, batch_id: int | str) -> None:
+        """Tells streams that a batch is written, once however often it is called.
+
+        The file gets its name when it is complete, so no stream reads half of it.
+        """
+        jvm = self.spark.sparkContext._jvm
+        path = jvm.org.apache.hadoop.fs.Path(f"{self.commits}/{batch_id}.txt")
+        fs = path.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
+        if fs.exists(path):
+            return
+        hidden = jvm.org.apache.hadoop.fs.Path(f"{self.commits}/_{uuid.uuid4().hex}")
+        out = fs.create(hidden, False)
+        try:
+            out.write(bytearray(self._committed(batch_id)[0].encode("utf-8")))
+        finally:
+            out.close()
+        fs.rename(hidden, path)
+
+    def read(self, folders: list[str] | None = None) -> DataFrame:
+        """The rows of all written batches, or of those in the given folders."""
+        paths = [f"{self.root}/{f}" for f, ok in sorted(self._folders()) if ok and (folders is None or f in folders)]
         if not paths:
             return self.spark.createDataFrame([], self.schema)
         return self.spark.read.schema(self.schema).parquet(*paths)

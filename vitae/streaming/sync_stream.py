@@ -64,10 +64,3 @@ def sync_change_stream(
     elif available_now:
         writer = writer.trigger(availableNow=True)
     return writer.start()
-
-
-def outbox_stream(spark: SparkSession, store: ProfileStore) -> DataFrame:
-    """The outbox of embedding requests as a stream for outside consumers."""
-    from vitae.plans.sync import OUTBOX
-
-    return spark.readStream.schema(OUTBOX).parquet(store.outbox.root)
