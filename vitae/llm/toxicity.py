@@ -31,7 +31,7 @@ STEM_MARKS = np.arange(8, dtype=np.uint64) * STEP
 CANDIDATES = 50_000
 FEATURES = 2_000
 LEAST_TEXTS = 3
-PENALTY = 3e-5
+PENALTY = 1e-4
 
 
 def features(texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
