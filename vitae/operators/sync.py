@@ -196,13 +196,14 @@ def applied_changes(
     return applied.withColumn("effect", effect).drop("_prev", "_position", "_base_live")
 
 
-def apply_changes(stored: DataFrame, applied: DataFrame, classified: DataFrame) -> DataFrame:
-    """The stored table after ``applied`` (see ``applied_changes``).
+def changed_rows(applied: DataFrame, classified: DataFrame) -> DataFrame:
+    """The new stored row of every key that ``applied`` changes (see ``applied_changes``).
 
     Per key the last applied change decides: a delete leaves a tombstone, an
     upsert the flat row with ``last_updated`` = its time.  ``created_at``
     is the time of the last upsert that found no live row, else the old one.
-    Only the winning change of a key is joined to its document in ``classified``.
+    Only the winning change of a key is joined to its document in ``classified``, which
+    may hold replays.
     """
     last = F.struct("outcome", "seq", "ts")
     per_key = applied.groupBy(KEY).agg(
@@ -211,7 +212,8 @@ def apply_changes(stored: DataFrame, applied: DataFrame, classified: DataFrame)
         F.max("_base_created").alias("_base_created"),
     )
     winners = per_key.filter(F.col("w.outcome") == SYNCED).withColumn("seq", F.col("w.seq"))
-    live = winners.join(classified.select("seq", "label", "profile", *FIELD_COLUMNS), "seq").select(
+    documents = classified.select("seq", "label", "profile", *FIELD_COLUMNS)
+    live = distinct_changes(winners.join(documents, "seq")).select(
         KEY,
         *FIELD_COLUMNS,
         F.col("profile").alias("full_jsonb"),
@@ -233,10 +235,7 @@ def apply_changes(stored: DataFrame, applied: DataFrame, classified: DataFrame)
         F.col("w.seq").alias("_seq"),
         F.lit(True).alias("_deleted"),
     )
-    untouched = stored.join(per_key.select(KEY), KEY, "left_anti")
-    return untouched.select(STORED_COLUMNS).unionByName(live.select(STORED_COLUMNS)).unionByName(
-        tombstones.select(STORED_COLUMNS)
-    )
+    return live.select(STORED_COLUMNS).unionByName(tombstones.select(STORED_COLUMNS))
 
 
 def visible(stored: DataFrame) -> DataFrame:

@@ -76,8 +76,8 @@ class ProfileStore:
     """The flat table and its side tables under one root folder.
 
     The flat table is split into ``buckets`` hash buckets of original_id (the
-    count is fixed when the store is first written), so a change batch
-    rewrites only the buckets holding keys it changes.
+    count is fixed when the store is first written).  A change batch reads only the
+    buckets holding keys it changes and writes only the changed rows.
     """
 
     def __init__(self, spark: SparkSession, root: str, buckets: int = 64):
@@ -101,9 +101,9 @@ class ProfileStore:
         return self.flat.read()
 
     def record_outcomes(self, classified: DataFrame, batch_id: str) -> None:
-        """Writes the outcome of distinct changes, and failed ones whole to the dead letters."""
-        self.outcomes.write(sy.sync_outcomes(classified), batch_id)
-        self.dead_letters.write(classified.filter(F.col("outcome") == sy.FAILED), batch_id)
+        """Writes the outcome of each change once, and failed ones whole to the dead letters."""
+        self.outcomes.write(sy.distinct_changes(sy.sync_outcomes(classified)), batch_id)
+        self.dead_letters.write(sy.distinct_changes(classified.filter(F.col("outcome") == sy.FAILED)), batch_id)
 
     def write_run(self, rows: DataFrame, name: str) -> int:
         """Writes the whole table as the version of a named run, once however often it is tried."""
@@ -238,22 +238,25 @@ def run_change_batch(
             # Recorded before any write, so a retry finds the version it started from.
             entry = store.spark.createDataFrame([(batch_id, base_version, None)], BATCH_LOG)
             log.write(entry, batch_id)
-    classified = sy.distinct_changes(sy.classify_changes(changes)).checkpoint(eager=True)
-    # Only buckets holding a changed key are read and rewritten; there are at
-    # most as many as the table has buckets.
-    effective = classified.filter(F.col("outcome").isin(sy.SYNCED, sy.DELETED))
-    touched = sorted(r[0] for r in effective.select(store.flat.bucket_of(F.col(sy.KEY))).distinct().collect())
+    # The documents stay where they are parsed; positions and outcomes tell which of them count.
+    classified = sy.classify_changes(changes).checkpoint(eager=True)
+    distinct = sy.distinct_changes(classified.select("seq", "ts", sy.KEY, "outcome")).checkpoint(eager=True)
+    # Only buckets holding a changed key are read; there are at most as many
+    # as the table has buckets.
+    keys = distinct.filter(F.col("outcome").isin(sy.SYNCED, sy.DELETED)).select(sy.KEY).distinct()
+    counts = dict(keys.groupBy(store.flat.bucket_of(F.col(sy.KEY))).count().collect())
+    touched = sorted(counts)
     stored = store.flat.read(base_version, buckets=touched)
-    applied = sy.applied_changes(stored, classified, range_width).checkpoint(eager=True)
+    applied = sy.applied_changes(stored, distinct, range_width).checkpoint(eager=True)
     tag = f"batch{batch_id}" if batch_id is not None else ""
     version = store.flat.version_tagged(tag) if tag else None
     if version is None:
         newest = store.flat.latest()
-        current, pending = stored, applied
+        pending = applied
         if newest != base_version:
             current = store.flat.read(newest, buckets=touched)
-            pending = sy.applied_changes(current, classified, range_width).checkpoint(eager=True)
-        version = store.flat.write(sy.apply_changes(current, pending, classified), tag=tag, buckets=touched, base=newest)
+            pending = sy.applied_changes(current, distinct, range_width).checkpoint(eager=True)
+        version = store.flat.write_changes(sy.changed_rows(pending, classified), counts, tag=tag, base=newest)
     batch = batch_id if batch_id is not None else f"v{version}"
     store.record_outcomes(classified, batch)
     written = applied.filter(F.col("outcome") == sy.SYNCED).select(sy.KEY, "seq", "ts")

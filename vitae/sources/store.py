@@ -185,20 +185,36 @@ class BatchTable:
 class BucketedTable:
     """A versioned table split into hash buckets of a key column.
 
-    Each version folder holds only the buckets it rewrote; its manifest
-    (``_manifest.json``, written last, which also commits the version) maps
-    every bucket of the table to the version folder holding it.  A change
-    that touches few keys therefore rewrites few buckets, while readers still
-    see one complete version.  Nothing is ever deleted.
+    A version folder holds only what that version wrote: whole buckets, or just the
+    changed rows of a bucket.  Its manifest (``_manifest.json``, written last, which
+    also commits the version) maps every bucket of the table to its folders: the one
+    with the whole bucket, then those with later changes.  Readers merge them, the
+    newest row of a key counting, and see one complete version.  Nothing is ever
+    deleted.
+
+    A bucket is written whole again when it has ``change_files`` folders of changes,
+    or when the table's unmerged rows would pass ``change_rows``.  That bound also keeps
+    the keys of all changes small enough to be sent to every task that reads.
     """
 
     MANIFEST = "_manifest.json"
 
-    def __init__(self, spark: SparkSession, root: str, schema: T.StructType, key: str, buckets: int = 64):
+    def __init__(
+        self,
+        spark: SparkSession,
+        root: str,
+        schema: T.StructType,
+        key: str,
+        buckets: int = 64,
+        change_files: int = 16,
+        change_rows: int = 1_000_000,
+    ):
         self.spark = spark
         self.root = root.rstrip("/")
         self.schema = schema
         self.key = key
+        self.change_files = change_files
+        self.change_rows = change_rows
         existing = self._manifest_of(self.latest()) if self.latest() is not None else None
         self.buckets = existing["buckets"] if existing else buckets
 
@@ -303,11 +319,29 @@ class BucketedTable:
             return self.spark.createDataFrame([], self.schema)
         parts = self._manifest_of(version)["parts"]
         wanted = parts if buckets is None else {str(b): parts[str(b)] for b in buckets if str(b) in parts}
-        paths = [f"{self.root}/{folder}/_bucket={b}" for b, folder in sorted(wanted.items())]
-        if not paths:
-            return self.spark.createDataFrame([], self.schema)
+        paths = {b: [f"{self.root}/{f}/_bucket={b}" for f in _folders_of(part)] for b, part in sorted(wanted.items())}
+        whole = [p[0] for p in paths.values() if len(p) == 1]
+        changed = [p for p in paths.values() if len(p) > 1]
+        if not changed:
+            return self._files(whole) if whole else self.spark.createDataFrame([], self.schema)
+        merged = self._merged([p[0] for p in changed], [f for p in changed for f in p[1:]])
+        return self._files(whole).unionByName(merged) if whole else merged
+
+    def _files(self, paths: list[str]) -> DataFrame:
         return self.spark.read.schema(self.schema).parquet(*paths)
 
+    def _merged(self, whole: list[str], changes: list[str]) -> DataFrame:
+        """The newest row of each key; a version holds a key once."""
+        from pyspark.sql import functions as F
+
+        version = F.regexp_extract("_metadata.file_path", f"/{_PREFIX}(\\d+)[^/]*/[^/]+/[^/]+$", 1).cast("bigint")
+        newest = self._files(changes).select(self.key, version.alias("_version"))
+        newest = newest.groupBy(self.key).agg(F.max("_version").alias("_newest"))
+        rows = self._files(whole + changes).select("*", version.alias("_version"))
+        joined = rows.join(F.broadcast(newest), self.key, "left")
+        current = joined.filter(F.col("_newest").isNull() | (F.col("_version") == F.col("_newest")))
+        return current.select([f.name for f in self.schema.fields])
+
     # -- writing -----------------------------------------------------------------
 
     def write(self, df: DataFrame, tag: str = "", buckets: list[int] | None = None, base: int | None = None) -> int:
@@ -317,6 +351,44 @@ class BucketedTable:
         buckets and every other bucket is carried from version ``base`` (the
         newest by default); without, ``df`` is the whole table.
         """
+        manifest = {"parts": {}, "changes": {}} if buckets is None else self._carried(base)
+        for b in buckets or []:
+            manifest["parts"].pop(str(b), None)
+            manifest["changes"].pop(str(b), None)
+        version, folder = self._write_rows(df, tag)
+        for b in self._written_buckets(folder):
+            manifest["parts"][str(b)] = [folder]
+        self._commit(folder, manifest)
+        return version
+
+    def write_changes(self, rows: DataFrame, counts: dict[int, int], tag: str = "", base: int | None = None) -> int:
+        """Writes a new version in which ``rows`` replace those of the same keys.
+
+        ``rows`` holds a key once, and ``counts`` at least as many rows for each bucket as
+        ``rows`` has there.  Every other row is carried from version ``base``.
+        """
+        manifest = self._carried(base)
+        parts, changes = manifest["parts"], manifest["changes"]
+        crowded = sum(changes.values()) + sum(counts.values()) > self.change_rows
+        full = [b for b in counts if crowded or len(_folders_of(parts.get(str(b), []))) > self.change_files]
+        if full:
+            others = self.read(self.latest() if base is None else base, buckets=full)
+            rows = rows.unionByName(others.join(rows.select(self.key), self.key, "left_anti"))
+        version, folder = self._write_rows(rows, tag)
+        for b in self._written_buckets(folder):
+            before = [] if b in full else _folders_of(parts.get(str(b), []))
+            parts[str(b)] = [*before, folder]
+            changes[str(b)] = changes.get(str(b), 0) + counts[b] if before else 0
+        self._commit(folder, manifest)
+        return version
+
+    def _carried(self, base: int | None) -> dict:
+        """Folders and unmerged rows of each bucket in version ``base``, the newest by default."""
+        base = self.latest() if base is None else base
+        manifest = self._manifest_of(base) if base is not None else {}
+        return {"parts": manifest.get("parts", {}), "changes": manifest.get("changes", {})}
+
+    def _write_rows(self, df: DataFrame, tag: str) -> tuple[int, str]:
         from pyspark.sql import functions as F
 
         folders = self._folders()
@@ -326,14 +398,12 @@ class BucketedTable:
         rows.hint("rebalance", "_bucket").write.mode("errorifexists").partitionBy("_bucket").parquet(
             f"{self.root}/{folder}"
         )
-        parts: dict[str, str] = {}
-        if buckets is not None:
-            base = self.latest() if base is None else base
-            if base is not None:
-                parts = dict(self._manifest_of(base)["parts"])
-            for b in buckets:
-                parts.pop(str(b), None)
-        for b in self._written_buckets(folder):
-            parts[str(b)] = folder
-        self._write_manifest(folder, {"buckets": self.buckets, "key": self.key, "parts": parts})
-        return version
+        return version, folder
+
+    def _commit(self, folder: str, manifest: dict) -> None:
+        self._write_manifest(folder, {"buckets": self.buckets, "key": self.key, **manifest})
+
+
+def _folders_of(part: str | list[str]) -> list[str]:
+    """The folders of a bucket; older manifests name a single one."""
+    return [part] if isinstance(part, str) else part
