@@ -88,3 +88,14 @@ def test_one_of_repeated_rows_stays(spark):
     kept = without_near_copies(spark.createDataFrame(rows, "doc_id long, text string").repartition(4))
     expected = [(5, text), (None, other), (7, None), (7, None), (None, ""), (None, "")]
     assert sorted(map(str, map(tuple, kept.collect()))) == sorted(map(str, expected))
+
+
+def test_phrases_spread_thinly_over_many_texts_tie_nothing_together(spark):
+    phrases = [prose(9000 + i, 5) for i in range(12)]
+    texts = [" ".join(f"{prose(100 * i + k, 30)} {phrase}" for k, phrase in enumerate(phrases)) for i in range(40)]
+    docs = documents(spark, texts).repartition(40, "doc_id")
+    common = ngram_join.common_ngrams(docs)
+    assert ngram_join.shared_first_ngrams(docs, common, 4).filter("shared = 0").count() > 0
+    known = ngram_join.with_frequent_first(docs, common, 4)
+    assert len(known) > len(common)
+    assert ngram_join.shared_first_ngrams(docs, known, 4).filter("shared = 0").count() == 0

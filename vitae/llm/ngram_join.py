@@ -81,6 +81,58 @@ def common_ngrams(docs: DataFrame) -> np.ndarray:
     return top.to_numpy().astype(np.uint64)[::-1].copy()
 
 
+def in_order(common: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The common n-grams in ascending order, and the place of each in the global one."""
+    places = np.argsort(common)
+    return common[places], places
+
+
+def first_of(ngrams: np.ndarray, known: np.ndarray, places: np.ndarray) -> np.ndarray:
+    """The first n-grams of a set: rare ones by their value, then those of ``in_order``."""
+    place = np.zeros(len(ngrams), np.int64)
+    if len(known):
+        at = np.minimum(np.searchsorted(known, ngrams), len(known) - 1)
+        place = np.where(known[at] == ngrams, places[at] + 1, 0)
+    return ngrams[np.argsort(place, kind="stable")[: first_ngrams(len(ngrams))]]
+
+
+def by_bucket(ngrams: np.ndarray, buckets: int, **columns: np.ndarray) -> pa.RecordBatch:
+    """Parallel arrays as one row for each bucket of n-grams, as bytes."""
+    bucket = ((ngrams >> np.uint64(32)) * np.uint64(buckets)) >> np.uint64(32)
+    order = np.argsort(bucket, kind="stable")
+    filled, starts = np.unique(bucket[order], return_index=True)
+    packed = {"bucket": pa.array(filled.astype(np.int64), "int64")}
+    for name, values in {"ngrams": ngrams, **columns}.items():
+        packed[name] = pa.array([part.tobytes() for part in np.split(values[order], starts[1:])], "binary")
+    return pa.RecordBatch.from_pydict(packed)
+
+
+def with_frequent_first(docs: DataFrame, common: np.ndarray, buckets: int) -> np.ndarray:
+    """``common`` after the other n-grams that more than ``MANY`` texts have among their first ones.
+
+    An n-gram can be too rare for any task to meet it often and still be in many texts of a
+    large corpus.  Among the first ones it would tie texts together that have nothing else in
+    common, more of them the larger the corpus is.
+    """
+    order = docs.sparkSession.sparkContext.broadcast(in_order(common))
+
+    def deal(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for sets in chunks(batches):
+            different = {set_hash(s): first_of(s, *order.value) for s in sets if len(s)}
+            if different:
+                yield by_bucket(np.concatenate(list(different.values())), buckets)
+
+    def count(table: pa.Table) -> pa.Table:
+        ngrams, n = np.unique_counts(np.frombuffer(b"".join(table["ngrams"].to_pylist()), np.int64))
+        return pa.table({"ngram": ngrams[n > MANY], "n": n[n > MANY]})
+
+    dealt = docs.select("text").mapInArrow(deal, "bucket long, ngrams binary")
+    counts = dealt.groupBy("bucket").applyInArrow(count, "ngram long, n long")
+    top = counts.orderBy(F.desc("n"), "ngram").limit(COMMON).select("ngram").toArrow()["ngram"]
+    found = top.to_numpy().astype(np.uint64)[::-1]
+    return np.concatenate([found[~np.isin(found, common)], common])
+
+
 def shared_first_ngrams(docs: DataFrame, common: np.ndarray, buckets: int) -> DataFrame:
     """Which sets have common members among their first n-grams.
 
@@ -88,31 +140,14 @@ def shared_first_ngrams(docs: DataFrame, common: np.ndarray, buckets: int) -> Da
     have several rows.  Where more than ``MANY`` sets share an n-gram, each is only paired
     with the first of them, and ``shared`` is 0.
     """
-    places = np.argsort(common)
-    order = docs.sparkSession.sparkContext.broadcast((common[places], places))  # at most 16 bytes for each of COMMON
-
-    def first(ngrams: np.ndarray) -> np.ndarray:
-        known, places = order.value
-        place = np.zeros(len(ngrams), np.int64)
-        if len(known):
-            at = np.minimum(np.searchsorted(known, ngrams), len(known) - 1)
-            place = np.where(known[at] == ngrams, places[at] + 1, 0)
-        return ngrams[np.argsort(place, kind="stable")[: first_ngrams(len(ngrams))]]
+    order = docs.sparkSession.sparkContext.broadcast(in_order(common))  # 16 bytes for each, at most 2 * COMMON
 
     def deal(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for sets in chunks(batches):
-            named = {set_hash(s): first(s) for s in sets if len(s)}
-            if not named:
-                continue
-            ngrams = np.concatenate(list(named.values()))
-            owners = np.repeat(np.array(list(named), np.int64), [len(s) for s in named.values()])
-            bucket = ((ngrams >> np.uint64(32)) * np.uint64(buckets)) >> np.uint64(32)
-            order = np.argsort(bucket, kind="stable")
-            filled, starts = np.unique(bucket[order], return_index=True)
-            columns = {"bucket": pa.array(filled.astype(np.int64), "int64")}
-            for name, values in (("ngrams", ngrams), ("sets", owners)):
-                columns[name] = pa.array([part.tobytes() for part in np.split(values[order], starts[1:])], "binary")
-            yield pa.RecordBatch.from_pydict(columns)
+            named = {set_hash(s): first_of(s, *order.value) for s in sets if len(s)}
+            if named:
+                owners = np.repeat(np.array(list(named), np.int64), [len(s) for s in named.values()])
+                yield by_bucket(np.concatenate(list(named.values())), buckets, sets=owners)
 
     def meet(table: pa.Table) -> pa.Table:
         ngrams = np.frombuffer(b"".join(table["ngrams"].to_pylist()), np.int64)
@@ -299,7 +334,8 @@ def grouped_documents(docs: DataFrame) -> DataFrame:
 
     total = sizes.agg(F.sum("n_shingles")).first()[0] or 0
     buckets = max(256, total // 4 // BUCKET)
-    pairs = shared_first_ngrams(docs, common_ngrams(docs), buckets)
+    common = with_frequent_first(docs, common_ngrams(docs), buckets)
+    pairs = shared_first_ngrams(docs, common, buckets)
     roots = connected_components(family_links(families(pairs, sizes), docs, sizes))
 
     grouped = sizes.join(roots.withColumnRenamed("node", "set"), "set", "left")
