@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import re
 
+import pandas as pd
 from pyspark.sql import functions as F
 
 from tests.conftest import data_folder
@@ -48,3 +49,12 @@ def test_row_limits_apply_before_matches_are_shuffled(spark):
     assert re.search(r"WindowGroupLimit .*Partial", executed(first))
     kept = {r["request_id"]: r["count"] for r in first.groupBy("request_id").count().collect()}
     assert kept == {0: 10, 1: 25_000}
+
+
+def test_python_gets_long_documents_in_small_batches(spark):
+    @F.pandas_udf("long")
+    def rows_at_once(texts: pd.Series) -> pd.Series:
+        return pd.Series([len(texts)] * len(texts))
+
+    texts = spark.range(0, 2000, 1, 1).select(F.concat(F.col("id").cast("string"), F.repeat(F.lit(" word"), 2000)).alias("text"))
+    assert texts.select(rows_at_once("text").alias("n")).agg(F.max("n")).first()[0] < 500
