@@ -27,7 +27,7 @@ from vitae.operators.graph import connected_components
 from vitae.session import work_dir
 
 COMMON = 1_000_000  #: n-grams that are known to be common; they order the others' places, not the result
-CHUNK = 4_000_000  #: n-grams that a task holds at once
+CHUNK = 2_000_000  #: n-grams that a task holds at once
 BUCKET = 400_000  #: n-grams in a bucket or a portion, about
 MANY = 32  #: sets with the same n-gram that are still paired with each other
 MATRIX = 1 << 26  #: bytes of the table that tells which probe has which n-gram
