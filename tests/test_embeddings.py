@@ -62,6 +62,23 @@ def test_nearest_equals_all_pairs(spark, stored):
         assert [(a, b, pytest.approx(c, abs=2e-6)) for a, b, c in want] == got[i], query
 
 
+def test_nearest_works_out_each_vector_once_and_in_any_blocks(spark, stored, monkeypatch):
+    rows = [(1, "software engineer", 2000), (2, "registered nurse", None), (3, "python", 7), (4, "headline", 3)]
+    requests = spark.createDataFrame(rows, "request_id long, query string, max_rows int")
+
+    def answers():
+        return em.nearest_profiles(em.profile_embeddings(stored), requests)
+
+    plan = answers()._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("zip_with(") == 1
+    whole = sorted(map(tuple, answers().collect()))
+    assert {r[0] for r in whole} == {1, 2, 3, 4}
+    monkeypatch.setattr(em, "PART_PROFILES", 40)
+    monkeypatch.setattr(em, "MIN_PARTS", 3)
+    monkeypatch.setattr(em, "BLOCK_ANSWERS", 150)
+    assert sorted(map(tuple, answers().collect())) == whole
+
+
 def test_norm_counts_lexemes_of_one_place_together(spark, monkeypatch):
     monkeypatch.setattr(em, "DIMENSIONS", 2)
     row = em.with_embedding(spark.sql("select array('a', 'b', 'c', 'd') as lx, array(1, 2, 3, 40) as n"), "lx", "n").first()

@@ -12,6 +12,9 @@ however the work is dealt.
 
 from __future__ import annotations
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -25,7 +28,10 @@ DIMENSIONS = 1 << 18
 SCALE = 100  #: weight of a lexeme that occurs once
 DEFAULT_ROWS = 10
 DECIMALS = 6
-SALTS = 32
+MIN_PARTS = 64
+PART_PROFILES = 1 << 15  #: profiles that a task compares with queries at once, about
+BLOCK_ANSWERS = 1 << 21  #: answers of a block of queries that such a task may hold, about
+QUERY_COST = 100  #: answers that take as much room as a query without any
 
 ENTRIES = T.ArrayType(T.StructType([T.StructField("dim", T.IntegerType()), T.StructField("weight", T.IntegerType())]))
 
@@ -72,29 +78,52 @@ def profile_embeddings(stored: DataFrame) -> DataFrame:
     return with_embedding(stored, "search_text", LEXEME_COUNTS).select(KEY, "entries", "norm")
 
 
-def _similarity(pairs: DataFrame) -> DataFrame:
-    """Adds ``similarity`` of the vectors ``wanted`` and ``entries``, of which the first is short."""
+def _positions(column: pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
+    """The members of all lists of a column, and the row that each is from."""
+    lists = column.combine_chunks()
+    return pc.list_flatten(lists).to_numpy(), pc.list_parent_indices(lists).to_numpy()
 
-    def at_place(entry: Column) -> Column:
-        same = F.filter("wanted", lambda w: w["dim"] == entry["dim"])
-        return F.get(same, 0)["weight"].cast("long") * entry["weight"]
 
-    shared = F.filter("entries", lambda e: F.array_contains("wanted.dim", e["dim"]))
-    product = F.aggregate(shared, F.lit(0).cast("long"), lambda total, e: total + at_place(e))
-    return pairs.withColumn("similarity", F.round(product / (F.col("norm") * F.col("wanted_norm")), DECIMALS))
+def _best_of_part(profiles: pa.Table, queries: pa.Table) -> pa.Table:
+    """The first ``rows`` of some profiles for each query, by rounded similarity and then by id.
 
-
-def _best(scored: DataFrame) -> DataFrame:
-    """The first ``rows`` profiles of each query with their ``rank``.
-
-    Every part of a query's profiles keeps no more than it may need, so a query that many
-    profiles come near to never meets them in one task.
+    Profiles are listed by place, so a query reads only those that hold one of its places.
     """
-    order = [F.desc("similarity"), KEY]
-    part = F.pmod(F.xxhash64(KEY), F.lit(SALTS))
-    for window in (Window.partitionBy("query_key", part), Window.partitionBy("query_key")):
-        scored = scored.withColumn("rank", F.row_number().over(window.orderBy(*order))).filter(F.col("rank") <= F.col("rows"))
-    return scored
+    profiles = profiles.take(pc.sort_indices(profiles, [(KEY, "ascending")]))
+    dims, owners = _positions(profiles["dims"])
+    weights, _ = _positions(profiles["weights"])
+    wanted, askers = _positions(queries["dims"])
+    wanted_weights, _ = _positions(queries["weights"])
+    order = np.flatnonzero(np.isin(dims, wanted))
+    order = order[np.argsort(dims[order], kind="stable")]
+    dims, owners, weights = dims[order], owners[order], weights[order].astype(np.float64)
+    first, last = np.searchsorted(dims, wanted, "left"), np.searchsorted(dims, wanted, "right")
+    ends = np.searchsorted(askers, np.arange(queries.num_rows + 1))
+    norms = profiles["norm"].to_numpy()
+    found = [(np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0))]
+    for i, (norm, rows) in enumerate(zip(queries["norm"].to_numpy(), queries["rows"].to_numpy(), strict=True)):
+        product = np.zeros(len(norms))
+        for place in range(ends[i], ends[i + 1]):
+            held = slice(first[place], last[place])
+            product[owners[held]] += weights[held] * wanted_weights[place]
+        near = np.flatnonzero(product > 0)
+        similarity = np.floor(product[near] / (norms[near] * norm) * 10**DECIMALS + 0.5)
+        near, similarity = near[similarity > 0], similarity[similarity > 0]
+        if len(near) > rows:
+            least = np.partition(similarity, len(near) - rows)[len(near) - rows]
+            above, ties = np.flatnonzero(similarity > least), np.flatnonzero(similarity == least)
+            best = np.concatenate((above, ties[: rows - len(above)]))
+            near, similarity = near[best], similarity[best]
+        found.append((np.full(len(near), i), near, similarity / 10**DECIMALS))
+    asked, near, similarity = (np.concatenate([f[side] for f in found]) for side in range(3))
+    return pa.table(
+        {
+            "query_key": queries["query_key"].take(pa.array(asked)),
+            "rows": queries["rows"].take(pa.array(asked)),
+            KEY: profiles[KEY].take(pa.array(near)),
+            "similarity": similarity,
+        }
+    )
 
 
 def nearest_profiles(embeddings: DataFrame, requests: DataFrame) -> DataFrame:
@@ -104,54 +133,44 @@ def nearest_profiles(embeddings: DataFrame, requests: DataFrame) -> DataFrame:
     ``max_rows`` limits a request's profiles, a null one to ``DEFAULT_ROWS``.  Equal queries
     are answered once.  Returns ``request_id``, ``rank``, ``original_id`` and ``similarity``.
 
-    Most profiles are never compared with a query.  First come those that hold its rarest
-    lexeme.  The similarity that the best of them reach rules out profiles that share only
-    lexemes which can't add up to as much, and these are the frequent ones.
+    Profiles are dealt into parts, and every part meets all queries at once and keeps no
+    more of its profiles for a query than that may need.  So vectors are shuffled once, not
+    for each query that comes near to them.
     """
     spark, folder = embeddings.sparkSession, work_dir(embeddings.sparkSession, "nearest")
     limits = F.coalesce("max_rows", F.lit(DEFAULT_ROWS))
     asked = requests.filter(F.col("query").isNotNull() & (limits > 0)).select("request_id", "query", limits.alias("rows"))
     asked = with_embedding(with_lexemes(asked, F.col("query"), "lexemes", "counts"), "lexemes", "counts")
-    asked = asked.filter(F.col("norm") > 0).withColumn("query_key", F.xxhash64("lexemes", "counts"))
+    asked = asked.withColumn("query_key", F.xxhash64("lexemes", "counts"))
     asked.select("request_id", "query_key", "rows", "entries", "norm").write.parquet(f"{folder}/requests")
-    asked = spark.read.parquet(f"{folder}/requests")
+    asked = spark.read.parquet(f"{folder}/requests").filter("norm > 0")
     queries = asked.groupBy("query_key").agg(
-        F.max("rows").alias("rows"), F.first("entries").alias("wanted"), F.first("norm").alias("wanted_norm")
+        F.max("rows").alias("rows"), F.first("entries").alias("entries"), F.first("norm").alias("norm")
     )
-    embeddings.filter("norm > 0").select(KEY, "entries", "norm").write.parquet(f"{folder}/embeddings")
-    embeddings = spark.read.parquet(f"{folder}/embeddings")
-
-    # How many profiles have each place that a query asks for, and the most that it can add to a similarity.
-    places = queries.select("query_key", "rows", "wanted_norm", F.explode("wanted").alias("w"))
-    places = places.select("query_key", "rows", "wanted_norm", "w.dim", "w.weight")
-    held = embeddings.select(KEY, "norm", F.explode("entries").alias("e")).select(KEY, "norm", "e.dim", "e.weight")
-    share = F.abs("weight") / F.col("norm")
-    asked_places = places.select("dim").distinct()
-    known = held.join(asked_places, "dim", "left_semi").groupBy("dim").agg(F.count("*").alias("profiles"), F.max(share).alias("most"))
-    bound = F.abs("weight") / F.col("wanted_norm") * F.col("most")
-    places.join(known, "dim").select("query_key", "rows", "dim", "profiles", bound.alias("bound")).write.parquet(f"{folder}/places")
-    places = spark.read.parquet(f"{folder}/places")
-
-    def score(chosen: DataFrame, name: str) -> DataFrame:
-        """The best profiles of each query among those that hold one of its chosen places."""
-        pairs = held.join(chosen.select("query_key", "dim"), "dim").select("query_key", KEY).distinct()
-        vectors = pairs.join(queries, "query_key").join(embeddings, KEY)
-        _best(_similarity(vectors).filter("similarity > 0")).select("query_key", KEY, "similarity", "rows", "rank").write.parquet(
-            f"{folder}/{name}"
-        )
-        return spark.read.parquet(f"{folder}/{name}")
-
-    rarest = Window.partitionBy("query_key").orderBy("profiles", "dim")
-    places = places.withColumn("place", F.row_number().over(rarest))
-    first = score(places.filter("place = 1"), "first")
-    reached = first.filter(F.col("rank") == F.col("rows")).select("query_key", F.col("similarity").alias("reached"))
-    # What a profile can reach that has none of the rarer places.
-    left = F.sum("bound").over(rarest.rowsBetween(0, Window.unboundedFollowing))
-    open_places = places.withColumn("left", left).join(reached, "query_key", "left")
-    margin = 10**-DECIMALS
-    more = score(open_places.filter(f"place > 1 and (reached is null or left + {margin} >= reached)"), "more")
-    found = _best(first.drop("rank").union(more.drop("rank")).distinct())
-    answers = asked.select("request_id", "query_key", F.col("rows").alias("limit")).join(found, "query_key")
-    return answers.filter(F.col("rank") <= F.col("limit")).select(
+
+    parts = max(MIN_PARTS, embeddings.count() // PART_PROFILES)
+    answers = queries.agg(F.sum(F.least("rows", F.lit(PART_PROFILES)) + QUERY_COST)).first()[0] or 0
+    blocks = 1 + answers // BLOCK_ANSWERS
+
+    # Profiles without lexemes stay: they are near nothing, and a condition on the norm would make
+    # Spark work out the vector again for each of its places.
+    def dealt(vectors: DataFrame, part: Column, block: Column, *columns: str) -> DataFrame:
+        places = [F.col("entries.dim").alias("dims"), F.col("entries.weight").alias("weights")]
+        return vectors.select(*columns, *places, "norm", part.alias("part"), block.alias("block"))
+
+    def every(n: int) -> Column:
+        return F.explode(F.sequence(F.lit(0), F.lit(n - 1)))
+
+    def one_of(n: int, key: str) -> Column:
+        return F.pmod(F.xxhash64(key), F.lit(n)).cast("int")
+
+    profiles = dealt(embeddings, one_of(parts, KEY), every(blocks), KEY).groupBy("part", "block")
+    wanted = dealt(queries, every(parts), one_of(blocks, "query_key"), "query_key", "rows").groupBy("part", "block")
+    schema = f"query_key long, rows int, {KEY} string, similarity double"
+    found = profiles.cogroup(wanted).applyInArrow(_best_of_part, schema)
+    best = Window.partitionBy("query_key").orderBy(F.desc("similarity"), KEY)
+    found = found.withColumn("rank", F.row_number().over(best)).filter(F.col("rank") <= F.col("rows")).drop("rows")
+    answers = asked.select("request_id", "query_key", "rows").join(found, "query_key")
+    return answers.filter(F.col("rank") <= F.col("rows")).select(
         F.col("request_id").cast("bigint"), F.col("rank").cast("int"), KEY, "similarity"
     )
