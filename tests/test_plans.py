@@ -11,6 +11,7 @@ from tests.conftest import data_folder
 from vitae.operators import sync as sy
 from vitae.plans import jobs
 from vitae.plans.batch_search import first_matches
+from vitae.sources.profile_files import load_profile_files
 
 
 def executed(df) -> str:
@@ -37,6 +38,11 @@ def test_dedupe_and_top_skills_aggregate_on_the_map_side(spark):
     assert plan.count("parseJson") == 1
 
 
+def test_loading_files_parses_each_once(spark):
+    files = jobs.read_table(spark, data_folder("sf0.001"), "profile_files")
+    assert executed(load_profile_files(files)).count("from_json(") == 1
+
+
 def test_reports_do_not_read_search_lexemes(spark):
     plan = executed(jobs.completeness_pct_job(spark, data_folder("sf0.001")))
     assert "ArrowEvalPython" not in plan
