@@ -1,5 +1,6 @@
 import random
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -99,3 +100,25 @@ def test_phrases_spread_thinly_over_many_texts_tie_nothing_together(spark):
     known = ngram_join.with_frequent_first(docs, common, 4)
     assert len(known) > len(common)
     assert ngram_join.shared_first_ngrams(docs, known, 4).filter("shared = 0").count() == 0
+
+
+def test_texts_that_share_single_phrases_are_not_paired(spark):
+    # Each phrase is in two texts, and each text shares one with every other text.
+    texts = [" ".join(f"{prose(100 * i + k, 20)} {prose(9000 + 100 * min(i, k) + max(i, k), 5)}" for k in range(30) if k != i) for i in range(30)]
+    texts += [edited(texts[0], 3, 1), edited(texts[7], 3, 2)]
+    pairs = ngram_join.shared_first_ngrams(documents(spark, texts), np.empty(0, np.uint64), 4)
+    assert pairs.select("a", "b").distinct().count() == 2
+
+
+@pytest.mark.parametrize("crowd", [1_000, 0])
+def test_texts_of_different_lengths_are_found_where_many_share_phrases(spark, monkeypatch, crowd):
+    monkeypatch.setattr(ngram_join, "CROWD", crowd)
+    lengths = [90, 100, 127, 128, 131, 390, 450, 511, 512, 520, 1600, 2047, 2048]
+    texts = []
+    for i, n in enumerate(lengths):
+        text = prose(3000 + i, n + 4)
+        texts += [text, f"{text} {prose(4000 + i, n // 3)}"]  # the second one has up to 4/3 of the n-grams
+    texts += [edited(prose(5000, 300), 2, i) for i in range(60)]
+    got = {r.doc_id: r.component_id for r in link_documents(documents(spark, texts)).collect()}
+    first = 2 * len(lengths)
+    assert got == {i: i - i % 2 if i < first else first for i in range(len(texts))}

@@ -1,12 +1,16 @@
 """Joins documents whose sets of word n-grams have a Jaccard similarity of at least 3/4.
 
-All n-grams have one global order: rare ones first, those that many texts share last.  Two
-similar sets must share some of their first n-grams, a known number that follows from
-their sizes.  Sets are put into a family when they share that many, or a first n-gram that
-many sets have.  The sets of a family are joined exactly with a prefix tree: sets that
-begin alike share a path, what a path has in common with the others is counted once for
-all sets below, and a branch is left when the n-grams that remain can't make up for those
-that are missing.
+Sets are cut into parts by the hashes of their n-grams.  Where two sets are similar, at least
+one part of the one is as similar to the same part of the other: if all parts differed by
+more, so would the sets.  All n-grams have one global order, rare ones first, those that many
+texts share last, and two similar parts must share one of their first n-grams.  In a large
+corpus most texts that share an n-gram have little else in common, so each part also has a
+sketch, which tells how much two parts differ at least.  Sets are put into a family when
+two of their parts share a first n-gram and may be similar by their sketches.
+
+The sets of a family are joined exactly with a prefix tree: sets that begin alike share a
+path, what a path has in common with the others is counted once for all sets below, and a
+branch is left when the n-grams that remain can't make up for those that are missing.
 
 Equal sets are one set from the start, and a family reports who is connected, not all
 pairs.  Families too large for one task are split into portions, and each portion meets
@@ -30,6 +34,11 @@ COMMON = 1_000_000  #: n-grams that are known to be common; they order the other
 CHUNK = 2_000_000  #: n-grams that a task holds at once
 BUCKET = 400_000  #: n-grams in a bucket or a portion, about
 MANY = 32  #: sets with the same n-gram that are still paired with each other
+CROWD = 1_000  #: comparisons for each set, on average, among more sets than that
+#: Sets of fewer n-grams than the first number are one part, then 4, then 16, and so on: 32 to 128 n-grams each.
+LEVELS = 128 * 4 ** np.arange(16)
+#: What is known of a part: its set, a sketch of 128 bits, its n-grams, and the level at which the set was cut.
+PART = np.dtype([("set", "<i8"), ("low", "<u8"), ("high", "<u8"), ("size", "<u2"), ("level", "u1")])
 MATRIX = 1 << 26  #: bytes of the table that tells which probe has which n-gram
 
 
@@ -87,13 +96,44 @@ def in_order(common: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return common[places], places
 
 
-def first_of(ngrams: np.ndarray, known: np.ndarray, places: np.ndarray) -> np.ndarray:
-    """The first n-grams of a set: rare ones by their value, then those of ``in_order``."""
+def first_of_parts(sets: dict[int, np.ndarray], known: np.ndarray, places: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The first n-grams of each part of the sets, and the ``PART`` that each belongs to.
+
+    Rare n-grams come by their value, then those of ``in_order``.  Similar sets can be cut at
+    different levels; a set that may have larger ones at the next level is cut at both.
+    Each n-gram of a part flips one bit of its sketch, so two sketches differ in at most as
+    many bits as the parts in n-grams.
+    """
+    names, sizes = np.array(list(sets), np.int64), np.array([len(s) for s in sets.values()])
+    level, next_level = (np.searchsorted(LEVELS, n, side="right") for n in (sizes, 4 * sizes // 3))
+    twice = np.flatnonzero(next_level > level)
+    level = np.concatenate((level, next_level[twice]))
+    names, sizes = (np.concatenate((x, x[twice])) for x in (names, sizes))
+    ngrams = list(sets.values())
+    ngrams = np.concatenate([*ngrams, *(ngrams[i] for i in twice.tolist())])
+
+    parts = 4**level
+    part = (ngrams & np.repeat(parts - 1, sizes).astype(np.uint64)).astype(np.int64)
+    part += np.repeat(np.cumsum(parts) - parts, sizes)
     place = np.zeros(len(ngrams), np.int64)
     if len(known):
         at = np.minimum(np.searchsorted(known, ngrams), len(known) - 1)
         place = np.where(known[at] == ngrams, places[at] + 1, 0)
-    return ngrams[np.argsort(place, kind="stable")[: first_ngrams(len(ngrams))]]
+    order = np.argsort(part * (len(known) + 1) + place, kind="stable")
+    owner = np.repeat(np.arange(len(sizes)), sizes)[order]
+    ngrams, part = ngrams[order], part[order]
+
+    starts = np.flatnonzero(np.concatenate(([True], part[1:] != part[:-1])))
+    members = np.diff(np.append(starts, len(part)))
+    found = np.empty(len(starts), PART)
+    found["set"], found["level"], found["size"] = names[owner[starts]], level[owner[starts]], members
+    bit = np.uint64(1) << (ngrams >> np.uint64(26) & np.uint64(63))
+    is_high = (ngrams >> np.uint64(25) & np.uint64(1)).astype(bool)
+    found["low"] = np.bitwise_xor.reduceat(np.where(is_high, np.uint64(0), bit), starts)
+    found["high"] = np.bitwise_xor.reduceat(np.where(is_high, bit, np.uint64(0)), starts)
+    first = first_ngrams(members)
+    taken = np.arange(len(part)) - np.repeat(starts, members) < np.repeat(first, members)
+    return ngrams[taken], np.repeat(found, first)
 
 
 def by_bucket(ngrams: np.ndarray, buckets: int, **columns: np.ndarray) -> pa.RecordBatch:
@@ -108,7 +148,7 @@ def by_bucket(ngrams: np.ndarray, buckets: int, **columns: np.ndarray) -> pa.Rec
 
 
 def with_frequent_first(docs: DataFrame, common: np.ndarray, buckets: int) -> np.ndarray:
-    """``common`` after the other n-grams that more than ``MANY`` texts have among their first ones.
+    """``common`` after the other n-grams that are among the first ones of more than ``MANY`` parts.
 
     An n-gram can be too rare for any task to meet it often and still be in many texts of a
     large corpus.  Among the first ones it would tie texts together that have nothing else in
@@ -117,10 +157,10 @@ def with_frequent_first(docs: DataFrame, common: np.ndarray, buckets: int) -> np
     order = docs.sparkSession.sparkContext.broadcast(in_order(common))
 
     def deal(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for sets in chunks(batches):
-            different = {set_hash(s): first_of(s, *order.value) for s in sets if len(s)}
+        for sets in chunks(batches, CHUNK // 4):
+            different = {set_hash(s): s for s in sets if len(s)}
             if different:
-                yield by_bucket(np.concatenate(list(different.values())), buckets)
+                yield by_bucket(first_of_parts(different, *order.value)[0], buckets)
 
     def count(table: pa.Table) -> pa.Table:
         ngrams, n = np.unique_counts(np.frombuffer(b"".join(table["ngrams"].to_pylist()), np.int64))
@@ -133,59 +173,87 @@ def with_frequent_first(docs: DataFrame, common: np.ndarray, buckets: int) -> np
     return np.concatenate([found[~np.isin(found, common)], common])
 
 
+def may_be_similar(low: np.ndarray, high: np.ndarray, size: np.ndarray, a, b) -> np.ndarray:
+    """Whether the sketches of the parts at ``a`` and ``b`` leave it open that these are similar."""
+    differ = np.bitwise_count(low[a] ^ low[b]) + np.bitwise_count(high[a] ^ high[b])
+    return differ <= size[a] + size[b] - 2 * needed_overlap(size[a], size[b])
+
+
+def tie(low: np.ndarray, high: np.ndarray, size: np.ndarray) -> np.ndarray:
+    """For each part the position of the first one that a chain of possibly similar ones leads to.
+
+    Once there were ``CROWD`` comparisons for each part, all that are left are tied together.
+    """
+    root, spent = np.arange(len(size)), 0
+    left = root.copy()
+    while len(left):
+        start, left = left[0], left[1:]
+        waiting = [start]
+        while waiting and len(left):
+            part = waiting.pop()
+            spent += len(left)
+            if spent > CROWD * len(size):
+                root[left] = start
+                return root
+            close = may_be_similar(low, high, size, part, left)
+            found, left = left[close], left[~close]
+            root[found] = start
+            # What looks the same as this part would find the same ones again.
+            differs = (low[found] != low[part]) | (high[found] != high[part]) | (size[found] != size[part])
+            waiting.extend(found[differs].tolist())
+    return root
+
+
 def shared_first_ngrams(docs: DataFrame, common: np.ndarray, buckets: int) -> DataFrame:
-    """Which sets have common members among their first n-grams.
+    """Which sets have parts that may be similar.
 
-    Returns pairs ``a`` and ``b`` with ``shared``, a number of such n-grams; a pair may
-    have several rows.  Where more than ``MANY`` sets share an n-gram, each is only paired
-    with the first of them, and ``shared`` is 0.
+    Returns pairs ``a`` and ``b`` with ``shared``, 1 where two parts share one of their first
+    n-grams and may be similar by their sketches; a pair may have several rows.  Where more than
+    ``MANY`` sets share an n-gram, each is only paired with the first one that ``tie`` connects it
+    with, itself if there is no other, and ``shared`` is 0.
     """
     order = docs.sparkSession.sparkContext.broadcast(in_order(common))  # 16 bytes for each, at most 2 * COMMON
 
     def deal(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for sets in chunks(batches):
-            named = {set_hash(s): first_of(s, *order.value) for s in sets if len(s)}
-            if named:
-                owners = np.repeat(np.array(list(named), np.int64), [len(s) for s in named.values()])
-                yield by_bucket(np.concatenate(list(named.values())), buckets, sets=owners)
+        for sets in chunks(batches, CHUNK // 4):
+            different = {set_hash(s): s for s in sets if len(s)}
+            if different:
+                ngrams, parts = first_of_parts(different, *order.value)
+                yield by_bucket(ngrams, buckets, parts=parts)
 
     def meet(table: pa.Table) -> pa.Table:
         ngrams = np.frombuffer(b"".join(table["ngrams"].to_pylist()), np.int64)
-        sets = np.frombuffer(b"".join(table["sets"].to_pylist()), np.int64)
-        order = np.lexsort((sets, ngrams))
-        ngrams, sets = ngrams[order], sets[order]
-        once = np.ones(len(ngrams), bool)
-        once[1:] = (ngrams[1:] != ngrams[:-1]) | (sets[1:] != sets[:-1])
-        ngrams, sets = ngrams[once], sets[once]
-        first = np.ones(len(ngrams), bool)
-        first[1:] = ngrams[1:] != ngrams[:-1]
+        parts = np.frombuffer(b"".join(table["parts"].to_pylist()), PART)
+        order = np.lexsort((parts["set"], parts["level"], ngrams))
+        ngrams, parts = ngrams[order], parts[order]
+        sets, low, high, size, level = (np.ascontiguousarray(parts[name]) for name in PART.names)
+        first, once = np.ones(len(ngrams), bool), np.ones(len(ngrams), bool)
+        first[1:] = (ngrams[1:] != ngrams[:-1]) | (level[1:] != level[:-1])
+        once[1:] = first[1:] | (sets[1:] != sets[:-1])
+        sets, low, high, size, first = (x[once] for x in (sets, low, high, size.astype(np.int64), first))
         starts = np.flatnonzero(first)
-        sizes = np.diff(np.append(starts, len(ngrams)))
-        place = np.arange(len(ngrams)) - np.repeat(starts, sizes)
+        sizes = np.diff(np.append(starts, len(sets)))
+        place = np.arange(len(sets)) - np.repeat(starts, sizes)
         many = np.repeat(sizes > MANY, sizes)
-        heads = np.repeat(sets[starts], sizes)
-        pairs = [(heads[many & (place > 0)], sets[many & (place > 0)], 0)]
+        pairs = [(sets[:0], sets[:0], 0)]
+        for start, n in zip(starts[sizes > MANY].tolist(), sizes[sizes > MANY].tolist(), strict=True):
+            group = slice(start, start + n)
+            pairs.append((sets[group][tie(low[group], high[group], size[group])], sets[group], 0))
         for step in range(1, min(MANY, int(sizes.max(initial=1)))):
             later = np.flatnonzero(~many & (place >= step))
+            later = later[may_be_similar(low, high, size, later - step, later)]
             pairs.append((sets[later - step], sets[later], 1))
         a, b = (np.concatenate([p[side] for p in pairs]) for side in (0, 1))
         shared = np.repeat([p[2] for p in pairs], [len(p[0]) for p in pairs])
         return pa.table({"a": a, "b": b, "shared": pa.array(shared, "int64")})
 
-    dealt = docs.select("text").mapInArrow(deal, "bucket long, ngrams binary, sets binary")
+    dealt = docs.select("text").mapInArrow(deal, "bucket long, ngrams binary, parts binary")
     return dealt.groupBy("bucket").applyInArrow(meet, "a long, b long, shared long")
 
 
-def families(pairs: DataFrame, sizes: DataFrame) -> DataFrame:
+def families(pairs: DataFrame) -> DataFrame:
     """``set`` and ``family`` of all sets that have to be compared with another one."""
-    pairs = pairs.groupBy("a", "b").agg(F.sum("shared").alias("shared"), F.min("shared").alias("least"))
-    for side in ("a", "b"):
-        pairs = pairs.join(sizes.select(F.col("set").alias(side), F.col("n_shingles").alias(f"n_{side}")), side)
-    # Beyond their first n-grams, two sets share at most what one of them has left.
-    rest = [F.col(n) - F.expr(f"{n} - (3 * {n} + 3) div 4 + 1") for n in ("n_a", "n_b")]
-    enough = F.col("shared") + F.greatest(*rest) >= F.expr("(3 * (n_a + n_b) + 6) div 7")
-    similar_size = 4 * F.least("n_a", "n_b") >= 3 * F.greatest("n_a", "n_b")
-    roots = connected_components(pairs.filter((F.col("least") == 0) | (enough & similar_size)).select("a", "b"))
+    roots = connected_components(pairs.select("a", "b"))
     roots = roots.select(F.col("node").alias("set"), F.col("root").alias("family"))
     return roots.union(roots.select(F.col("family").alias("set"), "family").distinct())
 
@@ -336,7 +404,7 @@ def grouped_documents(docs: DataFrame) -> DataFrame:
     buckets = max(256, total // 4 // BUCKET)
     common = with_frequent_first(docs, common_ngrams(docs), buckets)
     pairs = shared_first_ngrams(docs, common, buckets)
-    roots = connected_components(family_links(families(pairs, sizes), docs, sizes))
+    roots = connected_components(family_links(families(pairs), docs, sizes))
 
     grouped = sizes.join(roots.withColumnRenamed("node", "set"), "set", "left")
     grouped = grouped.select("set", "first_row", F.coalesce("root", "set").alias("root"))
